@@ -65,7 +65,7 @@ def _best_struct(lift: str, context: Sequence[str]) -> Column:
 
 
 def personal_bests(
-    entries: DataFrame, keys: Sequence[str] = LIFTER_KEY, preset: Preset = POWERLIFTING
+    entries: DataFrame, keys: Sequence[str] = LIFTER_KEY, preset: Preset = POWERLIFTING, with_row_ids: bool = False
 ) -> DataFrame:
     """Reduce meet entries (``typed_entries`` columns) to the bests table.
 
@@ -73,7 +73,9 @@ def personal_bests(
     Per lift: the largest measure > 0, with the equipment, bodyweight (missing as 0)
     and computed weight class of the entry it was set in, the lowest ``row_id``
     winning ties, and its Wilks score.  Without the lift: measure 0, null context,
-    score 0.  Extra keys (for example ``Equipment``) are kept in front.
+    score 0.  Extra keys (for example ``Equipment``) are kept in front.  With
+    ``with_row_ids`` each lift's winning ``row_id`` is added as ``<Lift>RowId`` (the
+    stored snapshot keeps it so later merges can break ties).
     """
     keys = list(keys)
     agg = entries.where(any_positive_measure()).groupBy(*keys).agg(
@@ -93,6 +95,8 @@ def personal_bests(
             .otherwise(wilks_score(measure, s["bw"], sex, preset))
             .alias(f"{p}Wilks"),
         ]
+    if with_row_ids:
+        out += [(-F.col(f"_best_{lift}")["neg_row_id"]).alias(f"{LIFT_PREFIX[lift]}RowId") for lift in LIFTS]
     return agg.select(*out)
 
 

@@ -37,6 +37,21 @@ from pyspark.sql import functions as F
 
 _V, _W, _KIND, _BUCKET = "__v", "__w", "__kind", "__bucket"
 
+_HELD: list[DataFrame] = []
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Persist an intermediate (memory, spilling to disk) and remember it for release."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _HELD.append(df)
+    return df
+
+
+def release_cached() -> None:
+    """Unpersist every intermediate held so far; call once their consumers have run."""
+    while _HELD:
+        _HELD.pop().unpersist()
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     """Join condition: equal columns, nulls equal to nulls."""
@@ -154,8 +169,8 @@ def band_count_at_or_below(
     qs = queries.where(F.col(x).isNotNull()).select(*group, F.col(x).alias("__qx"), F.col(y).alias("__qy")).distinct()
 
     buckets = buckets or default_buckets(points.sparkSession)
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    xs = pts.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__m")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = hold(pts)
+    xs = hold(pts.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__m")))
     # one value summary for all x lookups and one for the y lookups
     x_splits = value_splits(pts, "__x", buckets)
     y_splits = value_splits(pts, "__y", buckets)
@@ -182,7 +197,8 @@ def band_count_at_or_below(
         F.coalesce(F.col("__lo"), F.lit(0)).alias("__lo"),
         F.coalesce(F.col("__hi"), F.lit(0)).alias("__hi"),
         (F.coalesce(F.col("__hi_n"), F.lit(0)) - F.coalesce(F.col("__lo_n"), F.lit(0))).alias("band_n"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    e = hold(e)
 
     max_rank = xs.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
     levels = max(1, int(max_rank).bit_length())

@@ -46,7 +46,7 @@ def build_personal_bests(
     version = new_version()
     typed = typed_entries(entries)
     write_parquet_zstd(entry_quality(typed), store.quality_path(version))
-    fmt, path = store.write(personal_bests(typed, preset=preset), version)
+    fmt, path = store.write(personal_bests(typed, preset=preset, with_row_ids=True), version)
     store.stamp(version, fmt, path, refreshed_at)
     marker = store.current()
     return BuildResult(fmt, version, path, store.read(marker))

@@ -19,10 +19,13 @@ from liftrank.operators.counts import class_counts, cohort_counts_all, group_cou
 from liftrank.operators.entries import entry_weight_classes, entry_wilks_scores
 from liftrank.operators.probes import intake_probes
 from liftrank.operators.quality import entry_quality
+from liftrank.operators.ranking import hold
 from liftrank.operators.sampling import sample_exact, sample_stratified
 from liftrank.operators.trend import trend_line_points
 from liftrank.plans import reports
 from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
+from liftrank.plans.ingest import ingest_result_archives
+from liftrank.plans.merge import merge_late_entries
 from liftrank.session import shared_dir
 from liftrank.sources.tables import read_table
 
@@ -35,8 +38,12 @@ def entries_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bests_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The bests built from the folder's meet entries (in memory, not stored)."""
-    return personal_bests(typed_entries(entries_of(spark, folder)))
+    """The bests built from the folder's meet entries (in memory, not stored).
+
+    Held in the cache because reports read them several times (value summaries
+    are separate small jobs); without it each read would redo the aggregation.
+    """
+    return hold(personal_bests(typed_entries(entries_of(spark, folder))))
 
 
 def probes_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,3 +205,20 @@ def probe_trend_residual_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_probe_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sampled_probe_percentiles(bests_of(spark, folder), probes_of(spark, folder))
+
+
+# -- sources and incremental upkeep ----------------------------------------------------------
+
+def ingest_result_archives_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_result_archives(spark, read_table(spark, folder, "result_archives"), run_dir(spark, "archives"))
+
+
+def merge_late_entries_job(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_late_entries(spark, entries_of(spark, folder), run_dir(spark, "merge"))
+
+
+def scan_with_fallback_job(spark: SparkSession, folder: str) -> DataFrame:
+    from liftrank.plans.fallback import load_bests
+
+    root = run_dir(spark, "fallback")
+    return load_bests(spark, f"{root}/snapshot", f"{root}/backup", lambda: entries_of(spark, folder), f"{root}/store")

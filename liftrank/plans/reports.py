@@ -21,7 +21,7 @@ from liftrank.operators.probes import (
     probe_filters,
     probe_values,
 )
-from liftrank.operators.ranking import band_count_at_or_below, count_at_or_below, join_on
+from liftrank.operators.ranking import band_count_at_or_below, count_at_or_below, hold, join_on
 from liftrank.operators.sampling import sample_stratified
 from liftrank.operators.standing import approx_standing, peer_standing, percentile, standing
 from liftrank.operators.trend import trend_fit, trend_line_points
@@ -116,7 +116,7 @@ def trend_fits_by_equipment(bests: DataFrame, preset: Preset = POWERLIFTING) ->
 # -- every lifter ----------------------------------------------------------------------
 
 def standing_all_lifters(bests: DataFrame) -> DataFrame:
-    s = standing(select_metric(bests))
+    s = standing(hold(select_metric(bests)))
     return s.select("Name", "Sex", "lift", "metric", "value", "n", "n_le", "percentile")
 
 
@@ -126,12 +126,12 @@ def approx_standing_all_lifters(bests: DataFrame) -> DataFrame:
 
 
 def peer_standing_all_lifters(bests: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
-    s = peer_standing(select_metric(bests, need_bodyweight=True), half_width=preset.peer_band_kg)
+    s = peer_standing(hold(select_metric(bests, need_bodyweight=True)), half_width=preset.peer_band_kg)
     return s.select("Name", "Sex", "lift", "metric", "value", "bodyweight", "peer_n", "peer_n_le", "peer_percentile")
 
 
 def class_standing_all_lifters(bests: DataFrame) -> DataFrame:
-    sl = select_metric(bests).where(F.col("weight_class").isNotNull())
+    sl = hold(select_metric(bests).where(F.col("weight_class").isNotNull()))
     s = standing(sl, group=["lift", "metric", "Sex", "weight_class", "equipment"])
     return s.select("Name", "Sex", "lift", "metric", "weight_class", "equipment", "value", "n", "n_le", "percentile")
 
@@ -152,7 +152,8 @@ def comparison_report(
     values = probe_values(filters, preset)
     queries = values.select("*", F.explode("eq_list").alias("eq_key"))
     wanted = queries.select(*CELL).distinct()
-    cells = cohort_cells(bests, wanted)
+    cells = hold(cohort_cells(bests, wanted))
+    queries = hold(queries)
     group = [*CELL, "lift", "metric"]
 
     sizes = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
@@ -282,7 +283,7 @@ def sampled_probe_percentiles(
     filters = probe_filters(clean_probes)
     cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
     rows = cells.join(fc, CELL).select("filter_id", "Name", "Sex", "lift", "metric", "value")
-    sample = sample_stratified(rows, ["Name", "Sex", "lift", "metric"], preset.sample_size, seed, slices=["filter_id", "lift", "metric"])
+    sample = hold(sample_stratified(rows, ["Name", "Sex", "lift", "metric"], preset.sample_size, seed, slices=["filter_id", "lift", "metric"]))
     group = ["filter_id", "lift", "metric"]
     values = probe_values(filters, preset)
     sizes = sample.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
