@@ -103,44 +103,56 @@ def count_at_or_below(
     buckets: int | None = None,
     out: str = "cnt",
     splits: list[float] | None = None,
+    sums: Sequence[tuple[str, str | None]] | None = None,
 ) -> DataFrame:
     """For each distinct ``(group, value)`` of ``queries``: the summed ``weight`` (1 per
     row by default) of ``points`` in the same group whose value is <= the query's
     (``<`` when ``strict``).  Null groups are groups; null values are ignored.
 
     ``splits`` (from :func:`value_splits`) may be passed to reuse one summary for
-    several calls over the same kind of values.  Returns ``group..., value, out``.
+    several calls over the same kind of values.  ``sums`` asks for several outputs
+    at once as ``(out, weight)`` pairs (``None`` weight counts rows).  Returns
+    ``group..., value`` and the output columns.
     """
     group = list(group)
     spark = points.sparkSession
     buckets = buckets or default_buckets(spark)
-    w = F.col(weight) if weight else F.lit(1)
+    sums = list(sums) if sums else [(out, weight)]
+    ws = [f"{_W}{i}" for i in range(len(sums))]
     p = (
         points.where(F.col(value).isNotNull())
         .groupBy(*group, F.col(value).alias(_V))
-        .agg(F.sum(w).cast("bigint").alias(_W))
+        .agg(*[F.sum(F.col(w) if w else F.lit(1)).cast("bigint").alias(c) for (_, w), c in zip(sums, ws)])
     )
     q = queries.where(F.col(value).isNotNull()).select(*group, F.col(value).alias(_V)).distinct()
     if splits is None:
         sample = points.select(F.col(value).alias(_V)).unionByName(queries.select(F.col(value).alias(_V)))
         splits = value_splits(sample.where(F.col(_V).isNotNull()), _V, buckets)
-    u = p.withColumn(_KIND, F.lit(0)).unionByName(q.withColumn(_W, F.lit(0).cast("bigint")).withColumn(_KIND, F.lit(1)))
+    zero = q
+    for c in ws:
+        zero = zero.withColumn(c, F.lit(0).cast("bigint"))
+    u = p.withColumn(_KIND, F.lit(0)).unionByName(zero.withColumn(_KIND, F.lit(1)))
     u = _bucketize(u, _V, splits)
     # At equal values points sort before queries for <=, after them for <.
     kind_order = F.col(_KIND).asc() if not strict else F.col(_KIND).desc()
     within = Window.partitionBy(*group, _BUCKET).orderBy(F.col(_V).asc(), kind_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = u.withColumn("__run", F.sum(_W).over(within)).where(F.col(_KIND) == 1)
+    ranked = u.select("*", *[F.sum(c).over(within).alias(f"{c}_run") for c in ws]).where(F.col(_KIND) == 1)
     # every (group, range) holding a point or a query gets an offset row
-    totals = u.groupBy(*group, _BUCKET).agg(F.sum(_W).alias("__tot"))
+    totals = u.groupBy(*group, _BUCKET).agg(*[F.sum(c).alias(f"{c}_tot") for c in ws])
     before = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(before), F.lit(0))).drop("__tot")
+    offsets = totals.select(
+        *group, _BUCKET, *[F.coalesce(F.sum(f"{c}_tot").over(before), F.lit(0)).alias(f"{c}_off") for c in ws]
+    )
     res = join_on(ranked, offsets, [*group, _BUCKET], "left")
     return res.select(
         *group,
         F.col(_V).alias(value),
-        (F.col("__run") + F.coalesce(F.col("__off"), F.lit(0))).cast("bigint").alias(out),
+        *[
+            (F.col(f"{c}_run") + F.coalesce(F.col(f"{c}_off"), F.lit(0))).cast("bigint").alias(o)
+            for (o, _), c in zip(sums, ws)
+        ],
     )
 
 
@@ -174,22 +186,18 @@ def band_count_at_or_below(
     # one value summary for all x lookups and one for the y lookups
     x_splits = value_splits(pts, "__x", buckets)
     y_splits = value_splits(pts, "__y", buckets)
-    # dense rank (0-based) of each distinct point x
-    ranks = count_at_or_below(xs, xs, group, "__x", strict=True, out="__k", splits=x_splits)
-    # query band ends in rank space and in point counts
-    ends = qs.select(*group, "__qx", "__qy", (F.col("__qx") - half_width).alias("__a"), (F.col("__qx") + half_width).alias("__b"))
-    xa, xb = xs.withColumnRenamed("__x", "__a"), xs.withColumnRenamed("__x", "__b")
-    qa, qb = ends.select(*group, "__a"), ends.select(*group, "__b")
-    # rank interval [lo, hi) of the distinct x values inside the band
-    lo = count_at_or_below(xa, qa, group, "__a", strict=True, out="__lo", splits=x_splits)
-    hi = count_at_or_below(xb, qb, group, "__b", out="__hi", splits=x_splits)
-    # number of points inside the band
-    lo_n = count_at_or_below(xa, qa, group, "__a", weight="__m", strict=True, out="__lo_n", splits=x_splits)
-    hi_n = count_at_or_below(xb, qb, group, "__b", weight="__m", out="__hi_n", splits=x_splits)
-    e = join_on(ends, lo, [*group, "__a"], "left")
-    e = join_on(e, hi, [*group, "__b"], "left")
-    e = join_on(e, lo_n, [*group, "__a"], "left")
-    e = join_on(e, hi_n, [*group, "__b"], "left")
+    # strict lookups (x' < v): dense ranks of the point x values and band starts;
+    # non-strict lookups (x' <= v): band ends.  Each pass returns distinct-x and point counts.
+    starts = xs.select(*group, F.col("__x").alias("__v")).unionByName(qs.select(*group, (F.col("__qx") - half_width).alias("__v")))
+    lt = count_at_or_below(xs.withColumnRenamed("__x", "__v"), starts, group, "__v", strict=True, splits=x_splits,
+                           sums=[("__d", None), ("__n", "__m")])
+    le = count_at_or_below(xs.withColumnRenamed("__x", "__v"), qs.select(*group, (F.col("__qx") + half_width).alias("__v")),
+                           group, "__v", splits=x_splits, sums=[("__d", None), ("__n", "__m")])
+    lt, le = hold(lt), hold(le)
+    ranks = lt.select(*group, F.col("__v").alias("__x"), F.col("__d").alias("__k"))
+    e = qs.select(*group, "__qx", "__qy", (F.col("__qx") - half_width).alias("__a"), (F.col("__qx") + half_width).alias("__b"))
+    e = join_on(e, lt.select(*group, F.col("__v").alias("__a"), F.col("__d").alias("__lo"), F.col("__n").alias("__lo_n")), [*group, "__a"], "left")
+    e = join_on(e, le.select(*group, F.col("__v").alias("__b"), F.col("__d").alias("__hi"), F.col("__n").alias("__hi_n")), [*group, "__b"], "left")
     e = e.select(
         *group,
         "__qx",
@@ -198,7 +206,10 @@ def band_count_at_or_below(
         F.coalesce(F.col("__hi"), F.lit(0)).alias("__hi"),
         (F.coalesce(F.col("__hi_n"), F.lit(0)) - F.coalesce(F.col("__lo_n"), F.lit(0))).alias("band_n"),
     )
-    e = hold(e)
+    # cut the lineage: later steps read these tables several times.  Holding them
+    # first makes the reliable checkpoint write what was computed once.
+    e = hold(e).checkpoint(eager=True)
+    ranks = hold(ranks).checkpoint(eager=True)
 
     max_rank = xs.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
     levels = max(1, int(max_rank).bit_length())
