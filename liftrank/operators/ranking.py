@@ -104,6 +104,7 @@ def count_at_or_below(
     out: str = "cnt",
     splits: list[float] | None = None,
     sums: Sequence[tuple[str, str | None]] | None = None,
+    strict_col: str | None = None,
 ) -> DataFrame:
     """For each distinct ``(group, value)`` of ``queries``: the summed ``weight`` (1 per
     row by default) of ``points`` in the same group whose value is <= the query's
@@ -111,8 +112,10 @@ def count_at_or_below(
 
     ``splits`` (from :func:`value_splits`) may be passed to reuse one summary for
     several calls over the same kind of values.  ``sums`` asks for several outputs
-    at once as ``(out, weight)`` pairs (``None`` weight counts rows).  Returns
-    ``group..., value`` and the output columns.
+    at once as ``(out, weight)`` pairs (``None`` weight counts rows).  With
+    ``strict_col``, a boolean column of ``queries``, each query chooses ``<`` or ``<=``
+    itself and the column is part of the output key, so lookups of both kinds share
+    one pass.  Returns ``group..., value`` (, ``strict_col``) and the output columns.
     """
     group = list(group)
     spark = points.sparkSession
@@ -124,21 +127,24 @@ def count_at_or_below(
         .groupBy(*group, F.col(value).alias(_V))
         .agg(*[F.sum(F.col(w) if w else F.lit(1)).cast("bigint").alias(c) for (_, w), c in zip(sums, ws)])
     )
-    q = queries.where(F.col(value).isNotNull()).select(*group, F.col(value).alias(_V)).distinct()
+    # query kind: -1 sorts before equal points (<), +1 after them (<=); points are 0
+    if strict_col:
+        qkind = F.when(F.col(strict_col), F.lit(-1)).otherwise(F.lit(1))
+    else:
+        qkind = F.lit(-1 if strict else 1)
+    q = queries.where(F.col(value).isNotNull()).select(*group, F.col(value).alias(_V), qkind.alias(_KIND)).distinct()
     if splits is None:
         sample = points.select(F.col(value).alias(_V)).unionByName(queries.select(F.col(value).alias(_V)))
         splits = value_splits(sample.where(F.col(_V).isNotNull()), _V, buckets)
     zero = q
     for c in ws:
         zero = zero.withColumn(c, F.lit(0).cast("bigint"))
-    u = p.withColumn(_KIND, F.lit(0)).unionByName(zero.withColumn(_KIND, F.lit(1)))
+    u = p.withColumn(_KIND, F.lit(0)).unionByName(zero)
     u = _bucketize(u, _V, splits)
-    # At equal values points sort before queries for <=, after them for <.
-    kind_order = F.col(_KIND).asc() if not strict else F.col(_KIND).desc()
-    within = Window.partitionBy(*group, _BUCKET).orderBy(F.col(_V).asc(), kind_order).rowsBetween(
+    within = Window.partitionBy(*group, _BUCKET).orderBy(F.col(_V).asc(), F.col(_KIND).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = u.select("*", *[F.sum(c).over(within).alias(f"{c}_run") for c in ws]).where(F.col(_KIND) == 1)
+    ranked = u.select("*", *[F.sum(c).over(within).alias(f"{c}_run") for c in ws]).where(F.col(_KIND) != 0)
     # every (group, range) holding a point or a query gets an offset row
     totals = u.groupBy(*group, _BUCKET).agg(*[F.sum(c).alias(f"{c}_tot") for c in ws])
     before = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -146,9 +152,11 @@ def count_at_or_below(
         *group, _BUCKET, *[F.coalesce(F.sum(f"{c}_tot").over(before), F.lit(0)).alias(f"{c}_off") for c in ws]
     )
     res = join_on(ranked, offsets, [*group, _BUCKET], "left")
+    key = [(F.col(_KIND) < 0).alias(strict_col)] if strict_col else []
     return res.select(
         *group,
         F.col(_V).alias(value),
+        *key,
         *[
             (F.col(f"{c}_run") + F.coalesce(F.col(f"{c}_off"), F.lit(0))).cast("bigint").alias(o)
             for (o, _), c in zip(sums, ws)
@@ -186,14 +194,22 @@ def band_count_at_or_below(
     # one value summary for all x lookups and one for the y lookups
     x_splits = value_splits(pts, "__x", buckets)
     y_splits = value_splits(pts, "__y", buckets)
-    # strict lookups (x' < v): dense ranks of the point x values and band starts;
-    # non-strict lookups (x' <= v): band ends.  Each pass returns distinct-x and point counts.
-    starts = xs.select(*group, F.col("__x").alias("__v")).unionByName(qs.select(*group, (F.col("__qx") - half_width).alias("__v")))
-    lt = count_at_or_below(xs.withColumnRenamed("__x", "__v"), starts, group, "__v", strict=True, splits=x_splits,
-                           sums=[("__d", None), ("__n", "__m")])
-    le = count_at_or_below(xs.withColumnRenamed("__x", "__v"), qs.select(*group, (F.col("__qx") + half_width).alias("__v")),
-                           group, "__v", splits=x_splits, sums=[("__d", None), ("__n", "__m")])
-    lt, le = hold(lt), hold(le)
+    # One lookup pass over the distinct point x values answers three questions, each
+    # returning distinct-x and point counts: the dense rank of every point x (x' < x),
+    # where each band starts (x' < x - h) and where it ends (x' <= x + h).
+    lookups = (
+        xs.select(*group, F.col("__x").alias("__v"), F.lit(True).alias("__strict"))
+        .unionByName(qs.select(*group, (F.col("__qx") - half_width).alias("__v"), F.lit(True).alias("__strict")))
+        .unionByName(qs.select(*group, (F.col("__qx") + half_width).alias("__v"), F.lit(False).alias("__strict")))
+    )
+    lk = hold(
+        count_at_or_below(
+            xs.withColumnRenamed("__x", "__v"), lookups, group, "__v", splits=x_splits,
+            sums=[("__d", None), ("__n", "__m")], strict_col="__strict",
+        )
+    )
+    lt = lk.where(F.col("__strict"))
+    le = lk.where(~F.col("__strict"))
     ranks = lt.select(*group, F.col("__v").alias("__x"), F.col("__d").alias("__k"))
     e = qs.select(*group, "__qx", "__qy", (F.col("__qx") - half_width).alias("__a"), (F.col("__qx") + half_width).alias("__b"))
     e = join_on(e, lt.select(*group, F.col("__v").alias("__a"), F.col("__d").alias("__lo"), F.col("__n").alias("__lo_n")), [*group, "__a"], "left")
@@ -206,10 +222,9 @@ def band_count_at_or_below(
         F.coalesce(F.col("__hi"), F.lit(0)).alias("__hi"),
         (F.coalesce(F.col("__hi_n"), F.lit(0)) - F.coalesce(F.col("__lo_n"), F.lit(0))).alias("band_n"),
     )
-    # cut the lineage: later steps read these tables several times.  Holding them
-    # first makes the reliable checkpoint write what was computed once.
+    # cut the lineage: later steps read this table several times.  Holding it first
+    # makes the reliable checkpoint write what was computed once.
     e = hold(e).checkpoint(eager=True)
-    ranks = hold(ranks).checkpoint(eager=True)
 
     max_rank = xs.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
     levels = max(1, int(max_rank).bit_length())

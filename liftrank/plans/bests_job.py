@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftrank.operators.bests import personal_bests, typed_entries
 from liftrank.operators.quality import entry_quality
 from liftrank.preset import POWERLIFTING, Preset
-from liftrank.sources.snapshot import SnapshotStore, new_version, write_parquet_zstd
+from liftrank.sources.snapshot import SnapshotStore, new_version, write_csv_backup, write_parquet_zstd
 
 
 def utc_now() -> dt.datetime:
@@ -45,7 +45,11 @@ def build_personal_bests(
     refreshed_at = refreshed_at or utc_now()
     version = new_version()
     typed = typed_entries(entries)
-    write_parquet_zstd(entry_quality(typed), store.quality_path(version))
+    quality = entry_quality(typed)
+    try:
+        write_parquet_zstd(quality, store.quality_path(version))
+    except Exception:
+        write_csv_backup(quality, store.quality_path(version) + "-csv")
     fmt, path = store.write(personal_bests(typed, preset=preset, with_row_ids=True), version)
     store.stamp(version, fmt, path, refreshed_at)
     marker = store.current()

@@ -73,9 +73,10 @@ def read_full(store: SnapshotStore) -> DataFrame:
         raise FileNotFoundError(f"no snapshot under {store.root}")
     if marker.format == "parquet":
         return store.spark.read.parquet(marker.path)
+    from liftrank.sources.csv_files import read_csv_folder
     from liftrank.sources.snapshot import bests_from_csv
 
-    raw = store.spark.read.option("header", True).option("escape", '"').csv(marker.path)
+    raw = read_csv_folder(store.spark, marker.path)
     typed = bests_from_csv(store.spark, marker.path)
     ids = raw.select(*LIFTER_KEY, *[F.col(f"{LIFT_PREFIX[l]}RowId").cast("bigint") for l in LIFTS])
     return typed.join(ids, list(LIFTER_KEY))

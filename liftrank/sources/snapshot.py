@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftrank.functions.wilks import wilks_score
+from liftrank.sources.csv_files import read_csv_folder
 from liftrank.preset import BESTS_COLUMNS, BESTS_SCHEMA, LIFT_PREFIX, LIFTS, MEASURE, POWERLIFTING, Preset
 
 MARKER_SCHEMA = "version string, format string, path string, refreshed_at timestamp"
@@ -55,8 +56,16 @@ def write_parquet_zstd(df: DataFrame, path: str, level: int = 9) -> None:
 
 
 def write_csv_backup(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header row, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write ``df`` as CSV with a header row, replacing ``path``; text is kept exactly
+    (Spark's writer would otherwise trim leading and trailing spaces)."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def bests_from_csv(spark: SparkSession, path: str, preset: Preset = POWERLIFTING) -> DataFrame:
@@ -65,7 +74,7 @@ def bests_from_csv(spark: SparkSession, path: str, preset: Preset = POWERLIFTING
     Missing Wilks columns are recomputed from each lift's measure, bodyweight and sex.
     Raises if the folder cannot be read or lacks another bests column.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = read_csv_folder(spark, path)
     types = dict(item.strip().split(" ") for item in BESTS_SCHEMA.split(","))
     missing = [c for c in BESTS_COLUMNS if c not in raw.columns and not c.endswith("Wilks")]
     if missing:

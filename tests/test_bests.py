@@ -1,10 +1,7 @@
-import os
-
 from liftrank.operators.bests import personal_bests, typed_entries
+from liftrank.sql import load
 from tests.helpers import assert_same_rows
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "liftrank", "operators")
-
 EDGE_CSV = """row_id,Name,Sex,Event,Equipment,Age,BodyweightKg,Best3SquatKg,Best3BenchKg,Best3DeadliftKg,TotalKg
 1,A,M,SBD,Raw,25,83,200,130,240,570
 2,A,M,SBD,Wraps,26,83.5,220,125,240,585
@@ -54,7 +51,7 @@ def test_edge_cases(spark, tmp_path):
 
 def test_bests_match_window_formulation(spark, sf001, duck001):
     b = personal_bests(typed_entries(spark.read.parquet(f"{sf001}/meet_entries.parquet")))
-    oracle = duck001.execute(open(os.path.join(SQL_DIR, "personal_bests.sql")).read()).df()
+    oracle = duck001.execute(load("personal_bests")).df()
     assert_same_rows(b, oracle)
 
 

@@ -16,7 +16,9 @@ def test_histogram_edges_and_bins(spark):
     assert rows[0].bin_lo == pytest.approx(96.0)
     assert rows[0].bin_hi - rows[0].bin_lo == pytest.approx(4.16)
     same = histogram(spark.createDataFrame([("a", "M", 5.0), ("a", "M", 5.0)], "lift string, Sex string, value double"), keys=["lift"]).collect()
-    assert len(same) == 1 and same[0].bin_lo == pytest.approx(4.98) and same[0].n == 2
+    # lo = 4.98, width = 0.0008: the value 5 falls in bin 25, which starts at 5.0
+    assert len(same) == 1 and same[0].bin == 25 and same[0].n == 2
+    assert same[0].bin_lo == pytest.approx(4.98 + 25 * 0.0008) and same[0].bin_hi - same[0].bin_lo == pytest.approx(0.0008)
     zero = histogram(spark.createDataFrame([("a", "F", 0.0), ("a", "F", 100.0)], "lift string, Sex string, value double"), keys=["lift"])
     r = zero.orderBy("bin").collect()
     assert r[0].bin_lo == 0.0 and r[-1].bin == 49 and (r[0].bin_hi - r[0].bin_lo) == pytest.approx(2.04)
@@ -30,7 +32,7 @@ def test_histogram_drops_values_below_lo_and_keeps_null_sex(spark):
 
 
 def test_trend_fit_and_points(spark):
-    rows = [("squat", "raw", "M", x, 2 * x + 10.0) for x in range(60, 110, 5)]
+    rows = [("squat", "raw", "M", float(x), 2 * x + 10.0) for x in range(60, 110, 5)]
     df = spark.createDataFrame(rows, "lift string, metric string, Sex string, bodyweight double, value double")
     fit = trend_fit(df).collect()
     assert len(fit) == 1 and fit[0].slope == pytest.approx(2) and fit[0].intercept == pytest.approx(10) and fit[0].n == 10
@@ -70,8 +72,10 @@ def test_rank_counts_match_brute_force(spark, seed):
         assert c == sum(1 for (h, w, _) in rows if h == g and w is not None and w < v)
     band = band_count_at_or_below(pts, pts, ["g"], "bw", "value", 5.0, buckets=4).collect()
     for r in band:
+        # points without a value are ignored; a query without a value gets only the band size
         peers = [w for (h, w, b) in rows if h == r.g and w is not None and r.bw - 5 <= b <= r.bw + 5]
-        assert r.band_n == len(peers) and r.band_n_le == sum(1 for w in peers if w <= r.value)
+        assert r.band_n == len(peers)
+        assert r.band_n_le == (None if r.value is None else sum(1 for w in peers if w <= r.value))
 
 
 def _quota_rows(spark, sizes):

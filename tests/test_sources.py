@@ -67,16 +67,18 @@ def test_snapshot_fallbacks(spark, sf0001, tmp_path):
     assert got.select("source").distinct().collect()[0][0] == "csv"
 
 
-def test_parquet_write_failure_falls_back_to_csv(spark, sf0001, tmp_path):
-    root = tmp_path / "store"
-    (root / "versions").mkdir(parents=True)
-    (root / "versions").chmod(0o500)  # unwritable: the Parquet write fails
-    try:
-        built = build_personal_bests(spark, _entries(spark, sf0001), str(root))
-    finally:
-        (root / "versions").chmod(0o700)
-    if built.format == "csv":
-        assert built.snapshot.count() == personal_bests(typed_entries(_entries(spark, sf0001))).count()
+def test_parquet_write_failure_falls_back_to_csv(spark, sf0001, tmp_path, monkeypatch):
+    import liftrank.sources.snapshot as snapshot
+
+    def failing_write(df, path, level=9):
+        raise OSError("simulated storage failure")
+
+    monkeypatch.setattr(snapshot, "write_parquet_zstd", failing_write)
+    built = build_personal_bests(spark, _entries(spark, sf0001), str(tmp_path / "store"))
+    assert built.format == "csv" and "/backup/" in built.path
+    want = personal_bests(typed_entries(_entries(spark, sf0001)))
+    assert built.snapshot.exceptAll(want).count() == 0 and want.exceptAll(built.snapshot).count() == 0
+    assert SnapshotStore(spark, str(tmp_path / "store")).current().format == "csv"
 
 
 def test_refresh_timing(spark, sf0001, tmp_path):
