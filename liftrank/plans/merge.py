@@ -6,6 +6,11 @@ combined with the stored rows lift by lift: the larger measure wins, a tie goes
 to the lower ``row_id``, and the winner's context and score come along.  Taking
 a maximum is idempotent, so replaying a batch changes nothing, and the result
 equals a full rebuild over all entries read so far.
+
+Only the snapshot buckets holding a lifter of the batch are read (partition
+pruning) and rewritten (dynamic partition overwrite), so a small batch costs a
+few buckets, not the whole snapshot.  The merged buckets are first written to a
+staging folder, because a job may not overwrite the files it is reading.
 """
 
 from __future__ import annotations
@@ -18,7 +23,8 @@ from pyspark.sql import functions as F
 from liftrank.operators.bests import LIFTER_KEY, personal_bests, typed_entries
 from liftrank.plans.bests_job import build_personal_bests, utc_now
 from liftrank.preset import BESTS_COLUMNS, LIFT_PREFIX, LIFTS, MEASURE, POWERLIFTING, Preset
-from liftrank.sources.snapshot import SnapshotStore, new_version
+from liftrank.operators.ranking import hold, release_cached
+from liftrank.sources.snapshot import SnapshotStore, lifter_bucket, new_version, write_bucketed
 
 PROGRESS_SCHEMA = "version string, high_water timestamp"
 
@@ -94,11 +100,25 @@ def merge_entries(
     if store.current() is None:
         return build_personal_bests(spark, entries, store_root, refreshed_at, preset).version
     batch = personal_bests(typed_entries(entries), preset=preset, with_row_ids=True)
-    merged = combine_bests(read_full(store), batch)
-    version = new_version()
-    fmt, path = store.write(merged, version)
-    store.stamp(version, fmt, path, refreshed_at)
-    return version
+    marker = store.current()
+    if marker.format != "parquet":
+        merged = combine_bests(read_full(store), batch)
+        version = new_version()
+        fmt, path = store.write(merged, version)
+        store.stamp(version, fmt, path, refreshed_at)
+        return version
+    batch = hold(batch.withColumn("bucket", lifter_bucket()))
+    touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most BUCKETS values
+    if not touched:
+        return marker.version
+    stored = spark.read.parquet(marker.path).where(F.col("bucket").isin(touched))
+    merged = combine_bests(stored, batch.drop("bucket"))
+    staging = f"{store.root}/staging/{new_version()}"
+    write_bucketed(merged, staging)
+    write_bucketed(spark.read.parquet(staging), marker.path, dynamic=True)
+    store.stamp(marker.version, marker.format, marker.path, refreshed_at)
+    release_cached()
+    return marker.version
 
 
 def high_water(store: SnapshotStore) -> dt.datetime | None:

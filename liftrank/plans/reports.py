@@ -17,6 +17,8 @@ from liftrank.operators.probes import (
     CELL,
     cohort_cells,
     cohort_sizes,
+    domains,
+    expand_any,
     filter_cells,
     probe_filters,
     probe_values,
@@ -150,7 +152,7 @@ def comparison_report(
     """
     filters = probe_filters(clean_probes, class_override)
     values = probe_values(filters, preset)
-    queries = values.select("*", F.explode("eq_list").alias("eq_key"))
+    queries = expand_any(values, *domains(bests))
     wanted = queries.select(*CELL).distinct()
     cells = hold(cohort_cells(bests, wanted))
     queries = hold(queries)
@@ -219,8 +221,8 @@ def cohort_summary(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None)
 
 
 def _filter_rows(bests: DataFrame, filters: DataFrame, need_bodyweight: bool) -> DataFrame:
-    """Cell rows of each distinct probe filter: ``filter_id`` + cell row columns."""
-    fc = filter_cells(filters)
+    """Cells some distinct probe filter reads, and the filter-to-cell table."""
+    fc = hold(filter_cells(filters, *domains(bests)))
     cells = cohort_cells(bests, fc, need_bodyweight=need_bodyweight)
     return cells, fc
 
@@ -230,7 +232,7 @@ def probe_histograms(bests: DataFrame, clean_probes: DataFrame, preset: Preset =
     filters = probe_filters(clean_probes)
     cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
     per_value = cells.groupBy(*CELL, "lift", "metric", "Sex", "value").agg(F.count(F.lit(1)).alias("__w"))
-    rows = per_value.join(fc, CELL)
+    rows = join_on(per_value, fc, CELL)
     h = histogram(rows, keys=["filter_id", "lift", "metric"], weight="__w", bins=preset.histogram_bins)
     return filters.select("probe_id", "filter_id").join(h, "filter_id").select("probe_id", *HIST_COLUMNS)
 
@@ -249,7 +251,7 @@ def probe_trends(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POW
         F.count(F.lit(1)).alias("c"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
         F.sum(x * y).alias("sxy"), F.min(x).alias("mn"), F.max(x).alias("mx"),
     )
-    per = sums.join(fc, CELL).groupBy("filter_id", "lift", "metric", "sex").agg(
+    per = join_on(sums, fc, CELL).groupBy("filter_id", "lift", "metric", "sex").agg(
         F.sum("c").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
         F.sum("sxy").alias("sxy"), F.min("mn").alias("x_min"), F.max("mx").alias("x_max"),
     )
@@ -282,7 +284,7 @@ def sampled_probe_percentiles(
     probe slice (exact for smaller slices), as an interactive view computes them."""
     filters = probe_filters(clean_probes)
     cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
-    rows = cells.join(fc, CELL).select("filter_id", "Name", "Sex", "lift", "metric", "value")
+    rows = join_on(cells, fc, CELL).select("filter_id", "Name", "Sex", "lift", "metric", "value")
     sample = hold(sample_stratified(rows, ["Name", "Sex", "lift", "metric"], preset.sample_size, seed, slices=["filter_id", "lift", "metric"]))
     group = ["filter_id", "lift", "metric"]
     values = probe_values(filters, preset)

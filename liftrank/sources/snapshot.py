@@ -2,7 +2,8 @@
 
 Layout under ``root``::
 
-    versions/<version>/   Parquet snapshot (zstd level 9), written completely first
+    versions/<version>/   Parquet snapshot (zstd level 9), written completely first,
+                          partitioned as bucket=<k> by a hash of the lifter key
     backup/<version>/     CSV backup with a header, written only if the Parquet write fails
     quality/<version>/    entry-quality counts taken before the build
     markers/              one small JSON file per successful write: version, format, refreshed_at
@@ -13,6 +14,10 @@ folder, and only after the write succeeded does a new marker file appear.  A
 reader takes the newest marker, so it sees either the old or the new snapshot,
 never a partial one; a job stopped before its marker leaves the previous state.
 Old versions are left in place for the storage's retention policy to remove.
+
+Incremental merges do not copy the snapshot: they rewrite only the ``bucket``
+partitions holding lifters they touch, in place, with Spark's dynamic partition
+overwrite (see ``liftrank.plans.merge``).
 """
 
 from __future__ import annotations
@@ -55,6 +60,31 @@ def write_parquet_zstd(df: DataFrame, path: str, level: int = 9) -> None:
     )
 
 
+BUCKETS = 64
+
+
+def lifter_bucket(buckets: int = BUCKETS):
+    """Stable bucket of a lifter key, the snapshot's partition column."""
+    return F.pmod(F.xxhash64(F.col("Name"), F.col("Sex")), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, dynamic: bool = False, level: int = 9) -> None:
+    """Write bests as zstd Parquet partitioned by lifter bucket, one file per bucket.
+
+    With ``dynamic`` only the buckets present in ``df`` are replaced; the others stay.
+    """
+    out = df if "bucket" in df.columns else df.withColumn("bucket", lifter_bucket(buckets))
+    (
+        out.repartition(buckets, "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("compression", "zstd")
+        .option("parquet.compression.codec.zstd.level", str(level))
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
 def write_csv_backup(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing ``path``; text is kept exactly
     (Spark's writer would otherwise trim leading and trailing spaces)."""
@@ -150,7 +180,7 @@ class SnapshotStore:
         """Write a snapshot: Parquet (zstd 9), else a CSV backup.  Returns (format, path)."""
         path = self.version_path(version)
         try:
-            write_parquet_zstd(bests, path)
+            write_bucketed(bests, path)
             return "parquet", path
         except Exception:
             backup = self.backup_path(version)

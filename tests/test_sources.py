@@ -1,6 +1,7 @@
 import datetime as dt
 import io
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -70,10 +71,10 @@ def test_snapshot_fallbacks(spark, sf0001, tmp_path):
 def test_parquet_write_failure_falls_back_to_csv(spark, sf0001, tmp_path, monkeypatch):
     import liftrank.sources.snapshot as snapshot
 
-    def failing_write(df, path, level=9):
+    def failing_write(df, path, *args, **kwargs):
         raise OSError("simulated storage failure")
 
-    monkeypatch.setattr(snapshot, "write_parquet_zstd", failing_write)
+    monkeypatch.setattr(snapshot, "write_bucketed", failing_write)
     built = build_personal_bests(spark, _entries(spark, sf0001), str(tmp_path / "store"))
     assert built.format == "csv" and "/backup/" in built.path
     want = personal_bests(typed_entries(_entries(spark, sf0001)))
@@ -95,3 +96,27 @@ def test_refresh_timing(spark, sf0001, tmp_path):
     assert stale.rebuilt and stale.marker_before == t0
     snap = SnapshotStore(spark, root).read()
     assert snap.exceptAll(personal_bests(typed_entries(entries))).count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+    from liftrank.plans.merge import merge_entries
+
+    entries = _entries(spark, sf0001)
+    root = str(tmp_path / "merge")
+    cutoff = dt.datetime(2024, 1, 1)
+    build_personal_bests(spark, entries.where(F.col("loaded_at") <= F.lit(cutoff)), root)
+    store = SnapshotStore(spark, root)
+    path = store.current().path
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("bucket=")}
+    late = entries.where(F.col("loaded_at") > F.lit(cutoff)).orderBy("row_id").limit(3)
+    merge_entries(spark, root, late)
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("bucket=")}
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 0 < len(changed) <= 3
+    # merging the remaining late rows gives the full build; merging again changes nothing
+    merge_entries(spark, root, entries.where(F.col("loaded_at") > F.lit(cutoff)))
+    want = personal_bests(typed_entries(entries))
+    got = store.read()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    merge_entries(spark, root, entries.where(F.col("loaded_at") > F.lit(cutoff)))
+    assert store.read().exceptAll(want).count() == 0
