@@ -76,14 +76,17 @@ def default_buckets(spark) -> int:
     return max(4, min(4096, 4 * parts))
 
 
-def value_splits(sample: DataFrame, value: str, buckets: int) -> list[float]:
+def value_splits(sample: DataFrame, value: str | list[str], buckets: int):
     """Approximate quantiles of ``value``: the inner split points of ``buckets`` ranges.
 
-    A single pass with a mergeable sketch; the result is ``buckets - 1`` numbers.
+    A single pass with a mergeable sketch; the result is ``buckets - 1`` numbers (a
+    list of such lists when ``value`` names several columns, still one pass).
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sample.approxQuantile(value, probs, 1.0 / (4 * buckets)) if probs else []
-    return sorted({b for b in bounds if b is not None and not math.isnan(b) and not math.isinf(b)})
+    cols = [value] if isinstance(value, str) else list(value)
+    bounds = sample.approxQuantile(cols, probs, 1.0 / (4 * buckets)) if probs else [[] for _ in cols]
+    clean = [sorted({b for b in bs if b is not None and not math.isnan(b) and not math.isinf(b)}) for bs in bounds]
+    return clean[0] if isinstance(value, str) else clean
 
 
 def _bucketize(df: DataFrame, value: str, inner: list[float]) -> DataFrame:
@@ -192,8 +195,7 @@ def band_count_at_or_below(
     pts = hold(pts)
     xs = hold(pts.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__m")))
     # one value summary for all x lookups and one for the y lookups
-    x_splits = value_splits(pts, "__x", buckets)
-    y_splits = value_splits(pts, "__y", buckets)
+    x_splits, y_splits = value_splits(pts, ["__x", "__y"], buckets)
     # One lookup pass over the distinct point x values answers three questions, each
     # returning distinct-x and point counts: the dense rank of every point x (x' < x),
     # where each band starts (x' < x - h) and where it ends (x' <= x + h).

@@ -25,8 +25,10 @@ from liftrank.operators.trend import trend_line_points
 from liftrank.plans import reports
 from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
 from liftrank.plans.ingest import ingest_result_archives
+from liftrank.plans.fallback import load_bests
 from liftrank.plans.merge import merge_late_entries
 from liftrank.session import shared_dir
+from liftrank.sources.snapshot import SnapshotStore
 from liftrank.sources.tables import read_table
 
 SAMPLE_KEY = ["Name", "Sex", "lift", "metric"]
@@ -184,10 +186,9 @@ def probe_standing_in_own_class_job(spark: SparkSession, folder: str) -> DataFra
 
 def cohort_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status lines against a freshly built snapshot, reporting its refresh time."""
-    built = build_personal_bests(spark, entries_of(spark, folder), run_dir(spark, "summary"))
-    from liftrank.sources.snapshot import SnapshotStore
-
-    marker = SnapshotStore(spark, built.path.rsplit("/", 2)[0]).current()
+    root = run_dir(spark, "summary")
+    built = build_personal_bests(spark, entries_of(spark, folder), root)
+    marker = SnapshotStore(spark, root).current()
     return reports.cohort_summary(built.snapshot, probes_of(spark, folder), marker.refreshed_at if marker else None)
 
 
@@ -218,7 +219,5 @@ def merge_late_entries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_with_fallback_job(spark: SparkSession, folder: str) -> DataFrame:
-    from liftrank.plans.fallback import load_bests
-
     root = run_dir(spark, "fallback")
     return load_bests(spark, f"{root}/snapshot", f"{root}/backup", lambda: entries_of(spark, folder), f"{root}/store")

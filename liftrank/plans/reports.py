@@ -20,6 +20,7 @@ from liftrank.operators.probes import (
     domains,
     expand_any,
     filter_cells,
+    lifter_classes,
     probe_filters,
     probe_values,
 )
@@ -86,19 +87,13 @@ def sampled_distribution_report(
 
 # -- all cohorts at once ------------------------------------------------------------
 
-def _classes_of(bests: DataFrame):
-    from liftrank.operators.probes import lifter_classes
-
-    return lifter_classes(bests)
-
-
 def cohort_histograms_all(bests: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
     """Histograms of every (single equipment, class or ``all``) cohort with sex ``All``.
 
     Each slice row is copied to ``all`` and to each class its lifter holds, so every
     cohort's slice is one group; edges and counts are computed per group.
     """
-    sl = select_metric(bests.withColumn("__classes", _classes_of(bests)), extra=["__classes"])
+    sl = select_metric(bests.withColumn("__classes", lifter_classes(bests)), extra=["__classes"])
     exp = sl.select("*", F.explode(F.concat(F.array(F.lit("all")), F.col("__classes"))).alias("weight_class_key"))
     exp = exp.select(F.col("equipment").alias("equipment_key"), "weight_class_key", "Sex", "lift", "metric", "value")
     keys = ["equipment_key", "weight_class_key", "lift", "metric"]
