@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used by the tests.
+"""DuckDB statements of what several jobs return, used by the tests.
 
 Each file is written differently from the Spark job it checks -- windows and
 joins where the job uses one aggregate, brute-force pair counts where the job

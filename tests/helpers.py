@@ -26,12 +26,12 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
-def assert_same_rows(spark_df, oracle_pdf: pd.DataFrame, rel_tol: float = 1e-9):
+def assert_same_rows(spark_df, expected_pdf: pd.DataFrame, rel_tol: float = 1e-9):
     """Same multiset of rows; doubles compared with a relative tolerance."""
     cols = spark_df.columns
     got = spark_df.toPandas()
-    assert list(oracle_pdf.columns) == cols, (list(oracle_pdf.columns), cols)
-    a, b = rows_of(got, cols), rows_of(oracle_pdf, cols)
+    assert list(expected_pdf.columns) == cols, (list(expected_pdf.columns), cols)
+    a, b = rows_of(got, cols), rows_of(expected_pdf, cols)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         for u, v in zip(x, y):

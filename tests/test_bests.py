@@ -51,8 +51,8 @@ def test_edge_cases(spark, tmp_path):
 
 def test_bests_match_window_formulation(spark, sf001, duck001):
     b = personal_bests(typed_entries(spark.read.parquet(f"{sf001}/meet_entries.parquet")))
-    oracle = duck001.execute(load("personal_bests")).df()
-    assert_same_rows(b, oracle)
+    expected = duck001.execute(load("personal_bests")).df()
+    assert_same_rows(b, expected)
 
 
 def test_bests_independent_of_partitioning(spark, sf001):
