@@ -33,7 +33,9 @@ def cohort_condition(
     ``sex`` null, empty or ``All`` means any sex.  A lifter passes the equipment
     filter when any of the four lift equipments is in the list (an empty or null
     list means no filter), and the class filter when any of the four lift classes
-    equals it (null, empty or ``all`` means no filter).  Comparisons are exact.
+    equals it (null, empty or ``all`` means no filter).  Comparisons are exact.  Used
+    as a filter, where a null result drops the row like false; kept free of
+    ``coalesce`` so that the equality and ``IN`` predicates reach the Parquet scan.
     """
     cond = F.lit(True)
     if sex is not None and sex not in ALL_SEXES:
@@ -44,13 +46,13 @@ def cohort_condition(
         for lift in LIFTS:
             c = F.col(f"{LIFT_PREFIX[lift]}Equipment").isin(eq)
             any_eq = c if any_eq is None else any_eq | c
-        cond = cond & F.coalesce(any_eq, F.lit(False))
+        cond = cond & any_eq
     if weight_class is not None and weight_class not in ALL_CLASSES:
         any_cls = None
         for lift in LIFTS:
             c = F.col(f"{LIFT_PREFIX[lift]}WeightClassKg") == F.lit(weight_class)
             any_cls = c if any_cls is None else any_cls | c
-        cond = cond & F.coalesce(any_cls, F.lit(False))
+        cond = cond & any_cls
     return cond
 
 
