@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from liftrank.operators.probes import intake_probes
 from liftrank.operators.ranking import release_cached
 from liftrank.plans import jobs, reports
+from liftrank.preset import Preset
 
 
 def test_approx_standing_bounds(spark, sf001):
@@ -64,3 +65,24 @@ def test_sampled_percentiles_equal_exact_below_cap(spark, sf001):
     assert exact.where("n > 10000").count() == 0  # every slice at this size is below the cap
     assert sampled.exceptAll(exact).count() == 0 and exact.exceptAll(sampled).count() == 0
     release_cached()
+
+
+def test_sampled_histograms_equal_exact_below_cap(spark, sf001):
+    bests = jobs.bests_of(spark, sf001)
+    exact = reports.distribution_report(bests)
+    sampled = reports.sampled_distribution_report(bests)
+    assert sampled.exceptAll(exact).count() == 0 and exact.exceptAll(sampled).count() == 0
+
+
+def test_relationship_points_cap_and_labels(spark, sf001):
+    bests = jobs.bests_of(spark, sf001)
+    pts = reports.relationship_points(bests, preset=Preset(sample_size=300))
+    sizes = {(r.lift, r.metric): r["count"] for r in pts.groupBy("lift", "metric").count().collect()}
+    full = {(r.lift, r.metric): r["count"] for r in reports.scatter_points(bests).groupBy("lift", "metric").count().collect()}
+    sexes = bests.select("Sex").distinct().count()
+    for k, n in sizes.items():
+        # quotas are floored per sex with at least one row each, so a slice may exceed the cap by
+        # at most the number of sexes
+        assert n <= 300 + sexes and n <= full[k]
+    labels = {r.series for r in pts.select("series").distinct().collect()}
+    assert labels <= {"Male Lifters", "Female Lifters", "Mx Lifters", None}
