@@ -14,6 +14,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,22 @@ DECODED_SCHEMA = "archive_id bigint, line bigint, reason string, " + ", ".join(f
 ARCHIVE_ENTRY_COLUMNS = ["archive_id", "line", *ARCHIVE_FIELDS]
 
 
+# Failures that mean "this archive cannot be read", as opposed to a bug: broken or
+# truncated ZIP structure, corrupt compressed data, unsupported or encrypted members,
+# bytes that are not UTF-8.
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zipfile.LargeZipFile,
+    zlib.error,
+    EOFError,
+    OSError,
+    ValueError,
+    KeyError,
+    NotImplementedError,
+    RuntimeError,
+)
+
+
 def _decode_one(archive_id: int, content: bytes) -> list[dict]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -35,8 +52,15 @@ def _decode_one(archive_id: int, content: bytes) -> list[dict]:
         if member is None:
             return [{"archive_id": archive_id, "line": None, "reason": "no_csv_member"}]
         text = zf.read(member).decode("utf-8-sig")
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError) as exc:
+    except UNREADABLE as exc:
         return [{"archive_id": archive_id, "line": None, "reason": f"unreadable: {type(exc).__name__}"}]
+    try:
+        return _parse_csv(archive_id, text)
+    except csv.Error as exc:
+        return [{"archive_id": archive_id, "line": None, "reason": f"unreadable_csv: {exc}"}]
+
+
+def _parse_csv(archive_id: int, text: str) -> list[dict]:
     rows = []
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)

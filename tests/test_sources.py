@@ -30,7 +30,18 @@ def test_archive_decoding_and_quarantine(spark, tmp_path):
     ])
     upper = _zip([("RESULTS.CSV", "Name\nY\n")])
     broken = good[: len(good) // 2]
-    rows = [(1, "a.zip", dt.datetime(2026, 1, 1), good), (2, "b.zip", dt.datetime(2026, 1, 2), upper), (3, "c.zip", dt.datetime(2026, 1, 3), broken)]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("r.csv", "Name,TotalKg\n" + "\n".join(f"N{i},{i}" for i in range(500)))
+    damaged = bytearray(buf.getvalue())
+    for i in range(60, 90):  # corrupt the compressed bytes, keep the directory intact
+        damaged[i] ^= 0xFF
+    rows = [
+        (1, "a.zip", dt.datetime(2026, 1, 1), good),
+        (2, "b.zip", dt.datetime(2026, 1, 2), upper),
+        (3, "c.zip", dt.datetime(2026, 1, 3), broken),
+        (4, "d.zip", dt.datetime(2026, 1, 4), bytes(damaged)),
+    ]
     archives = spark.createDataFrame(rows, "archive_id bigint, file_name string, published_at timestamp, content binary")
     root = str(tmp_path / "ingest")
     out = ingest_result_archives(spark, archives, root).orderBy("line").collect()
@@ -38,7 +49,7 @@ def test_archive_decoding_and_quarantine(spark, tmp_path):
     assert out[0].BodyweightKg == 83.5 and out[0].TotalKg == 500.0 and out[0].Age is None
     assert out[1].BodyweightKg is None and out[1].Equipment == "Wraps"
     q = {r.archive_id: r.reason for r in read_quarantine(spark, root).collect()}
-    assert q[2] == "no_csv_member" and q[3].startswith("unreadable")
+    assert q[2] == "no_csv_member" and q[3].startswith("unreadable") and q[4].startswith("unreadable")
     again = ingest_result_archives(spark, archives, root)
     assert again.count() == 2  # a rerun adds nothing
 
