@@ -45,10 +45,14 @@ def typed_entries(entries: DataFrame) -> DataFrame:
 
 
 def any_positive_measure() -> Column:
-    """True when at least one of the four measures is > 0 (nulls count as 0)."""
+    """Filter keeping entries with at least one of the four measures > 0.
+
+    A null measure makes its test null, which a filter treats like false, so no
+    ``coalesce`` is needed -- and without it the predicate reaches the Parquet scan.
+    """
     cond = None
     for lift in LIFTS:
-        c = F.coalesce(F.col(MEASURE[lift]), F.lit(0.0)) > 0
+        c = F.col(MEASURE[lift]) > 0
         cond = c if cond is None else cond | c
     return cond
 

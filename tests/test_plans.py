@@ -50,3 +50,15 @@ def test_no_python_on_table_paths(spark, sf0001):
             assert node not in plan
     archives = spark.read.parquet(f"{sf0001}/result_archives.parquet")
     assert "MapInArrow" in _plan(decode_archives(archives))
+
+
+def test_positive_measure_filter_reaches_the_scan(spark, sf0001):
+    bests = personal_bests(typed_entries(spark.read.parquet(f"{sf0001}/meet_entries.parquet")))
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")  # show the whole filter list
+    try:
+        plan = _plan(bests)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
+    assert "Or(" in pushed and "GreaterThan(Best3SquatKg,0.0)" in pushed
