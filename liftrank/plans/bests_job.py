@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftrank.operators.bests import personal_bests, typed_entries
 from liftrank.operators.quality import entry_quality

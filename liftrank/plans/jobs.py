@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftrank.functions.units import convert_units
 from liftrank.operators.bests import bests_per_equipment, personal_bests, typed_entries

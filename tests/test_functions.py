@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from liftrank.functions import classify_probe, clean_numeric_text, score_probe, weight_class, wilks_score
 
