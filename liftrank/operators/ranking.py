@@ -175,6 +175,7 @@ def band_count_at_or_below(
     y: str,
     half_width: float,
     buckets: int | None = None,
+    y_splits: list[float] | None = None,
 ) -> DataFrame:
     """For each distinct ``(group, x, y)`` of ``queries``: ``band_n`` = points of the
     group with ``x - half_width <= x' <= x + half_width`` and ``band_n_le`` = those of
@@ -195,7 +196,10 @@ def band_count_at_or_below(
     pts = hold(pts)
     xs = hold(pts.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__m")))
     # one value summary for all x lookups and one for the y lookups
-    x_splits, y_splits = value_splits(pts, ["__x", "__y"], buckets)
+    if y_splits is None:
+        x_splits, y_splits = value_splits(pts, ["__x", "__y"], buckets)
+    else:
+        x_splits = value_splits(pts, "__x", buckets)
     # One lookup pass over the distinct point x values answers three questions, each
     # returning distinct-x and point counts: the dense rank of every point x (x' < x),
     # where each band starts (x' < x - h) and where it ends (x' <= x + h).

@@ -24,7 +24,14 @@ from liftrank.operators.probes import (
     probe_filters,
     probe_values,
 )
-from liftrank.operators.ranking import band_count_at_or_below, count_at_or_below, hold, join_on
+from liftrank.operators.ranking import (
+    band_count_at_or_below,
+    count_at_or_below,
+    default_buckets,
+    hold,
+    join_on,
+    value_splits,
+)
 from liftrank.operators.sampling import sample_stratified
 from liftrank.operators.standing import approx_standing, peer_standing, percentile, standing
 from liftrank.operators.trend import trend_fit, trend_line_points
@@ -154,10 +161,12 @@ def comparison_report(
     group = [*CELL, "lift", "metric"]
 
     sizes = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    le = count_at_or_below(cells, queries.where(F.col("value") > 0), group, "value", out="__le")
+    # one value summary serves the cohort ranks and the peer-band ranks
+    splits = value_splits(cells, "value", default_buckets(cells.sparkSession))
+    le = count_at_or_below(cells, queries.where(F.col("value") > 0), group, "value", out="__le", splits=splits)
     peers_pts = cells.where(F.col("bodyweight") > 0)
     pq = queries.where((F.col("value") > 0) & (F.col("bodyweight") > 0))
-    band = band_count_at_or_below(peers_pts, pq, group, "bodyweight", "value", preset.peer_band_kg)
+    band = band_count_at_or_below(peers_pts, pq, group, "bodyweight", "value", preset.peer_band_kg, y_splits=splits)
 
     q = join_on(queries, sizes, group, "left")
     q = join_on(q, le, [*group, "value"], "left")
