@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 
 from liftrank.llm.bpe import decode_bpe, encode_bpe
 from liftrank.llm.exact_dedup import content_keys, exact_duplicates
+from liftrank.llm.html_text import extract_main_text
 from liftrank.llm.packing import pack_documents
+from liftrank.llm.syncmers import compare_with_edits
+from liftrank.llm.url_trust import Rule, judge_urls
 from liftrank.sources.tables import read_table
 
+URL_RULES = (
+    Rule("allow", "org/"),
+    Rule("block", "example.org/es/"),
+    Rule("block", "example.org/en/1"),
+    Rule("allow", "com/fr/"),
+    Rule("block", "com/de/"),
+)
+
 
 def bpe_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
@@ -35,3 +46,19 @@ def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stands for its text."""
     return exact_duplicates(content_keys(read_table(spark, folder, "documents")).checkpoint())
+
+
+def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, held against an edited copy and against the next document."""
+    return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    pages = read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by rule or by its host's standing in the link graph."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
