@@ -6,14 +6,17 @@ Intermediate tables go to the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftrank.llm.bpe import decode_bpe, encode_bpe
 from liftrank.llm.exact_dedup import content_keys, exact_duplicates
 from liftrank.llm.html_text import extract_main_text
+from liftrank.llm.ngram_join import near_duplicates
 from liftrank.llm.packing import pack_documents
+from liftrank.llm.quality import fit_quality, score_quality
 from liftrank.llm.syncmers import compare_with_edits
+from liftrank.llm.toxicity import fit_toxicity, score_toxicity
 from liftrank.llm.url_trust import Rule, judge_urls
 from liftrank.sources.tables import read_table
 
@@ -62,3 +65,29 @@ def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or by its host's standing in the link graph."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from the toxicity model, to measure it on."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from a model that saw no held-out label."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score_toxicity(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
+
+
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", score_quality(F.col("text"), F.col("lang"), F.col("source"), model).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates, and how many documents it is linked with."""
+    return near_duplicates(read_table(spark, folder, "documents"))
