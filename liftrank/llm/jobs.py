@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from liftrank.llm.bpe import decode_bpe, encode_bpe
 from liftrank.llm.exact_dedup import content_keys, exact_duplicates
 from liftrank.llm.html_text import extract_main_text
+from liftrank.llm.line_dedup import repeated_lines
 from liftrank.llm.ngram_join import near_duplicates
 from liftrank.llm.packing import pack_documents
 from liftrank.llm.quality import fit_quality, score_quality
@@ -91,3 +92,8 @@ def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates, and how many documents it is linked with."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with lines that repeat earlier ones, and the places of those lines in it."""
+    return repeated_lines(read_table(spark, folder, "documents"))
