@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftrank.operators.bests import personal_bests, typed_entries
 from liftrank.operators.quality import entry_quality
 from liftrank.preset import POWERLIFTING, Preset
-from liftrank.sources.snapshot import SnapshotStore, new_version, write_csv_backup, write_parquet_zstd
+from liftrank.sources.snapshot import BUCKET_ROWS, MIN_BUCKETS, SnapshotStore, is_missing, new_version, write_csv_backup, write_parquet_zstd
 
 
 def utc_now() -> dt.datetime:
@@ -49,8 +50,9 @@ def build_personal_bests(
         write_parquet_zstd(quality, store.quality_path(version))
     except Exception:
         write_csv_backup(quality, store.quality_path(version) + "-csv")
-    fmt, path = store.write(personal_bests(typed, preset=preset, with_row_ids=True), version)
-    store.stamp(version, fmt, path, refreshed_at)
+    buckets = max(MIN_BUCKETS, -(-entries.count() // BUCKET_ROWS))  # there are no more lifters than entries
+    fmt, path = store.write(personal_bests(typed, preset=preset, with_row_ids=True), version, buckets)
+    store.stamp(version, fmt, path, refreshed_at, buckets)
     marker = store.current()
     return BuildResult(fmt, version, path, store.read(marker))
 
@@ -95,8 +97,9 @@ def refresh_if_stale(
         try:
             store.read(marker).schema  # resolves the files; fails if they are gone
             readable = True
-        except Exception:
-            readable = False
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
     stale = marker is None or not readable or before is None or whole_days(now, before) >= interval_days
     if stale:
         result = build_personal_bests(spark, entries, store_root, refreshed_at=now, preset=preset)
@@ -104,7 +107,7 @@ def refresh_if_stale(
     else:
         after, snapshot = before, store.read(marker)
     status = spark.createDataFrame(
-        [(stale, before, after)],
+        [(stale, *(t and t.replace(tzinfo=dt.timezone.utc) for t in (before, after)))],
         "rebuilt boolean, marker_before timestamp, marker_after timestamp",
     )
     return RefreshResult(status, snapshot)

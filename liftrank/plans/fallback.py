@@ -4,49 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftrank.plans.bests_job import build_personal_bests
-from liftrank.preset import BESTS_COLUMNS, POWERLIFTING, Preset
-from liftrank.sources.snapshot import bests_from_csv
+from liftrank.preset import POWERLIFTING, Preset
+from liftrank.sources.snapshot import SnapshotStore, bests_from_csv
 
 
-def _parquet_bests(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    missing = [c for c in BESTS_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"snapshot at {path} lacks {missing}")
-    df = df.select(*BESTS_COLUMNS)
-    df.limit(1).collect()  # validates that the files decode, not only the footer
+def _decoded(df: DataFrame) -> DataFrame:
+    """``df`` once every row of it has been read: a damaged file fails here, not in the caller's job."""
+    df.agg(F.bit_xor(F.xxhash64(*df.columns))).collect()
     return df
 
 
 def load_bests(
     spark: SparkSession,
-    parquet_path: str,
+    store_root: str,
     csv_path: str,
     entries: Callable[[], DataFrame],
-    store_root: str,
     preset: Preset = POWERLIFTING,
 ) -> DataFrame:
     """The bests with a ``source`` column naming the path taken.
 
-    ``parquet`` when the snapshot reads and has the 22 bests columns; else ``csv``
-    when the backup reads (typed by column name, missing Wilks columns recomputed);
-    else ``rebuilt``: the bests are built from ``entries()`` and written to the store.
-    A store that exists but is unusable counts as absent; errors of the rebuild
-    itself surface.
+    ``parquet`` when the store's current snapshot reads; else ``csv`` when the store's backup, or the
+    one at ``csv_path``, reads (typed by column name, missing Wilks columns recomputed); else
+    ``rebuilt``: the bests are built from ``entries()`` and become the store's current snapshot.
+    A source that exists but is unusable counts as absent; errors of the rebuild itself surface.
     """
-    try:
-        return _parquet_bests(spark, parquet_path).withColumn("source", F.lit("parquet"))
-    except Exception:
-        pass
-    try:
-        df = bests_from_csv(spark, csv_path, preset)
-        df.limit(1).collect()
-        return df.withColumn("source", F.lit("csv"))
-    except Exception:
-        pass
+    store = SnapshotStore(spark, store_root)
+    marker = store.current()
+    sources = [(marker.format, lambda: store.read(marker))] if marker else []
+    for source, read in [*sources, ("csv", lambda: bests_from_csv(spark, csv_path, preset))]:
+        try:
+            return _decoded(read()).withColumn("source", F.lit(source))
+        except (PySparkException, Py4JJavaError, ValueError):
+            continue
     built = build_personal_bests(spark, entries(), store_root, preset=preset)
     return built.snapshot.withColumn("source", F.lit("rebuilt"))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftrank.sources.archives import ARCHIVE_ENTRY_COLUMNS, decode_archives, quarantined, typed_archive_entries
+from liftrank.sources.snapshot import is_missing
 
 
 def _ids(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path).select("archive_id")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise  # a passing fault of the storage must not make every archive look new
 
 
 def ingest_result_archives(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``folder`` holds ``meet_entries.parquet``, ``probes.parquet`` and
 ``result_archives.parquet``.  Jobs that keep state (snapshots, stream
-checkpoints) put it under the session's shared checkpoint folder.
+checkpoints) put it into ``state``, a folder that later runs can go on from, or by
+default into a new one under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ def build_personal_bests_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_personal_bests(spark, entries_of(spark, folder), run_dir(spark, "bests")).snapshot
 
 
-def refresh_if_stale_job(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_if_stale(spark, entries_of(spark, folder), run_dir(spark, "refresh")).status
+def refresh_if_stale_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return refresh_if_stale(spark, entries_of(spark, folder), state or run_dir(spark, "refresh")).status
 
 
 def assign_weight_class_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,14 +210,14 @@ def sampled_probe_percentiles_job(spark: SparkSession, folder: str) -> DataFrame
 
 # -- sources and incremental upkeep ----------------------------------------------------------
 
-def ingest_result_archives_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_result_archives(spark, read_table(spark, folder, "result_archives"), run_dir(spark, "archives"))
+def ingest_result_archives_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return ingest_result_archives(spark, read_table(spark, folder, "result_archives"), state or run_dir(spark, "archives"))
 
 
-def merge_late_entries_job(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_late_entries(spark, entries_of(spark, folder), run_dir(spark, "merge"))
+def merge_late_entries_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return merge_late_entries(spark, entries_of(spark, folder), state or run_dir(spark, "merge"))
 
 
-def scan_with_fallback_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "fallback")
-    return load_bests(spark, f"{root}/snapshot", f"{root}/backup", lambda: entries_of(spark, folder), f"{root}/store")
+def scan_with_fallback_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    root = state or run_dir(spark, "fallback")
+    return load_bests(spark, f"{root}/store", f"{root}/backup", lambda: entries_of(spark, folder))

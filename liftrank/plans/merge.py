@@ -7,24 +7,25 @@ to the lower ``row_id``, and the winner's context and score come along.  Taking
 a maximum is idempotent, so replaying a batch changes nothing, and the result
 equals a full rebuild over all entries read so far.
 
-Only the snapshot buckets holding a lifter of the batch are read (partition
-pruning) and rewritten (dynamic partition overwrite), so a small batch costs a
-few buckets, not the whole snapshot.  The merged buckets are first written to a
-staging folder, because a job may not overwrite the files it is reading.
+Only the snapshot buckets holding a lifter of the batch are read, and their merged
+rows go to a new version folder; the marker written after that names those folders
+and the untouched ones.  A small batch costs a few buckets, not the whole snapshot,
+and a merge stopped before its marker leaves the snapshot as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftrank.operators.bests import LIFTER_KEY, personal_bests, typed_entries
 from liftrank.plans.bests_job import build_personal_bests, utc_now
 from liftrank.preset import BESTS_COLUMNS, LIFT_PREFIX, LIFTS, MEASURE, POWERLIFTING, Preset
-from liftrank.operators.ranking import hold, release_cached
-from liftrank.sources.snapshot import SnapshotStore, lifter_bucket, new_version, write_bucketed
+from liftrank.sources.snapshot import MIN_BUCKETS, SnapshotStore, is_missing, lifter_bucket, new_version, write_bucketed
 
 PROGRESS_SCHEMA = "version string, high_water timestamp"
 
@@ -66,7 +67,7 @@ def combine_bests(stored: DataFrame, batch: DataFrame) -> DataFrame:
             best["eq"].alias(f"{p}Equipment"),
             best["bw"].alias(f"{p}BodyweightKg"),
             best["cls"].alias(f"{p}WeightClassKg"),
-            F.coalesce(best["score"], F.lit(0.0)).alias(f"{p}Wilks"),
+            F.when(best.isNull(), 0.0).otherwise(best["score"]).alias(f"{p}Wilks"),
         ]
     out += [(-F.greatest(_lift_struct(s, lift), _lift_struct(b, lift))["neg_row_id"]).alias(f"{LIFT_PREFIX[lift]}RowId") for lift in LIFTS]
     return j.select(*out)
@@ -78,7 +79,7 @@ def read_full(store: SnapshotStore) -> DataFrame:
     if marker is None:
         raise FileNotFoundError(f"no snapshot under {store.root}")
     if marker.format == "parquet":
-        return store.spark.read.parquet(marker.path)
+        return store.read_stored(marker.folders)
     from liftrank.sources.csv_files import read_csv_folder
     from liftrank.sources.snapshot import bests_from_csv
 
@@ -100,32 +101,29 @@ def merge_entries(
     if store.current() is None:
         return build_personal_bests(spark, entries, store_root, refreshed_at, preset).version
     batch = personal_bests(typed_entries(entries), preset=preset, with_row_ids=True)
-    marker = store.current()
+    marker, version = store.current(), new_version()
     if marker.format != "parquet":
-        merged = combine_bests(read_full(store), batch)
-        version = new_version()
-        fmt, path = store.write(merged, version)
-        store.stamp(version, fmt, path, refreshed_at)
+        fmt, path = store.write(combine_bests(read_full(store), batch), version)
+        store.stamp(version, fmt, path, refreshed_at, MIN_BUCKETS)
         return version
-    batch = hold(batch.withColumn("bucket", lifter_bucket()))
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most BUCKETS values
-    if not touched:
-        return marker.version
-    stored = spark.read.parquet(marker.path).where(F.col("bucket").isin(touched))
-    merged = combine_bests(stored, batch.drop("bucket"))
-    staging = f"{store.root}/staging/{new_version()}"
-    write_bucketed(merged, staging)
-    write_bucketed(spark.read.parquet(staging), marker.path, dynamic=True)
-    store.stamp(marker.version, marker.format, marker.path, refreshed_at)
-    release_cached()
-    return marker.version
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = {r[0] for r in batch.select(lifter_bucket(marker.buckets)).distinct().collect()}  # at most one for each bucket
+    if touched:
+        hit = [f for f in marker.folders if int(f.rpartition("=")[2]) in touched]
+        path = store.version_path(version)
+        write_bucketed(combine_bests(store.read_stored(hit), batch), path, marker.buckets)
+        store.stamp(version, "parquet", path, refreshed_at, marker.buckets, kept=[f for f in marker.folders if f not in hit])
+    batch.unpersist()
+    return version if touched else marker.version
 
 
 def high_water(store: SnapshotStore) -> dt.datetime | None:
     try:
         rows = store.spark.read.schema(PROGRESS_SCHEMA).json(store.progress_path).agg(F.max("high_water")).collect()
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     return rows[0][0] if rows else None
 
 

@@ -204,10 +204,13 @@ def probe_standing_in_own_class(bests: DataFrame, clean_probes: DataFrame, prese
 
 
 def cohort_summary(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None) -> DataFrame:
-    """Per probe: its cohort's lifter count and the status line shown with it."""
+    """Per probe: its cohort's lifter count and the status line shown with it.
+
+    ``refreshed_at`` is a time in UTC and shown as such.
+    """
     filters = probe_filters(clean_probes)
     sized = join_on(filters, cohort_sizes(bests, filters), ["filter_id"], "left")
-    when = F.lit("Unknown") if refreshed_at is None else F.date_format(F.lit(refreshed_at).cast("timestamp"), "yyyy-MM-dd HH:mm")
+    when = F.lit("Unknown" if refreshed_at is None else f"{refreshed_at:%Y-%m-%d %H:%M}")
     sex, eq, wc = F.col("sex"), F.col("equipment"), F.col("weight_class")
     text = F.concat(
         F.lit("Data last updated: "),

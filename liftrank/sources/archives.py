@@ -62,6 +62,7 @@ def _decode_one(archive_id: int, content: bytes) -> list[dict]:
 
 def _parse_csv(archive_id: int, text: str) -> list[dict]:
     rows = []
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # a field may be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
@@ -87,12 +88,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         + [(f, pa.string()) for f in ARCHIVE_FIELDS]
     )
     for batch in batches:
-        out: list[dict] = []
         ids = batch.column("archive_id").to_pylist()
         contents = batch.column("content").to_pylist()
         for aid, content in zip(ids, contents):
-            out.extend(_decode_one(int(aid), bytes(content) if content is not None else b""))
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
+            yield pa.RecordBatch.from_pylist(_decode_one(int(aid), bytes(content) if content is not None else b""), schema=schema)
 
 
 def decode_archives(archives: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +13,25 @@ from liftrank.preset import ENTRY_NUMBER_COLUMNS, ENTRY_TEXT_COLUMNS
 ENTRY_CSV_COLUMNS = ("row_id", *ENTRY_TEXT_COLUMNS, *ENTRY_NUMBER_COLUMNS)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line."""
+    start = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), start.alias("start"), "value")
+    files: dict[str, list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "start").alias("header")).collect():  # one row for each file
+        files.setdefault(r["header"], []).append(unquote(r["file"]))
+    return {header: sorted(files[header]) for header in sorted(files)}
+
+
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV under ``path`` with a header row, all columns as text.
+    """Every CSV under ``path`` with a header row, all columns as text and matched by name.
 
-    RFC 4180 quoting (doubled quotes), UTF-8, spaces kept, an empty field null.
-    No schema is passed: a partial schema would bind by position, not by name.
+    Files may differ in the order and choice of their columns; what a file lacks is null.  Spark
+    binds the columns of one read by position, so files are read together only where their headers
+    are equal.  RFC 4180 quoting (doubled quotes), UTF-8, spaces kept, an empty field null.  Quoted
+    line breaks keep a file from being split: one task reads it whole.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
@@ -24,8 +39,9 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    tables = [reader.csv(files) for files in _files_by_header(spark, path).values()] or [reader.csv(path)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def type_entry_columns(raw: DataFrame) -> DataFrame:

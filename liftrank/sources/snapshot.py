@@ -6,7 +6,7 @@ Layout under ``root``::
                           partitioned as bucket=<k> by a hash of the lifter key
     backup/<version>/     CSV backup with a header, written only if the Parquet write fails
     quality/<version>/    entry-quality counts taken before the build
-    markers/              one small JSON file per successful write: version, format, refreshed_at
+    markers/              one small JSON file per successful write: version, format, time, bucket folders
     progress/             high-water marks of incremental merges
 
 A new snapshot never overwrites the one readers use: it lands in a new version
@@ -15,17 +15,20 @@ reader takes the newest marker, so it sees either the old or the new snapshot,
 never a partial one; a job stopped before its marker leaves the previous state.
 Old versions are left in place for the storage's retention policy to remove.
 
-Incremental merges do not copy the snapshot: they rewrite only the ``bucket``
-partitions holding lifters they touch, in place, with Spark's dynamic partition
-overwrite (see ``liftrank.plans.merge``).
+Incremental merges do not copy the snapshot: they write the buckets holding lifters they
+touch to a new version folder, and the next marker names those in place of the old ones
+(see ``liftrank.plans.merge``).  Nothing that a marker has named is ever changed, so open
+readers keep working and a merge stopped at any point loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,10 @@ from liftrank.functions.wilks import wilks_score
 from liftrank.sources.csv_files import read_csv_folder
 from liftrank.preset import BESTS_COLUMNS, BESTS_SCHEMA, LIFT_PREFIX, LIFTS, MEASURE, POWERLIFTING, Preset
 
-MARKER_SCHEMA = "version string, format string, path string, refreshed_at timestamp"
+#: Times are kept as ISO text in UTC, which no time zone setting shifts and which sorts by time.
+MARKER_SCHEMA = "version string, format string, path string, refreshed_at string, buckets int, folders array<string>"
+#: What snapshot files hold: the bests, and the entry each lift was set in.
+STORED_SCHEMA = BESTS_SCHEMA + "".join(f", {LIFT_PREFIX[l]}RowId bigint" for l in LIFTS)
 
 
 def new_version(now: dt.datetime | None = None) -> str:
@@ -48,6 +54,8 @@ class Marker:
     format: str
     path: str
     refreshed_at: dt.datetime | None
+    buckets: int
+    folders: list[str]
 
 
 def write_parquet_zstd(df: DataFrame, path: str, level: int = 9) -> None:
@@ -60,31 +68,33 @@ def write_parquet_zstd(df: DataFrame, path: str, level: int = 9) -> None:
     )
 
 
-BUCKETS = 64
+#: Lifters that a bucket holds, about, and the least number of buckets.
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 16
 
 
-def lifter_bucket(buckets: int = BUCKETS):
+def lifter_bucket(buckets: int = MIN_BUCKETS):
     """Stable bucket of a lifter key, the snapshot's partition column."""
     return F.pmod(F.xxhash64(F.col("Name"), F.col("Sex")), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, dynamic: bool = False, level: int = 9) -> None:
-    """Write bests as zstd Parquet partitioned by lifter bucket, one file per bucket.
-
-    With ``dynamic`` only the buckets present in ``df`` are replaced; the others stay.
-    """
-    out = df if "bucket" in df.columns else df.withColumn("bucket", lifter_bucket(buckets))
+def write_bucketed(df: DataFrame, path: str, buckets: int = MIN_BUCKETS, level: int = 9) -> None:
+    """Write bests to a new folder as zstd Parquet, partitioned by lifter bucket."""
     (
-        out.repartition(buckets, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .option("compression", "zstd")
+        df.withColumn("bucket", lifter_bucket(buckets))
+        .repartition("bucket")
+        .write.option("compression", "zstd")
         .option("parquet.compression.codec.zstd.level", str(level))
         .partitionBy("bucket")
         .parquet(path)
     )
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, rather than for a fault of the storage."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_csv_backup(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing ``path``; text is kept exactly
     (Spark's writer would otherwise trim leading and trailing spaces)."""
@@ -153,7 +163,7 @@ class SnapshotStore:
 
     # -- marker --------------------------------------------------------------
     def current(self) -> Marker | None:
-        """The newest marker, or None when there is none or it cannot be read."""
+        """The newest marker, or None when there is none."""
         try:
             rows = (
                 self.spark.read.schema(MARKER_SCHEMA)
@@ -163,35 +173,54 @@ class SnapshotStore:
                 .limit(1)
                 .collect()
             )
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
         if not rows:
             return None
         r = rows[0]
-        return Marker(r["version"], r["format"], r["path"], r["refreshed_at"])
+        at = dt.datetime.fromisoformat(r["refreshed_at"]) if r["refreshed_at"] else None
+        return Marker(r["version"], r["format"], r["path"], at, r["buckets"] or 0, r["folders"] or [])
+
+    def stamp(self, version: str, fmt: str, path: str, refreshed_at: dt.datetime, buckets: int = 0, kept: Sequence[str] = ()) -> None:
+        """Append a marker that makes ``version`` current.  Call only after a complete write.
 
-    def stamp(self, version: str, fmt: str, path: str, refreshed_at: dt.datetime) -> None:
-        """Append a marker naming ``version`` as current.  Call only after a complete write."""
-        row = self.spark.createDataFrame([(version, fmt, path, refreshed_at)], MARKER_SCHEMA)
+        A Parquet snapshot is the bucket folders under ``path`` and the ``kept`` ones of earlier versions.
+        """
+        folders = [*kept, *(f"{path}/bucket={k}" for k in self.buckets_in(path))] if fmt == "parquet" else []
+        at = refreshed_at.isoformat(timespec="microseconds")
+        row = self.spark.createDataFrame([(version, fmt, path, at, buckets, folders)], MARKER_SCHEMA)
         row.coalesce(1).write.mode("append").json(self.marker_path)
 
+    def buckets_in(self, path: str) -> list[int]:
+        """The buckets that a version folder holds, from its folder names; none for an empty build."""
+        written = self.spark.read.schema(f"{STORED_SCHEMA}, bucket int").parquet(path)
+        return sorted(r["bucket"] for r in written.select("bucket").distinct().collect())
+
     # -- data ----------------------------------------------------------------
-    def write(self, bests: DataFrame, version: str) -> tuple[str, str]:
+    def write(self, bests: DataFrame, version: str, buckets: int = MIN_BUCKETS) -> tuple[str, str]:
         """Write a snapshot: Parquet (zstd 9), else a CSV backup.  Returns (format, path)."""
         path = self.version_path(version)
         try:
-            write_bucketed(bests, path)
+            write_bucketed(bests, path, buckets)
             return "parquet", path
         except Exception:
             backup = self.backup_path(version)
             write_csv_backup(bests, backup)
             return "csv", backup
 
+    def read_stored(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some bucket folders, with the entry each lift was set in."""
+        if not folders:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
+
     def read(self, marker: Marker | None = None) -> DataFrame:
         """The snapshot a marker names (the current one by default)."""
         marker = marker or self.current()
         if marker is None:
             raise FileNotFoundError(f"no snapshot marker under {self.root}")
         if marker.format == "parquet":
-            return self.spark.read.parquet(marker.path).select(*BESTS_COLUMNS)
+            return self.read_stored(marker.folders).select(*BESTS_COLUMNS)
         return bests_from_csv(self.spark, marker.path)

@@ -14,16 +14,14 @@ from liftrank.preset import BESTS_COLUMNS, POWERLIFTING, Preset
 from liftrank.sources.snapshot import SnapshotStore
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # raises what the stream failed with
 
 
 def stream_personal_bests(

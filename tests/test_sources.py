@@ -3,13 +3,16 @@ import io
 import zipfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftrank.operators.bests import personal_bests, typed_entries
 from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
 from liftrank.plans.fallback import load_bests
 from liftrank.plans.ingest import ingest_result_archives, read_quarantine
+from liftrank.plans.merge import merge_entries
 from liftrank.preset import BESTS_COLUMNS
+from liftrank.sources.csv_files import scan_csv_typed
 from liftrank.sources.snapshot import SnapshotStore, write_csv_backup
 
 
@@ -62,21 +65,24 @@ def test_snapshot_fallbacks(spark, sf0001, tmp_path):
     entries = _entries(spark, sf0001)
     want = personal_bests(typed_entries(entries))
     root = tmp_path / "fb"
-    # nothing usable: rebuild
-    got = load_bests(spark, str(root / "snap"), str(root / "csv"), lambda: entries, str(root / "store"))
-    assert got.select("source").distinct().collect()[0][0] == "rebuilt"
-    assert got.drop("source").exceptAll(want).count() == 0
+    load = lambda store: load_bests(spark, str(root / store), str(root / "csv"), lambda: entries)
+    source = lambda df: df.select("source").distinct().collect()[0][0]
+    # nothing usable: rebuild, and find the rebuilt snapshot the next time
+    got = load("store")
+    assert source(got) == "rebuilt" and got.drop("source").exceptAll(want).count() == 0
+    again = load("store")
+    assert source(again) == "parquet" and again.drop("source").exceptAll(want).count() == 0
     # a CSV backup without the score columns: scores recomputed
     write_csv_backup(want.drop("SquatWilks", "BenchWilks", "DeadliftWilks", "TotalWilks"), str(root / "csv"))
-    got = load_bests(spark, str(root / "snap"), str(root / "csv"), lambda: entries, str(root / "store2"))
-    assert got.select("source").distinct().collect()[0][0] == "csv"
+    got = load("store2")
+    assert source(got) == "csv"
     a = got.drop("source").select(*BESTS_COLUMNS)
     diff = a.join(want, ["Name", "Sex"]).where(F.abs(a["TotalWilks"] - want["TotalWilks"]) > 1e-9)
     assert diff.count() == 0 and a.count() == want.count()
-    # a snapshot lacking a column is not used
-    want.drop("TotalWilks").write.parquet(str(root / "snap"))
-    got = load_bests(spark, str(root / "snap"), str(root / "csv"), lambda: entries, str(root / "store3"))
-    assert got.select("source").distinct().collect()[0][0] == "csv"
+    # a snapshot with one damaged file is not used
+    damaged = sorted(Path(SnapshotStore(spark, str(root / "store")).current().path).rglob("*.parquet"))[-1]
+    damaged.write_bytes(b"PAR1" + b"x" * 64)
+    assert source(load("store")) == "csv"
 
 
 def test_parquet_write_failure_falls_back_to_csv(spark, sf0001, tmp_path, monkeypatch):
@@ -109,21 +115,20 @@ def test_refresh_timing(spark, sf0001, tmp_path):
     assert snap.exceptAll(personal_bests(typed_entries(entries))).count() == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
-    from liftrank.plans.merge import merge_entries
-
+def test_merge_writes_only_touched_buckets(spark, sf0001, tmp_path):
     entries = _entries(spark, sf0001)
     root = str(tmp_path / "merge")
     cutoff = dt.datetime(2024, 1, 1)
     build_personal_bests(spark, entries.where(F.col("loaded_at") <= F.lit(cutoff)), root)
     store = SnapshotStore(spark, root)
-    path = store.current().path
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("bucket=")}
+    before = set(store.current().folders)
+    opened = store.read()
+    rows = opened.count()
     late = entries.where(F.col("loaded_at") > F.lit(cutoff)).orderBy("row_id").limit(3)
     merge_entries(spark, root, late)
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("bucket=")}
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert 0 < len(changed) <= 3
+    after = set(store.current().folders)
+    assert 0 < len(after - before) <= 3 and len(before - after) <= 3
+    assert opened.count() == rows  # a reader from before the merge still works
     # merging the remaining late rows gives the full build; merging again changes nothing
     merge_entries(spark, root, entries.where(F.col("loaded_at") > F.lit(cutoff)))
     want = personal_bests(typed_entries(entries))
@@ -131,3 +136,48 @@ def test_merge_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     merge_entries(spark, root, entries.where(F.col("loaded_at") > F.lit(cutoff)))
     assert store.read().exceptAll(want).count() == 0
+
+
+def test_merge_stopped_before_its_marker_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+    entries = _entries(spark, sf0001)
+    root = str(tmp_path / "stopped")
+    early = entries.where("row_id % 2 = 0")
+    build_personal_bests(spark, early, root)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(SnapshotStore, "stamp", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_entries(spark, root, entries)
+    store = SnapshotStore(spark, root)
+    assert store.read().exceptAll(personal_bests(typed_entries(early))).count() == 0
+    merge_entries(spark, root, entries)
+    want = personal_bests(typed_entries(entries))
+    assert want.exceptAll(store.read()).count() == 0 == store.read().exceptAll(want).count()
+
+
+def test_empty_build_reads_as_no_rows_and_can_be_merged_into(spark, sf0001, tmp_path):
+    entries = _entries(spark, sf0001)
+    root = str(tmp_path / "empty")
+    assert build_personal_bests(spark, entries.limit(0), root).snapshot.count() == 0
+    merge_entries(spark, root, entries)
+    assert personal_bests(typed_entries(entries)).exceptAll(SnapshotStore(spark, root).read()).count() == 0
+
+
+def test_csv_columns_are_bound_by_name_in_every_file(spark, tmp_path):
+    # Made-up exports: another column order, an extra column, a missing one, a quoted line break.
+    (tmp_path / "a 1.csv").write_text('row_id,Name,Sex,TotalKg\n1,"A, B",M,500\n')
+    (tmp_path / "b.csv").write_text('TotalKg,Extra,Name,row_id\n600,"x\ny",C,2\n,z,D,3\n')
+    got = scan_csv_typed(spark, str(tmp_path)).select("row_id", "Name", "Sex", "TotalKg", "Age").orderBy("row_id").collect()
+    assert [tuple(r) for r in got] == [(1, "A, B", "M", 500.0, None), (2, "C", None, 600.0, None), (3, "D", None, None, None)]
+
+
+def test_archive_with_a_very_long_field_is_ingested(spark, tmp_path):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as z:  # a made-up export
+        z.writestr("results.csv", "Name,Division,TotalKg\nA," + "d" * 200_000 + ",500\nB,x,400\n")
+    archives = spark.createDataFrame([(1, bytearray(content.getvalue()))], "archive_id long, content binary")
+    assert [r.TotalKg for r in ingest_result_archives(spark, archives, str(tmp_path / "in")).orderBy("line").collect()] == [500.0, 400.0]
+    assert ingest_result_archives(spark, archives, str(tmp_path / "in")).count() == 2
