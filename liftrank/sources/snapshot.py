@@ -82,7 +82,7 @@ def write_bucketed(df: DataFrame, path: str, buckets: int = MIN_BUCKETS, level:
     """Write bests to a new folder as zstd Parquet, partitioned by lifter bucket."""
     (
         df.withColumn("bucket", lifter_bucket(buckets))
-        .repartition("bucket")
+        .repartition(buckets, "bucket")
         .write.option("compression", "zstd")
         .option("parquet.compression.codec.zstd.level", str(level))
         .partitionBy("bucket")
