@@ -1,7 +1,7 @@
 """Near-duplicate lines across documents by an exact set-similarity join.
 
 Lines are compared as sets of tokens, the runs of five words in them.  Tokens are ordered from the
-rarest, so two lines whose Jaccard similarity reaches the threshold must share a token among the first
+rarest first word, so two lines whose Jaccard similarity reaches the threshold must share a token among the first
 few of each (prefix filter), their numbers of tokens must be close (length filter), and where the
 shared token stands in each bounds how many they can share in all (positional filter).  What passes is
 verified on the whole sets.  A line goes if an earlier line matches it, by document id and then by
@@ -12,26 +12,22 @@ Everything is built-in expressions: no text leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftrank.session import shared_dir
+
 WORDS = 5
 THRESHOLD = 0.8
-#: Tokens are counted in so many hashed groups, which is all that the driver holds of them.
+#: Words are counted in so many hashed groups, which is all that the driver holds of them.
 COUNTERS = 1 << 16
-_HASH_BITS = 55
-
+_HASH_BITS = 56
 
-def _tokens(line: Column) -> Column:
-    """A line's distinct runs of ``WORDS`` lower-case words, hashed; a shorter line is one run."""
-    words = F.filter(F.split(F.lower(line), " "), lambda w: w != "")
 
-    def runs(w: Column) -> Column:
-        return F.when(F.size(w) < WORDS, F.array(F.xxhash64(w))).otherwise(
-            F.transform(F.sequence(F.lit(0), F.size(w) - WORDS), lambda i: F.xxhash64(*(w[i + k] for k in range(WORDS))))
-        )
-
-    return F.array_distinct(F.transform(F.array(words), runs)[0])
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), "[ \n]"), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -40,39 +36,74 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("node", F.xxhash64(F.lower("line")))
 
 
-def rarity_classes(lines: DataFrame) -> Column:
-    """An array literal with a class for each counter: twice the logarithm of its count of tokens."""
-    counts = lines.select(F.explode(_tokens(F.col("line"))).alias("w")).groupBy(F.pmod("w", F.lit(COUNTERS)).alias("counter")).count()
+def _counter(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(COUNTERS - 1).cast("int")
+
+
+def rarity_classes(docs: DataFrame) -> Column:
+    """An array literal with a class for each counter: twice the logarithm of its count of words."""
+    counts = docs.select(F.explode(_words(F.col("text"))).alias("w")).groupBy(_counter(F.col("w")).alias("counter")).count()
     classes = ["0"] * COUNTERS
-    for row in counts.selectExpr("int(counter) as counter", "int(2 * log2(count)) as class").collect():  # at most COUNTERS rows
+    for row in counts.selectExpr("counter", "int(2 * log2(count)) as class").collect():  # at most COUNTERS rows
         classes[row["counter"]] = str(row["class"])
     return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
 def _rare_first(line: Column, classes: Column) -> Column:
-    """A line's tokens as numbers that sort from rare to frequent; equal tokens are equal numbers."""
-    of = lambda w: classes[F.pmod(w, F.lit(COUNTERS)).cast("int")]
-    return F.array_sort(F.transform(_tokens(line), lambda w: F.shiftleft(of(w), _HASH_BITS).bitwiseOR(w.bitwiseAND((1 << _HASH_BITS) - 1))))
+    """A line's tokens, its distinct runs of ``WORDS`` words, as numbers that sort from rare to frequent.
 
+    A run is as rare as its first word.  A shorter line is one run.
+    """
 
-def _matched(lines: DataFrame, nodes: DataFrame, classes: Column) -> DataFrame:
-    """The ``node`` of every distinct line that a different, earlier line matches.
+    def runs(words: Column) -> Column:
+        def token(i: Column) -> Column:
+            run = F.xxhash64(*(F.get(words, i + k) for k in range(WORDS))).bitwiseAND((1 << _HASH_BITS) - 1)
+            return F.shiftleft(classes[_counter(F.get(words, i))], _HASH_BITS).bitwiseOR(run)
 
-    ``nodes`` holds each distinct line's ``node``, its ``first`` occurrence and its ``prefix`` of tokens.
-    """
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))), token)
+
+    return F.sort_array(F.array_distinct(F.transform(F.array(_words(line)), runs)[0]))
+
+
+def _candidates(lines: DataFrame, classes: Column) -> DataFrame:
+    """``(token, node)`` for the tokens by which distinct lines of similar lengths meet."""
+
+    def start(tokens: Column) -> Column:
+        n = F.size(tokens)
+        return F.struct(F.slice(tokens, 1, F.floor((1 - THRESHOLD) * n + 1e-9).cast("int") + 1).alias("prefix"), n.alias("n"))
+
+    starts = F.transform(F.array(_rare_first(F.col("line"), classes)), start)[0]
+    # Equal lines are one before their tokens are spread.
+    distinct = lines.select("node", starts.alias("of")).groupBy("node").agg(F.first("of").alias("of"))
     by_token = Window.partitionBy("token")
-    met = nodes.select("node", F.explode("prefix").alias("token")).select(
-        "node", "token", F.count("*").over(by_token).alias("size"), F.bit_xor("node").over(by_token).alias("x"), F.bit_xor(F.xxhash64("node")).over(by_token).alias("y")
-    ).where("size > 1").checkpoint()
+    by_length = by_token.orderBy("n")
+    near = (F.lag("n").over(by_length) >= THRESHOLD * F.col("n") - 1e-9) | (F.col("n") >= THRESHOLD * F.lead("n").over(by_length) - 1e-9)
+    met = distinct.select("node", "of.n", F.explode("of.prefix").alias("token")).select(
+        "node", "token", F.count("*").over(by_token).alias("size"), F.bit_xor("node").over(by_token).alias("x"), F.bit_xor(F.xxhash64("node")).over(by_token).alias("y"), near.alias("near")
+    ).where("near").drop("near").checkpoint()
     # Tokens that the same lines share lead to the same pairs; the rarest of them is the first in common.
     chosen = met.groupBy("size", "x", "y").agg(F.min("token").alias("token")).select("token")
+    return met.select("token", "node").join(chosen, "token", "left_semi")
+
+
+def _matched(lines: DataFrame, nodes: DataFrame, classes: Column) -> DataFrame:
+    """The ``node`` of every distinct line that a different, earlier line matches.
+
+    ``nodes`` holds each distinct line's ``node`` and its ``first`` occurrence.
+    """
+    folder = f"{shared_dir(lines.sparkSession)}/lines-{uuid.uuid4().hex}"
+    _candidates(lines, classes).write.parquet(f"{folder}/met")
+    met = lines.sparkSession.read.parquet(f"{folder}/met")
+    met.select("node").distinct().write.parquet(f"{folder}/nodes")
+    # Spark knows the size of a written table: it sends a small one to the lines, and shuffles both otherwise.
+    wanted = lines.sparkSession.read.parquet(f"{folder}/nodes")
     whole = (
-        lines.join(met.select("node").distinct(), "node", "left_semi")
+        lines.select("node", "line").join(wanted, "node", "left_semi")
         .groupBy("node").agg(F.first("line").alias("line"))
         .select("node", _rare_first(F.col("line"), classes).alias("tokens"))
         .join(nodes.select("node", "first"), "node")
     )
-    side = met.join(chosen, "token", "left_semi").select("node", "token").join(whole, "node").select("token", "node", "first", "tokens").checkpoint()
+    side = met.join(whole, "node").select("token", "node", "first", "tokens").checkpoint()
     later, earlier = side.alias("l"), side.alias("e")
     n_l, n_e, t = F.size("l.tokens"), F.size("e.tokens"), THRESHOLD
     before = lambda tokens: F.array_position(tokens, F.col("l.token")) - 1
@@ -89,16 +120,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines without a word never count as repeated.  Rows repeated under one id are one document, so
     they do not repeat each other; null ids come before all others.  ``docs`` is read several times.
     """
-    lines = _lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    classes = rarity_classes(lines)
-    tokens = _rare_first(F.col("line"), classes)
-    prefix = F.transform(F.array(tokens), lambda w: F.slice(w, 1, F.floor((1 - THRESHOLD) * F.size(w) + 1e-9).cast("int") + 1))[0]
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    lines = _lines(texts)
     occurrence = F.struct("doc_id", "place")
-    nodes = lines.select("node", F.struct(occurrence.alias("first"), prefix.alias("prefix")).alias("of")).groupBy("node").agg(
-        F.min("of").alias("of"), F.count("*").alias("copies")
-    ).select("node", "copies", "of.first", "of.prefix").checkpoint()
-    matched = _matched(lines, nodes, classes).withColumn("matched", F.lit(True))
-    judged = nodes.select("node", "copies", "first").join(matched, "node", "left").where("copies > 1 or matched")
+    nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies")).checkpoint()
+    matched = _matched(lines, nodes, rarity_classes(texts)).withColumn("matched", F.lit(True))
+    judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
     gone = lines.select("doc_id", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
