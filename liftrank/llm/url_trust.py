@@ -2,9 +2,10 @@
 
 Rules name a host and the start of a path, and hold for the host's subdomains; the longest that
 fits a URL decides.  The pages they decide make their hosts seeds.  Trust starts at hosts with
-allowed pages and follows links (personalised PageRank); distrust starts at hosts most of whose
-pages are blocked and follows links backwards, to the hosts that link to them.  A host whose
-distrust is the greater is blocked.
+allowed pages and follows links (personalised PageRank); distrust starts at hosts with blocked
+pages and follows links backwards, to the hosts that link to them.  Both are weighted by the number
+of those pages and measured on one scale, so pages without a rule, however many, dilute neither.  A
+host whose distrust is the greater is blocked.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """``(host, trust, distrust)`` of every host reached from the seeds.
 
-    ``seeds`` holds ``(host, trust, distrust)`` with non-negative weights; each kind is scaled to a
-    sum of one.  ``links`` holds ``(host, to_host, links)``.
+    ``seeds`` holds ``(host, trust, distrust)`` with non-negative weights; all of them together are
+    scaled to a sum of one, so the two kinds can be compared.  ``links`` holds ``(host, to_host, links)``.
     """
-    total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
-    kinds = F.explode(F.create_map(F.lit("trust"), F.col("trust") / F.lit(float(total.t or 1)), F.lit("distrust"), F.col("distrust") / F.lit(float(total.d or 1))))
+    total = F.lit(float(seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 1))
+    kinds = F.explode(F.create_map(F.lit("trust"), F.col("trust") / total, F.lit("distrust"), F.col("distrust") / total))
     start = seeds.select("host", kinds.alias("kind", "score")).where("score > 0").checkpoint()
     ways = links.select(F.lit("trust").alias("kind"), "host", "to_host", "links").union(
         links.select(F.lit("distrust"), "to_host", "host", "links")
@@ -94,9 +95,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     parsed = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
     judged = parsed.withColumn("found", match_rules(F.col("host"), F.col("path"), rules))
     by_host = judged.where("host != ''").groupBy("host").agg(
-        F.count_if(F.col("found.verdict") == "allow").alias("allowed"), F.count_if(F.col("found.verdict") == "block").alias("blocked"), F.count("*").alias("pages")
+        F.count_if(F.col("found.verdict") == "allow").alias("trust"), F.count_if(F.col("found.verdict") == "block").alias("distrust")
     )
-    seeds = by_host.selectExpr("host", "allowed as trust", "if(2 * blocked > pages, blocked, 0) as distrust").where("trust + distrust > 0")
+    # The rule for a host's front page speaks for the host, so it counts as one more page.
+    front = match_rules(F.col("host"), F.lit("/"), rules)["verdict"]
+    with_front = lambda kind, verdict: (F.col(kind) + F.when(front == verdict, 1).otherwise(0)).alias(kind)
+    seeds = by_host.select("host", with_front("trust", "allow"), with_front("distrust", "block")).where("trust + distrust > 0")
     hosts = spread_trust(seeds, host_links(parsed))
     return judged.join(hosts, "host", "left").select(
         "page_id",

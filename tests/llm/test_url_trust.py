@@ -6,9 +6,9 @@ RULES = [Rule("allow", "good.org/"), Rule("block", "good.org/bad/"), Rule("block
 SCHEMA = "page_id long, url string, html string, host string, rule string"
 
 
-def judge(spark, pages):
+def judge(spark, pages, rules=RULES):
     rows = [(i, url, page, "other", "") for i, (url, page) in enumerate(pages)]
-    return [r for r in sorted(judge_urls(spark.createDataFrame(rows, SCHEMA), RULES).collect(), key=lambda r: r.page_id)]
+    return [r for r in sorted(judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect(), key=lambda r: r.page_id)]
 
 
 def test_rules_hosts_and_paths(spark):
@@ -51,6 +51,16 @@ def test_links_carry_trust_and_distrust(spark):
     assert got[2].trust > 0 == got[2].distrust and got[4].distrust > 0 == got[3].distrust
 
 
+def test_few_blocked_pages_make_a_host_distrusted(spark):
+    # Made-up addresses: mostly pages without a rule, and far more allowed pages than blocked ones.
+    rules = [Rule("block", "shop.com/ads/"), Rule("block", "news.com/ads/"), Rule("allow", "news.com/en/"), Rule("allow", "good.org/")]
+    urls = ["shop.com/ads/1", *["shop.com/x"] * 5, "news.com/ads/1", *["news.com/en/1"] * 2, "news.com/x", *["good.org/"] * 20]
+    got = judge(spark, [(f"http://{url}", None) for url in urls], rules)
+    assert {r.verdict for r in got if r.host == "shop.com"} == {"block"}
+    assert [r.verdict for r in got if r.host == "news.com"] == ["block", "allow", "allow", "allow"]
+    assert all(r.distrust > r.trust for r in got if r.host == "shop.com")
+
+
 def test_scores_match_plain_iteration(spark):
     links = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 3, ("d", "c"): 1}
     trust = {"a": 1.0}
