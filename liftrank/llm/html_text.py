@@ -4,7 +4,9 @@ A page is read as blocks of text, each with the path of tags from the root to th
 holds it.  Blocks on one path are judged together: how much text and how much punctuation they
 hold on average.  These ratios are smoothed over paths that follow each other in the page, fused
 with the ratio of the container around the path, and paths above a share of the best are content.
-Elements that by their tag, role or class never hold the article are left out beforehand.
+Elements whose tag never holds the article are left out beforehand.  A class, id or role that names
+such a part only counts where the element holds no more than half of the article's text, as the same
+words also name layouts around it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +35,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_APART = frozenset("nav header footer aside form button select dialog menu head".split())
+_APART = frozenset("nav header footer aside button select dialog menu head".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _APART_LABELS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related search share sharing sidebar signup social
@@ -51,22 +55,66 @@ class Block(NamedTuple):
 
 class _Open(NamedTuple):
     name: str
-    apart: bool
-    article: bool
+    apart: bool = False
+    #: Numbers of the innermost article and the innermost labelled element around the text; 0 for none.
+    article: int = 0
+    labelled: int = 0
+    link: bool = False
+
+
+class _Labelled(NamedTuple):
+    """An element whose labels say that it may not belong to the article."""
+
+    around: int
+    kind: tuple[str, frozenset[str]]
+
+
+def _kept(labelled: list[_Labelled], chars: Counter[tuple[int, int]], headlines: set[int]) -> list[bool]:
+    """Whether each labelled element's text stays; ``chars`` counts text outside links by article and element.
+
+    What holds most of the largest article, or of the page where none is marked, is its layout, and so are
+    elements of the same kind.  A header with the headline stays too.
+    """
+    by_article: Counter[int] = Counter()
+    for (article, _), n in chars.items():
+        by_article[article] += n
+    largest = max((a for a in by_article if a and by_article[a]), key=lambda a: by_article[a], default=0)
+    held = [chars[largest, k] for k in range(len(labelled))]
+    for k in range(len(labelled) - 1, 0, -1):  # elements come after those around them
+        held[labelled[k].around] += held[k]
+        if k in headlines:
+            headlines.add(labelled[k].around)
+    layouts = {e.kind for e, n in zip(labelled, held, strict=True) if 2 * n > by_article[largest]}
+    kept = [True]
+    for k, (around, kind) in enumerate(labelled[1:], 1):
+        headline = k in headlines and kind[1] & _APART_LABELS == {"header"}
+        kept.append(kept[around] and (kind in layouts or headline))
+    return kept
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text outside elements set apart, block by block, with each block's tag path."""
-    blocks: list[Block] = []
-    parts: list[str] = []
+    found: list[tuple[tuple[str, ...], list[tuple[int, str]]]] = []
+    parts: list[tuple[int, str]] = []  # each with its labelled element
+    page_itself = _Open("")
     stack: list[_Open] = []
+    articles = 0
+    labelled = [_Labelled(0, ("", frozenset()))]
+    chars: Counter[tuple[int, int]] = Counter()
+    headlines: set[int] = set()
+
+    def add(text: str) -> None:
+        around = stack[-1] if stack else page_itself
+        if text and not around.apart:
+            parts.append((around.labelled, text))
+            if not around.link:
+                chars[around.article, around.labelled] += len(text.strip())
 
     def end_block() -> None:
-        if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
-            parts.clear()
-            if text:
-                blocks.append(Block(tuple(e.name for e in stack if e.name not in _INLINE), text))
+        nonlocal parts
+        if any(not text.isspace() for _, text in parts):
+            found.append((tuple(e.name for e in stack if e.name not in _INLINE), parts))
+        parts = []
 
     def close(depth: int) -> None:
         if any(e.name not in _INLINE for e in stack[depth:]):
@@ -75,8 +123,7 @@ def text_blocks(page: str) -> list[Block]:
 
     at = 0
     while tag := _TAG.search(page, at):
-        if not (stack and stack[-1].apart):
-            parts.append(page[at : tag.start()])
+        add(page[at : tag.start()])
         at = tag.end()
         if not tag[2]:
             continue
@@ -99,23 +146,34 @@ def text_blocks(page: str) -> list[Block]:
                 close(depth)
             end_block()
         elif name == "br":
-            parts.append(" ")
+            add(" ")
         if name not in _VOID and not tag[3].endswith("/"):
-            around = stack[-1] if stack else _Open("", False, False)
-            article = around.article or name in _ARTICLE
-            stack.append(_Open(name, around.apart or _is_apart(name, tag[3], around.article), article))
-    if not (stack and stack[-1].apart):
-        parts.append(page[at:])
+            around = stack[-1] if stack else page_itself
+            article, label = around.article, around.labelled
+            if name in _ARTICLE:
+                articles += 1
+                article = articles
+            elif name == "h1":
+                headlines.add(label)
+            apart = around.apart or (name in _APART and not (name == "header" and article))  # an article's own header holds its headline
+            if not apart and (words := _part_words(name, tag[3], article > 0)) is not None:
+                labelled.append(_Labelled(label, (name, words)))
+                label = len(labelled) - 1
+            stack.append(_Open(name, apart, article, label, around.link or name == "a"))
+    add(page[at:])
     end_block()
-    return blocks
-
-
-def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _APART:
-        return not (name == "header" and in_article)  # an article's own header holds its headline
-    if name in _ARTICLE or name in ("html", "body") or "=" not in attributes:
-        return False
-    return any(w in _APART_LABELS for value in _LABELS.findall(attributes) for w in _WORDS.findall(value.lower()))
+    kept = _kept(labelled, chars, headlines)
+    texts = ((path, " ".join(html.unescape("".join(text for k, text in parts if kept[k])).split())) for path, parts in found)
+    return [Block(path, text) for path, text in texts if text]
+
+
+def _part_words(name: str, attributes: str, in_article: bool) -> frozenset[str] | None:
+    """The words of an element's labels if they, or its being a form, say that it may not belong to the article."""
+    if name in _ARTICLE or name in _HEADINGS or name in ("html", "body", "header"):
+        return None
+    words = frozenset(w for value in _LABELS.findall(attributes) for w in _WORDS.findall(value.lower())) if "=" in attributes else frozenset()
+    parts = words & _APART_LABELS
+    return words if name == "form" or parts - ({"header"} if in_article else set()) else None
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:

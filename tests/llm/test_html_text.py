@@ -26,6 +26,23 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div class='layout has-sidebar'><article><p>{PROSE}</p></article><div class='sidebar'>s</div></div>", PROSE),
+        (f"<div id=page-with-header><p>{PROSE}</p><div class=share>s</div></div><p>{PROSE[:40]}</p>", f"{PROSE} {PROSE[:40]}"),
+        (f"<form id=f><div class='share-on'><main>{PROSE}</main></div></form>", PROSE),
+        (f"<article><div class='article-header'><h1>Title</h1></div><p>{PROSE}</p></article>", f"Title {PROSE}"),
+        (f"<div class='article-header'><h1>Title</h1></div><p>{PROSE}</p>", f"Title {PROSE}"),
+        (f"<div class='post share'><article>{PROSE}</article></div><div class='post share'><article>Short.</article></div>", f"{PROSE} Short."),
+        (f"<main><article>{PROSE}</article><div id=comments>{f'<article>{PROSE[:50]}</article>' * 9}</div></main>", PROSE),
+        (f"<div class=menu>{'<a href=x>A long name of a page</a> ' * 9}</div><p>{PROSE} <span class=share>Share</span> End.</p>", f"{PROSE} End."),
+    ],
+)
+def test_labels_do_not_remove_what_holds_the_article(page, text):
+    assert main_text(page) == text
+
+
 def test_paths_with_little_text_are_dropped():
     rows = "".join(f"<div><span>{w}</span></div>" for w in "abcdefgh")
     page = f"<body><table><tr><td>{rows}</td></tr></table><section><p>{PROSE}</p><p>{PROSE}</p><p>Yes.</p></section></body>"
