@@ -4,6 +4,7 @@ A page is read as blocks of text, each with the path of tags from the root to th
 holds it.  Blocks on one path are judged together: how much text and how much punctuation they
 hold on average.  These ratios are smoothed over paths that follow each other in the page, fused
 with the ratio of the container around the path, and paths above a share of the best are content.
+Where the page marks its article, all of that is content.
 Elements whose tag never holds the article are left out beforehand.  A class, id or role that names
 such a part only counts where the element holds no more than half of the article's text, as the same
 words also name layouts around it.
@@ -198,8 +199,9 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 def main_text(page: str | None) -> str:
     """The content blocks of a page in page order, joined by one space; empty for a null page."""
     blocks = text_blocks(page or "")
-    articles = [b for b in blocks if not _ARTICLE.isdisjoint(b.path)]
-    blocks = articles or blocks  # a marked article is the page's own word on where its text lies
+    # A marked article is the page's own word on where its text lies, short list items and table cells too.
+    if articles := [text for path, text in blocks if not _ARTICLE.isdisjoint(path)]:
+        return " ".join(articles)
     scores = path_scores(blocks)
     least = THRESHOLD * max(scores.values(), default=0.0)
     return " ".join(text for path, text in blocks if scores[path] >= least)

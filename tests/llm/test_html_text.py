@@ -43,6 +43,12 @@ def test_labels_do_not_remove_what_holds_the_article(page, text):
     assert main_text(page) == text
 
 
+def test_short_cells_and_items_of_an_article_stay():
+    prose = " ".join([PROSE] * 5)
+    page = f"<article><p>{prose}</p><ul><li>Tin<li>Zinc</ul><table><tr><td>7<td>12<tr><td>8<td>9</table></article>"
+    assert main_text(page) == f"{prose} Tin Zinc 7 12 8 9"
+
+
 def test_paths_with_little_text_are_dropped():
     rows = "".join(f"<div><span>{w}</span></div>" for w in "abcdefgh")
     page = f"<body><table><tr><td>{rows}</td></tr></table><section><p>{PROSE}</p><p>{PROSE}</p><p>Yes.</p></section></body>"
