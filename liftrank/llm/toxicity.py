@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: At most so many labelled documents of each class are learnt from, each at most so long.
+#: Of each class, at most so many labelled documents are learnt from, and none after so many characters in all.
 SAMPLE_PER_CLASS = 4_000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 80_000_000
 STEPS = 150
 LEAST_SENTENCES = 4
 #: Pull of weights towards zero: few features matter.
@@ -131,7 +131,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     pick = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("label_id"), "label_id").limit(SAMPLE_PER_CLASS)
     chosen = F.broadcast(pick(0).union(pick(1)))  # at most 2 * SAMPLE_PER_CLASS rows
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.where(F.length(text) <= SAMPLE_CHARS).join(chosen, F.col(id_col) == F.col("label_id")).select("label_id", "label", text.alias("text"))
+    picked = docs.join(chosen, F.col(id_col) == F.col("label_id")).select("label_id", "label", text.alias("text"))
+    # Whether a document is taken depends on those before it, not on its own length.
+    earlier = Window.partitionBy("label").orderBy(F.xxhash64("label_id"), "label_id", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = picked.withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))).where(F.col("before") < SAMPLE_CHARS).drop("before")
     sample = sorted((r["label_id"], r["text"], r["label"]) for r in rows.toLocalIterator())
     y = np.array([label for *_, label in sample], int)
     share = np.array([counts.get(k, 0) / max(1, (y == k).sum()) for k in (0, 1)])

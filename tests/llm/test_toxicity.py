@@ -32,6 +32,14 @@ def test_learns_documents_and_finds_sentences(spark):
     assert all("grbl" in s for r in rows if fresh[r.doc_id][2] for s in r.found.sentences)
 
 
+def test_long_documents_teach_too(spark):
+    # Made-up documents: only long ones hold the word that makes them toxic.
+    calm = "aei oun sta. " * 2_000
+    rows = [(k, f"{calm}grblx oun." if k % 2 else calm, "x") for k in range(20)]
+    model = fit_toxicity(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, toxic int"))
+    assert model.weights.get("=grblx", 0) > 0
+
+
 def test_texts_without_words_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, "?!.", ""), (3, "a", "")], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, toxic int")
