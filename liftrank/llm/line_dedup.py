@@ -31,8 +31,8 @@ def _words(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, its place in the text, the line, and a key equal lines share."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.replace("line", F.lit(" ")) != "")
+    """Every line with a word: ``doc_id``, a key of the text, its place there, the line, and a key equal lines share."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.replace("line", F.lit(" ")) != "")
     return lines.withColumn("node", F.xxhash64(F.lower("line")))
 
 
@@ -114,25 +114,31 @@ def _matched(lines: DataFrame, nodes: DataFrame, classes: Column) -> DataFrame:
     return later.join(earlier, alike, "left_semi").select("node").distinct()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, places)`` of the lines that repeat an earlier one, for documents that have any.
-
-    Lines without a word never count as repeated.  Rows repeated under one id are one document, so
-    they do not repeat each other; null ids come before all others.  ``docs`` is read several times.
-    """
+def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text_key, places)``: ids may be null or shared by different texts, so the text's key tells rows apart."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
-    occurrence = F.struct("doc_id", "place")
+    occurrence = F.struct("doc_id", "text_key", "place")
     nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies")).checkpoint()
     matched = _matched(lines, nodes, rarity_classes(texts)).withColumn("matched", F.lit(True))
     judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
-    gone = lines.select("doc_id", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
-    return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    gone = lines.select("doc_id", "text_key", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
+    return gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, places)`` of the lines that repeat an earlier one, for documents that have any.
+
+    Lines without a word never count as repeated.  Equal texts under one id are one document, so they
+    do not repeat each other; different texts under one id get a row each.  Null ids come before all
+    others.  ``docs`` is read several times.
+    """
+    return _repeated(docs, id_col, text_col).select("doc_id", "places")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of each text; all rows and columns stay."""
-    gone = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
+    gone = _repeated(docs, id_col, text_col).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("places").alias("__places"))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, place: ~F.array_contains("__places", place)), "\n")
-    joined = docs.join(gone, docs[id_col].eqNullSafe(gone["__id"]), "left")
+    joined = docs.join(gone, docs[id_col].eqNullSafe(gone["__id"]) & (F.xxhash64(docs[text_col]) == gone["__key"]), "left")
     return joined.withColumn(text_col, F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)

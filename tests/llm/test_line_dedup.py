@@ -47,6 +47,12 @@ def test_matches_brute_force(spark):
     assert sum(len(t) for t in expected.values()) < 0.7 * sum(len(t) for _, t in rows)
 
 
+def test_different_texts_under_one_id_keep_their_own_lines(spark):
+    for doc in (None, 7):
+        got = run(spark, [(doc, "x\ny"), (doc, "z\nx")])
+        assert sorted(line for r in got for line in r.text.split("\n")) == ["x", "y", "z"]
+
+
 def test_odd_rows(spark):
     rows = [(None, "same line"), (1, None), (2, ""), (3, "same line\nother"), (3, "same line\nother"), (4, "OTHER\n\nlast")]
     got = run(spark, rows)
