@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from liftrank.llm.bpe import decode_bpe, encode_bpe
 from liftrank.llm.exact_dedup import content_keys, exact_duplicates
 from liftrank.llm.html_text import extract_main_text
+from liftrank.llm.language import fit_languages, identify_language
 from liftrank.llm.line_dedup import repeated_lines
 from liftrank.llm.ngram_join import near_duplicates
 from liftrank.llm.packing import pack_documents
@@ -97,3 +98,12 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with lines that repeat earlier ones, and the places of those lines in it."""
     return repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from references that hold no held-out document."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    references = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), references).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
