@@ -149,8 +149,9 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     labelled = docs.where(F.col(lang_col).isNotNull()).withColumns({"__lang": F.col(lang_col), "__order": order})
     rank = F.row_number().over(Window.partitionBy("__lang").orderBy("__order"))
     first = labelled.select("__lang", "__order", rank.alias("rank")).where(F.col("rank") <= REFERENCE_DOCS)  # reads no text
-    until = first.groupBy(F.col("__lang").alias("of")).agg(F.max("__order").alias("until"))  # a row for each language
-    chosen = labelled.join(until, (F.col("__lang") == F.col("of")) & (F.col("__order") <= F.col("until")))
+    until = first.groupBy(F.col("__lang").alias("of")).agg(F.max("__order").alias("until"))
+    # One row for each language, whose reference every task holds anyway.
+    chosen = labelled.join(F.broadcast(until), (F.col("__lang") == F.col("of")) & (F.col("__order") <= F.col("until")))
     rows = chosen.select(F.col("__lang").alias("lang"), F.left(F.coalesce(text_col, F.lit("")), F.lit(REFERENCE_BYTES)).alias("text"), "__order")
     texts: dict[str, list[bytes]] = {}
     lengths: dict[str, int] = {}
