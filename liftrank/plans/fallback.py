@@ -29,14 +29,19 @@ def load_bests(
 ) -> DataFrame:
     """The bests with a ``source`` column naming the path taken.
 
-    ``parquet`` when the store's current snapshot reads; else ``csv`` when the store's backup, or the
+    ``parquet`` when the store's current snapshot has all columns and reads; else ``csv`` when the store's backup, or the
     one at ``csv_path``, reads (typed by column name, missing Wilks columns recomputed); else
     ``rebuilt``: the bests are built from ``entries()`` and become the store's current snapshot.
     A source that exists but is unusable counts as absent; errors of the rebuild itself surface.
     """
     store = SnapshotStore(spark, store_root)
     marker = store.current()
-    sources = [(marker.format, lambda: store.read(marker))] if marker else []
+
+    def stored() -> DataFrame:
+        store.check_columns(marker)
+        return store.read(marker)
+
+    sources = [(marker.format, stored)] if marker else []
     for source, read in [*sources, ("csv", lambda: bests_from_csv(spark, csv_path, preset))]:
         try:
             return _decoded(read()).withColumn("source", F.lit(source))

@@ -27,6 +27,7 @@ from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
 from liftrank.plans.ingest import ingest_result_archives
 from liftrank.plans.fallback import load_bests
 from liftrank.plans.merge import merge_late_entries
+from liftrank.plans.versions import upkeep_runs, version_log
 from liftrank.session import shared_dir
 from liftrank.sources.snapshot import SnapshotStore
 from liftrank.sources.tables import read_table
@@ -221,3 +222,8 @@ def merge_late_entries_job(spark: SparkSession, folder: str, state: str | None =
 def scan_with_fallback_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or run_dir(spark, "fallback")
     return load_bests(spark, f"{root}/store", f"{root}/backup", lambda: entries_of(spark, folder))
+
+
+def snapshot_versions_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The log of a store kept current by one build and four merges, years apart."""
+    return version_log(upkeep_runs(spark, entries_of(spark, folder), state or run_dir(spark, "versions")))

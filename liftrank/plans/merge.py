@@ -73,48 +73,33 @@ def combine_bests(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def read_full(store: SnapshotStore) -> DataFrame:
-    """The current snapshot with its ``<Lift>RowId`` columns."""
-    marker = store.current()
-    if marker is None:
-        raise FileNotFoundError(f"no snapshot under {store.root}")
-    if marker.format == "parquet":
-        return store.read_stored(marker.folders)
-    from liftrank.sources.csv_files import read_csv_folder
-    from liftrank.sources.snapshot import bests_from_csv
-
-    raw = read_csv_folder(store.spark, marker.path)
-    typed = bests_from_csv(store.spark, marker.path)
-    ids = raw.select(*LIFTER_KEY, *[F.col(f"{LIFT_PREFIX[l]}RowId").cast("bigint") for l in LIFTS])
-    return typed.join(ids, list(LIFTER_KEY))
-
-
 def merge_entries(
     spark: SparkSession, store_root: str, entries: DataFrame, refreshed_at: dt.datetime | None = None, preset: Preset = POWERLIFTING
 ) -> str:
     """Merge new raw entries into the current snapshot (or build it if there is none).
 
-    Writes a new version and stamps the marker after the write; returns the version.
+    Writes a new version and stamps the marker after the write; returns the version.  Entries
+    that hold no best give a version with the same rows.
     """
     store = SnapshotStore(spark, store_root)
     refreshed_at = refreshed_at or utc_now()
-    if store.current() is None:
+    marker, version = store.current(), new_version()
+    if marker is None:
         return build_personal_bests(spark, entries, store_root, refreshed_at, preset).version
     batch = personal_bests(typed_entries(entries), preset=preset, with_row_ids=True)
-    marker, version = store.current(), new_version()
     if marker.format != "parquet":
-        fmt, path = store.write(combine_bests(read_full(store), batch), version)
-        store.stamp(version, fmt, path, refreshed_at, MIN_BUCKETS)
+        fmt, path = store.write(combine_bests(store.read_with_row_ids(marker), batch), version)
+        store.stamp(version, fmt, path, refreshed_at, MIN_BUCKETS, kind="merge")
         return version
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     touched = {r[0] for r in batch.select(lifter_bucket(marker.buckets)).distinct().collect()}  # at most one for each bucket
+    hit = [f for f in marker.folders if int(f.rpartition("=")[2]) in touched]
+    path = store.version_path(version)
     if touched:
-        hit = [f for f in marker.folders if int(f.rpartition("=")[2]) in touched]
-        path = store.version_path(version)
         write_bucketed(combine_bests(store.read_stored(hit), batch), path, marker.buckets)
-        store.stamp(version, "parquet", path, refreshed_at, marker.buckets, kept=[f for f in marker.folders if f not in hit])
+    store.stamp(version, "parquet", path, refreshed_at, marker.buckets, kept=[f for f in marker.folders if f not in hit], kind="merge")
     batch.unpersist()
-    return version if touched else marker.version
+    return version
 
 
 def high_water(store: SnapshotStore) -> dt.datetime | None:

@@ -6,14 +6,15 @@ Layout under ``root``::
                           partitioned as bucket=<k> by a hash of the lifter key
     backup/<version>/     CSV backup with a header, written only if the Parquet write fails
     quality/<version>/    entry-quality counts taken before the build
-    markers/              one small JSON file per successful write: version, format, time, bucket folders
+    markers/              one small JSON file per successful write: its number, version, kind, format, time, bucket folders
     progress/             high-water marks of incremental merges
 
 A new snapshot never overwrites the one readers use: it lands in a new version
-folder, and only after the write succeeded does a new marker file appear.  A
-reader takes the newest marker, so it sees either the old or the new snapshot,
-never a partial one; a job stopped before its marker leaves the previous state.
-Old versions are left in place for the storage's retention policy to remove.
+folder, and only after the write succeeded does a new marker file appear.  Markers
+are numbered, and a reader takes the last one, so it sees either the old or the new
+snapshot, never a partial one; a job stopped before its marker leaves the previous
+state.  The markers are the store's log: each older version can still be read, until
+the storage's retention policy removes its files.
 
 Incremental merges do not copy the snapshot: they write the buckets holding lifters they
 touch to a new version folder, and the next marker names those in place of the old ones
@@ -37,9 +38,10 @@ from liftrank.sources.csv_files import read_csv_folder
 from liftrank.preset import BESTS_COLUMNS, BESTS_SCHEMA, LIFT_PREFIX, LIFTS, MEASURE, POWERLIFTING, Preset
 
 #: Times are kept as ISO text in UTC, which no time zone setting shifts and which sorts by time.
-MARKER_SCHEMA = "version string, format string, path string, refreshed_at string, buckets int, folders array<string>"
+MARKER_SCHEMA = "number bigint, version string, kind string, format string, path string, refreshed_at string, buckets int, folders array<string>"
 #: What snapshot files hold: the bests, and the entry each lift was set in.
-STORED_SCHEMA = BESTS_SCHEMA + "".join(f", {LIFT_PREFIX[l]}RowId bigint" for l in LIFTS)
+ROW_ID_COLUMNS = [f"{LIFT_PREFIX[l]}RowId" for l in LIFTS]
+STORED_SCHEMA = BESTS_SCHEMA + "".join(f", {c} bigint" for c in ROW_ID_COLUMNS)
 
 
 def new_version(now: dt.datetime | None = None) -> str:
@@ -50,7 +52,9 @@ def new_version(now: dt.datetime | None = None) -> str:
 
 @dataclass
 class Marker:
+    number: int
     version: str
+    kind: str  # 'refresh' for a full build, 'merge' for an upsert into the version before
     format: str
     path: str
     refreshed_at: dt.datetime | None
@@ -108,10 +112,11 @@ def write_csv_backup(df: DataFrame, path: str) -> None:
     )
 
 
-def bests_from_csv(spark: SparkSession, path: str, preset: Preset = POWERLIFTING) -> DataFrame:
+def bests_from_csv(spark: SparkSession, path: str, preset: Preset = POWERLIFTING, with_row_ids: bool = False) -> DataFrame:
     """A CSV backup typed to the bests schema by column name.
 
     Missing Wilks columns are recomputed from each lift's measure, bodyweight and sex.
+    With ``with_row_ids`` the entry each lift was set in comes along, where the file has it.
     Raises if the folder cannot be read or lacks another bests column.
     """
     raw = read_csv_folder(spark, path)
@@ -133,6 +138,8 @@ def bests_from_csv(spark: SparkSession, path: str, preset: Preset = POWERLIFTING
                     preset,
                 ).alias(c)
             )
+    if with_row_ids:
+        cols += [(F.col(c) if c in raw.columns else F.lit(None)).cast("bigint").alias(c) for c in ROW_ID_COLUMNS]
     return raw.select(*cols)
 
 
@@ -162,40 +169,47 @@ class SnapshotStore:
         return f"{self.root}/progress"
 
     # -- marker --------------------------------------------------------------
-    def current(self) -> Marker | None:
-        """The newest marker, or None when there is none."""
+    def markers(self) -> list[Marker]:
+        """Every version's marker, oldest first: one row for each write of the store."""
         try:
-            rows = (
-                self.spark.read.schema(MARKER_SCHEMA)
-                .json(self.marker_path)
-                .where(F.col("version").isNotNull())
-                .orderBy(F.col("refreshed_at").desc_nulls_last(), F.col("version").desc())
-                .limit(1)
-                .collect()
-            )
+            rows = self.spark.read.schema(MARKER_SCHEMA).json(self.marker_path).where(F.col("version").isNotNull()).collect()
         except AnalysisException as error:
             if is_missing(error):
-                return None
+                return []
             raise
-        if not rows:
-            return None
-        r = rows[0]
-        at = dt.datetime.fromisoformat(r["refreshed_at"]) if r["refreshed_at"] else None
-        return Marker(r["version"], r["format"], r["path"], at, r["buckets"] or 0, r["folders"] or [])
+        at = lambda text: dt.datetime.fromisoformat(text) if text else None
+        found = [
+            Marker(r["number"] or 0, r["version"], r["kind"] or "refresh", r["format"], r["path"], at(r["refreshed_at"]), r["buckets"] or 0, r["folders"] or [])
+            for r in rows
+        ]
+        return sorted(found, key=lambda m: (m.number, m.version))
+
+    def current(self) -> Marker | None:
+        """The last marker, or None when there is none."""
+        return next(reversed(self.markers()), None)
 
-    def stamp(self, version: str, fmt: str, path: str, refreshed_at: dt.datetime, buckets: int = 0, kept: Sequence[str] = ()) -> None:
+    def stamp(
+        self, version: str, fmt: str, path: str, refreshed_at: dt.datetime, buckets: int = 0, kept: Sequence[str] = (), kind: str = "refresh"
+    ) -> None:
         """Append a marker that makes ``version`` current.  Call only after a complete write.
 
-        A Parquet snapshot is the bucket folders under ``path`` and the ``kept`` ones of earlier versions.
+        A Parquet snapshot is the bucket folders under ``path``, if that was written, and the ``kept`` ones
+        of earlier versions.  The marker's number, not its time, puts it after those before it.
         """
         folders = [*kept, *(f"{path}/bucket={k}" for k in self.buckets_in(path))] if fmt == "parquet" else []
+        last = self.current()
         at = refreshed_at.isoformat(timespec="microseconds")
-        row = self.spark.createDataFrame([(version, fmt, path, at, buckets, folders)], MARKER_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self.marker_path)
+        row = (last.number + 1 if last else 1, version, kind, fmt, path, at, buckets, folders)
+        self.spark.createDataFrame([row], MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.marker_path)
 
     def buckets_in(self, path: str) -> list[int]:
-        """The buckets that a version folder holds, from its folder names; none for an empty build."""
-        written = self.spark.read.schema(f"{STORED_SCHEMA}, bucket int").parquet(path)
+        """The buckets that a version folder holds, from its folder names; none for an empty build or an unwritten one."""
+        try:
+            written = self.spark.read.schema(f"{STORED_SCHEMA}, bucket int").parquet(path)
+        except AnalysisException as error:
+            if is_missing(error):
+                return []
+            raise
         return sorted(r["bucket"] for r in written.select("bucket").distinct().collect())
 
     # -- data ----------------------------------------------------------------
@@ -216,11 +230,26 @@ class SnapshotStore:
             return self.spark.createDataFrame([], STORED_SCHEMA)
         return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
 
+    def check_columns(self, marker: Marker) -> None:
+        """Raise ``ValueError`` if a Parquet snapshot's files lack a column, which reading would fill with nulls.
+
+        The buckets of one version are written together, so one file of each version tells for all.
+        """
+        one_each = {folder.rpartition("/")[0]: folder for folder in marker.folders}
+        for folder in one_each.values():
+            missing = set(BESTS_COLUMNS) - set(self.spark.read.parquet(folder).columns)
+            if missing:
+                raise ValueError(f"snapshot files in {folder} lack columns {sorted(missing)}")
+
+    def read_with_row_ids(self, marker: Marker) -> DataFrame:
+        """A version's rows with the entry each lift was set in."""
+        if marker.format == "parquet":
+            return self.read_stored(marker.folders)
+        return bests_from_csv(self.spark, marker.path, with_row_ids=True)
+
     def read(self, marker: Marker | None = None) -> DataFrame:
         """The snapshot a marker names (the current one by default)."""
         marker = marker or self.current()
         if marker is None:
             raise FileNotFoundError(f"no snapshot marker under {self.root}")
-        if marker.format == "parquet":
-            return self.read_stored(marker.folders).select(*BESTS_COLUMNS)
-        return bests_from_csv(self.spark, marker.path)
+        return self.read_with_row_ids(marker).select(*BESTS_COLUMNS)
