@@ -89,7 +89,7 @@ def value_splits(sample: DataFrame, value: str | list[str], buckets: int):
     return clean[0] if isinstance(value, str) else clean
 
 
-def _bucketize(df: DataFrame, value: str, inner: list[float]) -> DataFrame:
+def bucketize(df: DataFrame, value: str, inner: list[float]) -> DataFrame:
     if not inner:
         return df.withColumn(_BUCKET, F.lit(0.0))
     splits = [-math.inf, *inner, math.inf]
@@ -143,7 +143,7 @@ def count_at_or_below(
     for c in ws:
         zero = zero.withColumn(c, F.lit(0).cast("bigint"))
     u = p.withColumn(_KIND, F.lit(0)).unionByName(zero)
-    u = _bucketize(u, _V, splits)
+    u = bucketize(u, _V, splits)
     within = Window.partitionBy(*group, _BUCKET).orderBy(F.col(_V).asc(), F.col(_KIND).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -11,24 +11,30 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftrank.functions.units import convert_units
 from liftrank.operators.bests import bests_per_equipment, personal_bests, typed_entries
 from liftrank.operators.cohort import filter_cohort, select_metric
 from liftrank.operators.counts import class_counts, cohort_counts_all, group_counts
+from liftrank.operators.class_rules import published_class_check
 from liftrank.operators.entries import entry_weight_classes, entry_wilks_scores
+from liftrank.operators.history import lifter_progression, record_history
+from liftrank.operators.names import lifter_name_variants
 from liftrank.operators.probes import intake_probes
 from liftrank.operators.quality import entry_quality
 from liftrank.operators.ranking import hold
 from liftrank.operators.sampling import sample_exact, sample_stratified
+from liftrank.operators.standards import strength_standards
 from liftrank.operators.trend import trend_line_points
 from liftrank.plans import reports
 from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
 from liftrank.plans.ingest import ingest_result_archives
 from liftrank.plans.fallback import load_bests
-from liftrank.plans.merge import merge_late_entries
-from liftrank.plans.versions import upkeep_runs, version_log
+from liftrank.plans.merge import merge_late_entries, withdraw_entries
+from liftrank.plans.versions import bests_changes, upkeep_runs, version_log
 from liftrank.session import shared_dir
+from liftrank.sources.archives import with_entry_order
 from liftrank.sources.snapshot import SnapshotStore
 from liftrank.sources.tables import read_table
 
@@ -227,3 +233,50 @@ def scan_with_fallback_job(spark: SparkSession, folder: str, state: str | None =
 def snapshot_versions_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The log of a store kept current by one build and four merges, years apart."""
     return version_log(upkeep_runs(spark, entries_of(spark, folder), state or run_dir(spark, "versions")))
+
+
+def bests_changes_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Who had a new or better best after each of those merges."""
+    return bests_changes(upkeep_runs(spark, entries_of(spark, folder), state or run_dir(spark, "versions")))
+
+
+def withdraw_results_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored bests after results struck out for doping (place ``DD``) were taken back."""
+    root, entries = state or run_dir(spark, "withdrawal"), entries_of(spark, folder)
+    if SnapshotStore(spark, root).current() is None:
+        build_personal_bests(spark, entries, root)
+    return withdraw_entries(spark, root, entries, F.col("Place") == "DD")
+
+
+def bests_from_archives_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """From published archives to stored bests; unreadable archives are quarantined beside them."""
+    root = state or run_dir(spark, "archive-bests")
+    entries = ingest_result_archives(spark, read_table(spark, folder, "result_archives"), f"{root}/ingest")
+    return build_personal_bests(spark, with_entry_order(entries), f"{root}/bests").snapshot
+
+
+# -- over the years, and upkeep of the data --------------------------------------------------
+
+def strength_standards_job(spark: SparkSession, folder: str) -> DataFrame:
+    slice_df = select_metric(bests_of(spark, folder), metrics=["raw"])
+    return strength_standards(slice_df.where("weight_class is not null"))
+
+
+def record_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return record_history(entries_of(spark, folder))
+
+
+def lifter_progression_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lifter_progression(entries_of(spark, folder))
+
+
+def lifter_name_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lifter_name_variants(entries_of(spark, folder))
+
+
+def published_class_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return published_class_check(entries_of(spark, folder), read_table(spark, folder, "class_limits"))
+
+
+def relationship_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.relationship_points(bests_of(spark, folder))

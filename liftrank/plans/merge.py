@@ -16,6 +16,7 @@ and a merge stopped before its marker leaves the snapshot as it was.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -83,23 +84,51 @@ def merge_entries(
     """
     store = SnapshotStore(spark, store_root)
     refreshed_at = refreshed_at or utc_now()
-    marker, version = store.current(), new_version()
-    if marker is None:
+    if store.current() is None:
         return build_personal_bests(spark, entries, store_root, refreshed_at, preset).version
-    batch = personal_bests(typed_entries(entries), preset=preset, with_row_ids=True)
+    batch = personal_bests(typed_entries(entries), preset=preset, with_row_ids=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rewrite_lifters(store, batch, lambda stored: combine_bests(stored, batch), refreshed_at, "merge")
+    batch.unpersist()
+    return store.current().version
+
+
+def rewrite_lifters(
+    store: SnapshotStore, lifters: DataFrame, change: Callable[[DataFrame], DataFrame], refreshed_at: dt.datetime, kind: str
+) -> None:
+    """Store a new version in which ``change`` has been applied to the buckets that hold ``lifters (Name, Sex)``.
+
+    The other buckets are taken over as they are.  A CSV backup has no buckets and is changed as a whole.
+    """
+    marker, version = store.current(), new_version()
     if marker.format != "parquet":
-        fmt, path = store.write(combine_bests(store.read_with_row_ids(marker), batch), version)
-        store.stamp(version, fmt, path, refreshed_at, MIN_BUCKETS, kind="merge")
-        return version
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    touched = {r[0] for r in batch.select(lifter_bucket(marker.buckets)).distinct().collect()}  # at most one for each bucket
+        fmt, path = store.write(change(store.read_with_row_ids(marker)), version)
+        store.stamp(version, fmt, path, refreshed_at, MIN_BUCKETS, kind=kind)
+        return
+    touched = {r[0] for r in lifters.select(lifter_bucket(marker.buckets)).distinct().collect()}  # at most one for each bucket
     hit = [f for f in marker.folders if int(f.rpartition("=")[2]) in touched]
     path = store.version_path(version)
     if touched:
-        write_bucketed(combine_bests(store.read_stored(hit), batch), path, marker.buckets)
-    store.stamp(version, "parquet", path, refreshed_at, marker.buckets, kept=[f for f in marker.folders if f not in hit], kind="merge")
-    batch.unpersist()
-    return version
+        write_bucketed(change(store.read_stored(hit)), path, marker.buckets)
+    store.stamp(version, "parquet", path, refreshed_at, marker.buckets, kept=[f for f in marker.folders if f not in hit], kind=kind)
+
+
+def withdraw_entries(
+    spark: SparkSession, store_root: str, entries: DataFrame, withdrawn: Column, refreshed_at: dt.datetime | None = None, preset: Preset = POWERLIFTING
+) -> DataFrame:
+    """Take the entries for which ``withdrawn`` holds out of the stored bests; returns the snapshot after that.
+
+    ``entries`` are all those that the snapshot was built from.  Only lifters with a withdrawn entry are
+    reduced anew, from their other entries; one without any best left disappears.  Doing it again changes
+    nothing, but adds a version.
+    """
+    store = SnapshotStore(spark, store_root)
+    gone = F.coalesce(withdrawn, F.lit(False))
+    lifters = entries.where(gone).select(*LIFTER_KEY).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    concerned = lambda df, how: df.join(lifters, [df[k].eqNullSafe(lifters[k]) for k in LIFTER_KEY], how)
+    left = personal_bests(typed_entries(concerned(entries.where(~gone), "left_semi")), preset=preset, with_row_ids=True)
+    rewrite_lifters(store, lifters, lambda stored: concerned(stored, "left_anti").unionByName(left), refreshed_at or utc_now(), "withdrawal")
+    lifters.unpersist()
+    return store.read()
 
 
 def high_water(store: SnapshotStore) -> dt.datetime | None:

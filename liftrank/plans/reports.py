@@ -66,13 +66,25 @@ def relationship_report(bests: DataFrame, sex="All", equipment=("Raw",), weight_
     return trend_fit(sl, min_rows=preset.trend_min_rows).select(*TREND_COLUMNS)
 
 
-def relationship_points(bests: DataFrame, sex="All", equipment=("Raw",), weight_class="all", seed: int = 0, preset: Preset = POWERLIFTING) -> DataFrame:
+def relationship_sample(bests: DataFrame, sex="All", equipment=("Raw",), weight_class="all", seed: int = 0, preset: Preset = POWERLIFTING) -> DataFrame:
     """Chart points: at most ``sample_size`` lifters per lift and metric, stratified by sex."""
     sl = cohort_slice(bests, sex, equipment, weight_class, need_bodyweight=True)
     sample = sample_stratified(sl, ["Name", "Sex", "lift", "metric"], preset.sample_size, seed, slices=["lift", "metric"])
     return scatter_series(sample)
 
 
+def relationship_points(bests: DataFrame, sex="All", equipment=("Raw",), weight_class="all", preset: Preset = POWERLIFTING) -> DataFrame:
+    """Every point of the relationship slice, labelled by series, with the height ``trend_y`` of its group's trend line there.
+
+    ``trend_y`` is null for groups without a trend.
+    """
+    sl = hold(cohort_slice(bests, sex, equipment, weight_class, need_bodyweight=True))
+    # One row for each lift, metric and fitted sex: as many as the report has lines.
+    fits = F.broadcast(trend_fit(sl, min_rows=preset.trend_min_rows).select("lift", "metric", F.col("sex").alias("Sex"), "slope", "intercept"))
+    trend_y = F.col("intercept") + F.col("slope") * F.col("x")
+    return scatter_series(sl).join(fits, ["lift", "metric", "Sex"], "left").select("Name", "Sex", "lift", "metric", "series", "x", "y", trend_y.alias("trend_y"))
+
+
 def scatter_points(bests: DataFrame, sex="All", equipment=("Raw",), weight_class="all") -> DataFrame:
     """Every point of the relationship slice, labelled by series."""
     return scatter_series(cohort_slice(bests, sex, equipment, weight_class, need_bodyweight=True))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from liftrank.plans.bests_job import build_personal_bests
 from liftrank.plans.merge import merge_entries
-from liftrank.preset import POWERLIFTING, Preset
-from liftrank.sources.snapshot import SnapshotStore
+from liftrank.operators.bests import LIFTER_KEY
+from liftrank.preset import LIFTS, POWERLIFTING, Preset, lift_columns
+from liftrank.sources.snapshot import Marker, SnapshotStore
 
 #: Midnight UTC of these days.
 RUN_TIMES = tuple(dt.datetime(year, 1, 1) for year in (2015, 2018, 2021, 2024, 2027))
@@ -54,3 +55,39 @@ def version_log(store: SnapshotStore) -> DataFrame:
         for m in store.markers()
     ]
     return reduce(DataFrame.union, counted, empty)
+
+
+def _changes(store: SnapshotStore, old: Marker, new: Marker) -> DataFrame:
+    """What differs between two versions, lift by lift; bucket folders that both name are not read."""
+    before, after = store.read_with_row_ids(old), store.read_with_row_ids(new)
+    if old.format == new.format == "parquet" and old.buckets == new.buckets:
+        before = store.read_stored([f for f in old.folders if f not in new.folders])
+        after = store.read_stored([f for f in new.folders if f not in old.folders])
+    o, n = before.alias("o"), after.alias("n")
+    both = o.join(n, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in LIFTER_KEY], "full")
+    lifts = []
+    for lift in LIFTS:
+        c = lift_columns(lift)
+        told = [c["measure"], c["equipment"], c["bodyweight"], c["weight_class"]]
+        differs = ~F.struct(*[F.col(f"o.{x}") for x in told]).eqNullSafe(F.struct(*[F.col(f"n.{x}") for x in told]))
+        kg = [F.when(F.col(f"{side}.{c['measure']}") > 0, F.col(f"{side}.{c['measure']}")) for side in "on"]
+        lifts.append(F.when(differs, F.struct(F.lit(lift).alias("lift"), kg[0].alias("old_kg"), kg[1].alias("new_kg"))))
+    here = F.col("n.Name").isNotNull()
+    keys = [F.when(here, F.col(f"n.{k}")).otherwise(F.col(f"o.{k}")).alias(k) for k in LIFTER_KEY]
+    kind = (
+        F.when(F.col("old_kg").isNull(), "new").when(F.col("new_kg") > F.col("old_kg"), "raised")
+        .when(F.col("new_kg") == F.col("old_kg"), "context").otherwise("lowered")
+    )
+    found = both.select(*keys, F.explode(F.array_compact(F.array(*lifts))).alias("of")).select(*LIFTER_KEY, "of.*").where("old_kg is not null or new_kg is not null")
+    return found.select(F.lit(new.number).cast("bigint").alias("version"), *LIFTER_KEY, "lift", kind.alias("kind"), "old_kg", "new_kg")
+
+
+def bests_changes(store: SnapshotStore) -> DataFrame:
+    """Per version from the second on: every lifter's lift whose measure or context is not that of the version before.
+
+    ``kind`` is ``new``, ``raised``, ``context`` (the same measure, credited to another entry) or, after a
+    withdrawal, ``lowered``, with a null ``new_kg`` where nothing is left.
+    """
+    markers = store.markers()
+    empty = store.spark.createDataFrame([], "version bigint, Name string, Sex string, lift string, kind string, old_kg double, new_kg double")
+    return reduce(DataFrame.union, [_changes(store, old, new) for old, new in zip(markers, markers[1:], strict=False)], empty)

@@ -116,3 +116,11 @@ def typed_archive_entries(decoded: DataFrame) -> DataFrame:
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("archive_id", "reason")
+
+
+def with_entry_order(rows: DataFrame) -> DataFrame:
+    """Archive rows with a ``row_id`` that orders them by archive, then line: 2^31 lines for each of 2^32 archives.
+
+    Ids beyond that fail the job with an overflow, as Spark's ANSI arithmetic does.
+    """
+    return rows.withColumn("row_id", F.col("archive_id") * F.lit(1 << 31) + F.col("line"))

@@ -54,7 +54,7 @@ def new_version(now: dt.datetime | None = None) -> str:
 class Marker:
     number: int
     version: str
-    kind: str  # 'refresh' for a full build, 'merge' for an upsert into the version before
+    kind: str  # 'refresh' for a full build, 'merge' or 'withdrawal' for a change of the version before
     format: str
     path: str
     refreshed_at: dt.datetime | None

@@ -8,22 +8,26 @@ read ``bests`` get the personal-bests statement prepended as a CTE.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
 
 
+#: Statements that others read by name.
+SHARED = {"bests": "personal_bests", "entry_weight_classes": "entry_weight_classes", "scatter_all_raw": "scatter_all_raw", "trends_all_raw": "trends_all_raw"}
+
+
 def load(name: str) -> str:
-    """The SQL text of ``<name>.sql``, with ``bests`` defined when the text uses it."""
+    """The SQL text of ``<name>.sql``, with the shared statements that it reads defined in front."""
     text = (HERE / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    if name != "personal_bests" and "bests" in body:
-        head = f"WITH bests AS (\n{load('personal_bests')}\n)"
-        stripped = body.lstrip()
-        if stripped[:4].upper() == "WITH":
-            return f"{head},\n{stripped[4:]}"
-        return f"{head}\n{stripped}"
-    return text
+    used = [table for table, source in SHARED.items() if source != name and name != "personal_bests" and re.search(rf"\b{table}\b", body)]
+    if not used:
+        return text
+    head = "WITH " + ",\n".join(f"{table} AS (\n{load(SHARED[table])}\n)" for table in used)
+    stripped = body.lstrip()
+    return f"{head},\n{stripped[4:]}" if stripped[:4].upper() == "WITH" else f"{head}\n{stripped}"
 
 
 def available() -> list[str]:

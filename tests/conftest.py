@@ -47,7 +47,7 @@ def sf0001(data_dir) -> str:
 
 def duck_for(folder: str):
     con = duckdb.connect()
-    for t in ("meet_entries", "probes", "result_archives"):
+    for t in ("meet_entries", "probes", "result_archives", "class_limits"):
         p = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{p}'")

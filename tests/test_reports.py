@@ -74,9 +74,9 @@ def test_sampled_histograms_equal_exact_below_cap(spark, sf001):
     assert sampled.exceptAll(exact).count() == 0 and exact.exceptAll(sampled).count() == 0
 
 
-def test_relationship_points_cap_and_labels(spark, sf001):
+def test_relationship_sample_cap_and_labels(spark, sf001):
     bests = jobs.bests_of(spark, sf001)
-    pts = reports.relationship_points(bests, preset=Preset(sample_size=300))
+    pts = reports.relationship_sample(bests, preset=Preset(sample_size=300))
     sizes = {(r.lift, r.metric): r["count"] for r in pts.groupBy("lift", "metric").count().collect()}
     full = {(r.lift, r.metric): r["count"] for r in reports.scatter_points(bests).groupBy("lift", "metric").count().collect()}
     sexes = bests.select("Sex").distinct().count()
