@@ -1,29 +1,35 @@
 """Near-duplicate lines across documents by an exact set-similarity join.
 
-Lines are compared as sets of tokens, the runs of five words in them.  Tokens are ordered from the
-rarest first word, so two lines whose Jaccard similarity reaches the threshold must share a token among the first
-few of each (prefix filter), their numbers of tokens must be close (length filter), and where the
-shared token stands in each bounds how many they can share in all (positional filter).  What passes is
-verified on the whole sets.  A line goes if an earlier line matches it, by document id and then by
-place.  The join only asks whether there is an earlier match, so it never makes the pairs of a group.
-
+Lines are compared as sets of lower-case words, ordered from the rarest.  Two lines whose Jaccard similarity
+reaches the threshold must share a word among the first few of each (prefix filter), their numbers of
+words must be close (length filter), and where the shared word stands in each bounds how many they can
+share in all (positional filter).  Each line also carries 64 parities of its words' hashes, and no two
+lines differ in more of those than in words.  What passes is verified on the whole sets.  A line goes if
+an earlier line matches it, by document id and then by place.  Both joins only ask whether there is a
+match, so they never make the pairs of a group.
+
+Equal lines are one before anything else, and only lines that have a candidate are read a second time.
 Everything is built-in expressions: no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftrank.session import shared_dir
-
-WORDS = 5
 THRESHOLD = 0.8
 #: Words are counted in so many hashed groups, which is all that the driver holds of them.
 COUNTERS = 1 << 16
 _HASH_BITS = 56
+#: Lines with candidates are marked by hash in a fixed number of bits, in blocks of 4 KB: 8 MB in all.
+_MARK_BITS, _BLOCK_BITS = 26, 15
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _words(text: Column) -> Column:
@@ -31,9 +37,10 @@ def _words(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, a key of the text, its place there, the line, and a key equal lines share."""
+    """Every line with a word: ``doc_id``, a key of the text, its place there, the line, and 128 bits that equal lines share."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.replace("line", F.lit(" ")) != "")
-    return lines.withColumn("node", F.xxhash64(F.lower("line")))
+    low = F.lower("line")
+    return lines.withColumn("node", F.struct(F.xxhash64(low).alias("a"), F.xxhash64(F.lit("b"), low).alias("b")))
 
 
 def _counter(word: Column) -> Column:
@@ -50,68 +57,66 @@ def rarity_classes(docs: DataFrame) -> Column:
 
 
 def _rare_first(line: Column, classes: Column) -> Column:
-    """A line's tokens, its distinct runs of ``WORDS`` words, as numbers that sort from rare to frequent.
+    """A line's distinct words as numbers that sort from rare to frequent."""
 
-    A run is as rare as its first word.  A shorter line is one run.
-    """
+    def number(word: Column) -> Column:
+        return F.shiftleft(classes[_counter(word)], _HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << _HASH_BITS) - 1))
 
-    def runs(words: Column) -> Column:
-        def token(i: Column) -> Column:
-            run = F.xxhash64(*(F.get(words, i + k) for k in range(WORDS))).bitwiseAND((1 << _HASH_BITS) - 1)
-            return F.shiftleft(classes[_counter(F.get(words, i))], _HASH_BITS).bitwiseOR(run)
+    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))), token)
 
-    return F.sort_array(F.array_distinct(F.transform(F.array(_words(line)), runs)[0]))
+def _parities(words: Column) -> Column:
+    """64 bits: for each, whether an odd number of the words fall on it."""
+    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(word, 20).bitwiseAND(63).cast("int")))
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
 def _candidates(lines: DataFrame, classes: Column) -> DataFrame:
-    """``(token, node)`` for the tokens by which distinct lines of similar lengths meet."""
-
-    def start(tokens: Column) -> Column:
-        n = F.size(tokens)
-        return F.struct(F.slice(tokens, 1, F.floor((1 - THRESHOLD) * n + 1e-9).cast("int") + 1).alias("prefix"), n.alias("n"))
-
-    starts = F.transform(F.array(_rare_first(F.col("line"), classes)), start)[0]
-    # Equal lines are one before their tokens are spread.
-    distinct = lines.select("node", starts.alias("of")).groupBy("node").agg(F.first("of").alias("of"))
-    by_token = Window.partitionBy("token")
-    by_length = by_token.orderBy("n")
-    near = (F.lag("n").over(by_length) >= THRESHOLD * F.col("n") - 1e-9) | (F.col("n") >= THRESHOLD * F.lead("n").over(by_length) - 1e-9)
-    met = distinct.select("node", "of.n", F.explode("of.prefix").alias("token")).select(
-        "node", "token", F.count("*").over(by_token).alias("size"), F.bit_xor("node").over(by_token).alias("x"), F.bit_xor(F.xxhash64("node")).over(by_token).alias("y"), near.alias("near")
-    ).where("near").drop("near").checkpoint()
-    # Tokens that the same lines share lead to the same pairs; the rarest of them is the first in common.
-    chosen = met.groupBy("size", "x", "y").agg(F.min("token").alias("token")).select("token")
-    return met.select("token", "node").join(chosen, "token", "left_semi")
-
-
-def _matched(lines: DataFrame, nodes: DataFrame, classes: Column) -> DataFrame:
-    """The ``node`` of every distinct line that a different, earlier line matches.
-
-    ``nodes`` holds each distinct line's ``node`` and its ``first`` occurrence.
-    """
-    folder = f"{shared_dir(lines.sparkSession)}/lines-{uuid.uuid4().hex}"
-    _candidates(lines, classes).write.parquet(f"{folder}/met")
-    met = lines.sparkSession.read.parquet(f"{folder}/met")
-    met.select("node").distinct().write.parquet(f"{folder}/nodes")
-    # Spark knows the size of a written table: it sends a small one to the lines, and shuffles both otherwise.
-    wanted = lines.sparkSession.read.parquet(f"{folder}/nodes")
+    """``(word, a)`` for the words by which distinct lines meet a line that may match; ``a`` is half of the line's ``node``."""
+
+    def about(words: Column) -> Column:
+        first = F.slice(words, 1, F.floor((1 - THRESHOLD) * F.size(words) + 1e-9).cast("int") + 1)
+        return F.struct(first.alias("first"), F.size(words).alias("n"), _parities(words).alias("bits"))
+
+    # Equal lines are one before their words are spread.
+    distinct = lines.select("node", _with(_rare_first(F.col("line"), classes), about).alias("of")).groupBy("node").agg(F.first("of").alias("of"))
+    spread = distinct.select(F.col("node.a").alias("a"), "of.n", "of.bits", F.posexplode("of.first").alias("before", "word"))
+    x, y, t = spread.alias("x"), spread.alias("y"), THRESHOLD
+    n_x, n_y = F.col("x.n"), F.col("y.n")
+    close = (n_x >= t * n_y - 1e-9) & (n_y >= t * n_x - 1e-9)
+    enough = F.least(n_x - F.col("x.before"), n_y - F.col("y.before")) >= t / (1 + t) * (n_x + n_y) - 1e-9
+    alike = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= (1 - t) / (1 + t) * (n_x + n_y) + 1e-9
+    met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.a") != F.col("y.a")) & close & enough & alike, "left_semi").select("word", "a").checkpoint()
+    # Words that the same lines share lead to the same pairs; the rarest of them is the first in common.
+    groups = met.groupBy("word").agg(F.count("*").alias("size"), F.bit_xor("a").alias("p"), F.bit_xor(F.xxhash64("a")).alias("q"))
+    return met.join(groups.groupBy("size", "p", "q").agg(F.min("word").alias("word")).select("word"), "word", "left_semi")
+
+
+def _marked(lines: DataFrame, met: DataFrame) -> DataFrame:
+    """The ``lines`` in ``met``, and a few others: a fixed table of bits tells, so that the rest is not shuffled."""
+    mark = F.col("a").bitwiseAND((1 << _MARK_BITS) - 1)
+    blocks = met.select(F.shiftright(mark, _BLOCK_BITS).alias("block"), mark.bitwiseAND((1 << _BLOCK_BITS) - 1).alias("at"))
+    blocks = blocks.groupBy("block").agg(F.bitmap_construct_agg("at").alias("bits"))
+    placed = lines.withColumn("a", F.col("node.a")).withColumn("block", F.shiftright(mark, _BLOCK_BITS)).join(F.broadcast(blocks), "block")  # at most 2048 blocks of 4 KB
+    at = mark.bitwiseAND((1 << _BLOCK_BITS) - 1).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.where(F.call_function("shiftright", byte, at.bitwiseAND(7)).bitwiseAND(1) == 1).select("a", *lines.columns)
+
+
+def _matched(lines: DataFrame, classes: Column) -> DataFrame:
+    """The first occurrence of every distinct line that a different, earlier line matches."""
+    met = _candidates(lines, classes).checkpoint()
     whole = (
-        lines.select("node", "line").join(wanted, "node", "left_semi")
-        .groupBy("node").agg(F.first("line").alias("line"))
-        .select("node", _rare_first(F.col("line"), classes).alias("tokens"))
-        .join(nodes.select("node", "first"), "node")
+        _marked(lines, met).groupBy("a", "node").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.first("line").alias("line"))
+        .select("a", "first", _rare_first(F.col("line"), classes).alias("words"))
     )
-    side = met.join(whole, "node").select("token", "node", "first", "tokens").checkpoint()
-    later, earlier = side.alias("l"), side.alias("e")
-    n_l, n_e, t = F.size("l.tokens"), F.size("e.tokens"), THRESHOLD
-    before = lambda tokens: F.array_position(tokens, F.col("l.token")) - 1
+    side = met.join(whole, "a").select("word", "first", "words")
+    later, earlier, t = side.alias("l"), side.alias("e"), THRESHOLD
+    n_l, n_e = F.size("l.words"), F.size("e.words")
     close = (n_l >= t * n_e - 1e-9) & (n_e >= t * n_l - 1e-9)
-    enough = F.least(n_l - before(F.col("l.tokens")), n_e - before(F.col("e.tokens"))) >= t / (1 + t) * (n_l + n_e) - 1e-9
-    shared = F.size(F.array_intersect("l.tokens", "e.tokens"))
-    alike = (F.col("l.token") == F.col("e.token")) & (F.col("e.first") < F.col("l.first")) & close & enough & (shared >= t / (1 + t) * (n_l + n_e) - 1e-9)
-    return later.join(earlier, alike, "left_semi").select("node").distinct()
+    shared = F.size(F.array_intersect("l.words", "e.words"))
+    alike = (F.col("l.word") == F.col("e.word")) & (F.col("e.first") < F.col("l.first")) & close & (shared >= t / (1 + t) * (n_l + n_e) - 1e-9)
+    return later.join(earlier, alike, "left_semi").select("first").distinct()
 
 
 def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -119,9 +124,9 @@ def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
     occurrence = F.struct("doc_id", "text_key", "place")
-    nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies")).checkpoint()
-    matched = _matched(lines, nodes, rarity_classes(texts)).withColumn("matched", F.lit(True))
-    judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
+    matched = _matched(lines, rarity_classes(texts)).withColumn("matched", F.lit(True))
+    nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies"))
+    judged = nodes.join(matched, nodes["first"].eqNullSafe(matched["first"]), "left").select("node", nodes["first"], "copies", "matched").where("copies > 1 or matched")
     gone = lines.select("doc_id", "text_key", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
     return gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
 

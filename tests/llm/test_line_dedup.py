@@ -9,9 +9,8 @@ def run(spark, rows):
     return sorted(drop_repeated_lines(spark.createDataFrame([(i, t, 0, "p", "f") for i, t in rows], SCHEMA)).collect(), key=lambda r: (r.doc_id is not None, r.doc_id))
 
 
-def tokens(line):
-    words = [w for w in line.lower().split(" ") if w]
-    return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+def words_of(line):
+    return {w for w in line.lower().split(" ") if w}
 
 
 def brute_force(rows):
@@ -20,7 +19,7 @@ def brute_force(rows):
     for doc, text in rows:
         kept = []
         for line in text.split("\n"):
-            own = tokens(line)
+            own = words_of(line)
             if not own or not any(len(own & t) >= 0.8 * len(own | t) for t in seen):
                 kept.append(line)
             if own:
@@ -59,3 +58,11 @@ def test_odd_rows(spark):
     assert [(r.doc_id, r.text) for r in got] == [(None, "same line"), (1, None), (2, ""), (3, "other"), (3, "other"), (4, "\nlast")]
     assert got[0].place == "p" and got[0].first == "f"
     assert run(spark, []) == []
+
+
+def test_a_changed_word_inside_a_line_hides_nothing(spark):
+    for n in (10, 20, 30, 48, 3000):
+        words = [f"w{k}" for k in range(n)]
+        changed = [*words[: n // 2], "other", *words[n // 2 + 1 :]]
+        got = run(spark, [(1, " ".join(words)), (2, " ".join(changed) + "\nkept"), (3, " ".join(reversed(words[: n // 2])))])
+        assert [r.text for r in got[1:]] == ["kept", " ".join(reversed(words[: n // 2]))]
