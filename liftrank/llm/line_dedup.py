@@ -65,6 +65,11 @@ def _rare_first(line: Column, classes: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
+def _word_set(line: Column) -> Column:
+    """A line's distinct words as 32-bit hashes, of which two words of a pair of lines share one in a billion cases."""
+    return F.array_distinct(F.transform(_words(line), lambda word: F.shiftright(F.xxhash64(word), 32).cast("int")))
+
+
 def _parities(words: Column) -> Column:
     """64 bits: for each, whether an odd number of the words fall on it."""
     flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(word, 20).bitwiseAND(63).cast("int")))
@@ -108,7 +113,7 @@ def _matched(lines: DataFrame, classes: Column) -> DataFrame:
     met = _candidates(lines, classes).checkpoint()
     whole = (
         _marked(lines, met).groupBy("a", "node").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.first("line").alias("line"))
-        .select("a", "first", _rare_first(F.col("line"), classes).alias("words"))
+        .select("a", "first", _word_set(F.col("line")).alias("words"))
     )
     side = met.join(whole, "a").select("word", "first", "words")
     later, earlier, t = side.alias("l"), side.alias("e"), THRESHOLD

@@ -4,6 +4,10 @@ A document is toxic if any of its sentences is, so its probability is the noisy-
 sentences' probabilities.  Sentence scores are a linear model over words and their beginnings and
 endings, and learn from document labels alone, through the noisy-or.  The same scores then point
 at the offending sentences.
+
+The more sentences a text has, the likelier one of them looks toxic by chance.  So a sentence said twice
+counts once, and a text with more sentences than nearly all that were learnt from needs evidence that is
+stronger by as much as it is longer.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ _CACHED_WORDS = 300_000
 class Model(NamedTuple):
     weights: dict[str, float]
     bias: float
+    #: Sentences of a long document among those learnt from: all but a hundredth have fewer.
+    usual: float = 1.0
 
 
 class Sentence(NamedTuple):
@@ -98,7 +104,8 @@ def train(texts: list[str], labels: np.ndarray, doc_weights: np.ndarray, steps:
         weights -= move[:-1]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - lasso * rate[:-1], 0)
         bias -= move[-1]
-    return Model({bag.names[k]: float(weights[k]) for k in np.flatnonzero(weights)}, float(bias))
+    usual = np.quantile(np.bincount(bag.in_doc, minlength=n), 0.99) if n else 1.0
+    return Model({bag.names[k]: float(weights[k]) for k in np.flatnonzero(weights)}, float(bias), max(1.0, float(usual)))
 
 
 class SentenceScorer(dict):
@@ -121,20 +128,29 @@ class SentenceScorer(dict):
                 yield Sentence(m.start(), m.end(), 1 / (1 + math.exp(-min(max(score, -30.0), 30.0))))
 
 
+def document_score(text: str, found: list[Sentence], usual: float) -> float:
+    """The noisy-or of a text's distinct sentences, its odds divided by how many times more than ``usual`` it has."""
+    clean = math.prod(1 - score for score in {text[s.start : s.end].strip().lower(): s.score for s in found}.values())
+    excess = max(1.0, len(found) / usual)
+    return (1 - clean) / (1 - clean + clean * excess) if found else 0.0
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Learn from a bounded sample of the labelled documents, weighted back to the labels' shares.
 
-    Labels other than 0 and 1, and documents without a label, teach nothing.
+    Labels other than 0 and 1, ids with both, and documents without a label teach nothing.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("label")).distinct()
+    marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("label_id"))
+    known = marked.agg(F.min(label_col).cast("int").alias("label"), F.max(label_col).alias("most")).where("label = most").drop("most")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     pick = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("label_id"), "label_id").limit(SAMPLE_PER_CLASS)
     chosen = F.broadcast(pick(0).union(pick(1)))  # at most 2 * SAMPLE_PER_CLASS rows
     text = F.coalesce(F.col(text_col), F.lit(""))
-    picked = docs.join(chosen, F.col(id_col) == F.col("label_id")).select("label_id", "label", text.alias("text"))
-    # Whether a document is taken depends on those before it, not on its own length.
-    earlier = Window.partitionBy("label").orderBy(F.xxhash64("label_id"), "label_id", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
-    rows = picked.withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))).where(F.col("before") < SAMPLE_CHARS).drop("before")
+    picked = docs.join(chosen, F.col(id_col) == F.col("label_id")).select("label_id", "label", text.alias("text"), F.xxhash64(text).alias("key"))
+    # Whether a document is taken depends on those before it, not on its own length.  Only lengths are sorted.
+    earlier = Window.partitionBy("label").orderBy(F.xxhash64("label_id"), "label_id", "key").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = picked.select("label_id", "label", "key", F.length("text").alias("chars")).withColumn("before", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
+    rows = picked.join(lengths.where(F.col("before") < SAMPLE_CHARS).select("label_id", "key").distinct(), ["label_id", "key"], "left_semi")
     sample = sorted((r["label_id"], r["text"], r["label"]) for r in rows.toLocalIterator())
     y = np.array([label for *_, label in sample], int)
     share = np.array([counts.get(k, 0) / max(1, (y == k).sum()) for k in (0, 1)])
@@ -153,7 +169,7 @@ def score_toxicity(text: Column, model: Model) -> Column:
             scores, offending = [], []
             for text in (t.as_py() for t in texts):
                 found = list(scorer.sentences(text or ""))
-                scores.append(1 - math.prod(1 - s.score for s in found))
+                scores.append(document_score(text or "", found, model.usual))
                 offending.append([text[s.start : s.end].strip() for s in found if s.score >= 0.5])
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(offending, pa.list_(pa.string()))], ["score", "sentences"])
 

@@ -46,3 +46,23 @@ def test_texts_without_words_and_no_labels(spark):
     scores = docs.select("text", score_toxicity(F.col("text"), fit_toxicity(docs, none))["score"].alias("s")).collect()
     assert all(0 <= r.s <= 1 and (r.s == 0 or r.text == "a") for r in scores)
     assert docs.limit(0).select(score_toxicity(F.col("text"), train([], np.array([], int), np.array([])))).count() == 0
+
+
+def test_long_clean_texts_are_left_alone(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, labels.where(~held_out))
+    clean = [r.text or "" for r in docs.join(labels.where(held_out & (F.col("toxic") == 0)), "doc_id").orderBy("doc_id").collect()]
+    joined = []
+    for start in range(40):
+        parts = clean[start:] + clean[:start]
+        joined.append(("\n".join(parts * 3)[:250_000],))
+    found = spark.createDataFrame(joined, "text string").select(score_toxicity(F.col("text"), model).alias("found")).where("found.score >= 0.5").count()
+    assert found <= 2
+
+
+def test_an_id_with_both_labels_teaches_nothing(spark):
+    docs = spark.createDataFrame([(1, "You scum."), (2, "A fine day.")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (2, 0)], "doc_id long, toxic int")
+    assert fit_toxicity(docs, labels).weights == {}
