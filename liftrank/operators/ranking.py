@@ -189,12 +189,14 @@ def band_count_at_or_below(
     one block per level, so the work is O(n log D) rows with no pair enumeration.
     """
     group = list(group)
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*group, F.col(x).alias("__x"), F.col(y).alias("__y"))
+    known = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    # Equal points are one with a weight before they are copied per level.
+    pts = known.groupBy(*group, F.col(x).alias("__x"), F.col(y).alias("__y")).agg(F.count(F.lit(1)).alias("__pw"))
     qs = queries.where(F.col(x).isNotNull()).select(*group, F.col(x).alias("__qx"), F.col(y).alias("__qy")).distinct()
 
     buckets = buckets or default_buckets(points.sparkSession)
     pts = hold(pts)
-    xs = hold(pts.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__m")))
+    xs = hold(pts.groupBy(*group, "__x").agg(F.sum("__pw").alias("__m")))
     # one value summary for all x lookups and one for the y lookups
     if y_splits is None:
         x_splits, y_splits = value_splits(pts, ["__x", "__y"], buckets)
@@ -238,8 +240,8 @@ def band_count_at_or_below(
 
     # points: one row per level, in block (k >> j)
     prk = join_on(pts, ranks, [*group, "__x"], "inner")
-    pblocks = prk.select(*group, "__y", "__k", lv).select(
-        *group, "__j", F.expr("shiftright(__k, __j)").alias("__blk"), "__y"
+    pblocks = prk.select(*group, "__y", "__pw", "__k", lv).select(
+        *group, "__j", F.expr("shiftright(__k, __j)").alias("__blk"), "__y", "__pw"
     )
     # queries: +blocks of P(hi), -blocks of P(lo)
     def prefix_blocks(rcol: str, sign: int) -> DataFrame:
@@ -260,7 +262,7 @@ def band_count_at_or_below(
     qblocks = prefix_blocks("__hi", 1).unionByName(prefix_blocks("__lo", -1)).where(F.col("__qy").isNotNull())
     bg = [*group, "__j", "__blk"]
     cnt = count_at_or_below(
-        pblocks, qblocks.select(*bg, F.col("__qy").alias("__y")), bg, "__y", out="__c", splits=y_splits
+        pblocks, qblocks.select(*bg, F.col("__qy").alias("__y")), bg, "__y", weight="__pw", out="__c", splits=y_splits
     ).withColumnRenamed("__y", "__qy")
     summed = (
         join_on(qblocks, cnt, [*bg, "__qy"], "left")

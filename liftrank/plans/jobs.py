@@ -8,6 +8,7 @@ default into a new one under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,6 +212,14 @@ def probe_trend_residual_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.probe_trend_residual(bests_of(spark, folder), probes_of(spark, folder))
 
 
+def probe_peer_histograms_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.probe_peer_histograms(bests_of(spark, folder), probes_of(spark, folder))
+
+
+def probe_dashboard_job(spark: SparkSession, folder: str, refreshed_at: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+    return reports.probe_dashboard(bests_of(spark, folder), probes_of(spark, folder), refreshed_at)
+
+
 def sampled_probe_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sampled_probe_percentiles(bests_of(spark, folder), probes_of(spark, folder))
 

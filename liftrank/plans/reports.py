@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftrank.operators.cohort import filter_cohort, scatter_series, select_metric
-from liftrank.operators.histogram import histogram
+from liftrank.operators.histogram import bin_edges, histogram
 from liftrank.operators.probes import (
     CELL,
     cohort_cells,
@@ -155,20 +155,20 @@ def class_standing_all_lifters(bests: DataFrame) -> DataFrame:
 # -- every probe ------------------------------------------------------------------------
 
 def comparison_report(
-    bests: DataFrame, clean_probes: DataFrame, class_override: str | None = None, preset: Preset = POWERLIFTING
+    bests: DataFrame, clean_probes: DataFrame, class_override: str | None = None, preset: Preset = POWERLIFTING, cells: DataFrame | None = None
 ) -> DataFrame:
     """Each probe's percentile in its cohort and among peers within the band, per lift
     and metric (``STANDING_COLUMNS``).
 
     Per probe, lift and metric the slice is a disjoint union of cohort cells; cell
     sizes, counts at or below the probe's value and band counts are computed with
-    the exact ranking primitives and summed.
+    the exact ranking primitives and summed.  ``cells`` may be passed if they are held already.
     """
     filters = probe_filters(clean_probes, class_override)
     values = probe_values(filters, preset)
     queries = expand_any(values, *domains(bests))
-    wanted = queries.select(*CELL).distinct()
-    cells = hold(cohort_cells(bests, wanted))
+    if cells is None:
+        cells = hold(cohort_cells(bests, queries.select(*CELL).distinct()))
     queries = hold(queries)
     group = [*CELL, "lift", "metric"]
 
@@ -246,45 +246,118 @@ def _filter_rows(bests: DataFrame, filters: DataFrame, need_bodyweight: bool) ->
     return cells, fc
 
 
+def _filter_histograms(cells: DataFrame, fc: DataFrame, preset: Preset) -> DataFrame:
+    """The histograms of each distinct filter's cohort."""
+    per_value = cells.groupBy(*CELL, "lift", "metric", "Sex", "value").agg(F.count(F.lit(1)).alias("__w"))
+    rows = join_on(per_value, fc, CELL)
+    return histogram(rows, keys=["filter_id", "lift", "metric"], weight="__w", bins=preset.histogram_bins)
+
+
 def probe_histograms(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
     """The histogram panels of each probe's cohort, computed once per distinct filter."""
     filters = probe_filters(clean_probes)
-    cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
-    per_value = cells.groupBy(*CELL, "lift", "metric", "Sex", "value").agg(F.count(F.lit(1)).alias("__w"))
-    rows = join_on(per_value, fc, CELL)
-    h = histogram(rows, keys=["filter_id", "lift", "metric"], weight="__w", bins=preset.histogram_bins)
+    h = _filter_histograms(*_filter_rows(bests, filters, need_bodyweight=False), preset)
     return filters.select("probe_id", "filter_id").join(h, "filter_id").select("probe_id", *HIST_COLUMNS)
 
 
-def probe_trends(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
-    """The trend lines of each probe's cohort.
+def probe_peer_histograms(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
+    """For each probe, lift and metric with a peer percentile: the histogram of those peers.
 
-    Least-squares sums (n, sum x, sum y, sum xx, sum xy, min, max) are additive, so
-    they are taken once per cell and added per distinct filter, never copying rows
-    per filter.
+    Edges come from the peers alone.  Lifters with equal bodyweight and value are one row with a weight, and
+    probes with equal filter and bodyweight are one question, so the work is bounded by how finely weights
+    are measured and filters chosen, not by the numbers of lifters and probes.  Bodyweights are cut into ranges
+    as wide as the band's half, so that a question meets its peers in three of them.  The least and greatest
+    values are first found from one row for each bodyweight.
     """
+    width = preset.peer_band_kg
     filters = probe_filters(clean_probes)
     cells, fc = _filter_rows(bests, filters, need_bodyweight=True)
+    group = [*CELL, "lift", "metric"]
+    in_range = F.floor(F.col("bodyweight") / width).alias("range")
+    points = hold(cells.groupBy(*group, "Sex", "bodyweight", "value", in_range).agg(F.count("*").alias("w")))
+    asked = probe_values(filters, preset).where((F.col("value") > 0) & (F.col("bodyweight") > 0)).withColumnRenamed("bodyweight", "at")
+    key = ["filter_id", "at", "lift", "metric"]
+    ranges = F.explode(F.sequence(F.floor((F.col("at") - width) / width), F.floor((F.col("at") + width) / width))).alias("range")
+    questions = hold(asked.select(*key).distinct().join(fc, "filter_id").select(*key, *CELL, ranges))
+    near = F.col("bodyweight").between(F.col("at") - width, F.col("at") + width)
+
+    ends = points.groupBy(*group, "bodyweight", "range").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    found = join_on(questions, ends, [*group, "range"]).where(near)
+    both = found.select(*key, F.explode(F.array("least", "most")).alias("value"))
+    edges = bin_edges(both, key, bins=preset.histogram_bins)
+    peers = join_on(questions.join(edges, key), points, [*group, "range"]).where(near & (F.col("value") >= F.col("lo")))
+    place = F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")), F.lit(preset.histogram_bins - 1)).cast("bigint")
+    counted = peers.groupBy(*key, F.col("Sex").alias("sex"), place.alias("bin")).agg(F.sum("w").alias("n"), F.first("lo").alias("lo"), F.first("width").alias("width"))
+    lo = F.col("lo") + F.col("bin") * F.col("width")
+    panels = counted.select(*key, "sex", "bin", lo.alias("bin_lo"), (lo + F.col("width")).alias("bin_hi"), "n")
+    return asked.select("probe_id", *key).join(panels, key).select("probe_id", *HIST_COLUMNS)
+
+
+def _filter_trends(cells: DataFrame, fc: DataFrame, preset: Preset) -> DataFrame:
+    """The trend lines of each distinct filter's cohort.
+
+    Each cell gives its count, means and centred sums; a filter's few cells (one for each equipment) are then
+    combined around their common mean, which stays exact where bodyweights are nearly equal.
+    """
     x, y = F.col("bodyweight"), F.col("value")
-    sums = cells.where(F.col("Sex").isin("M", "F")).groupBy(*CELL, "lift", "metric", F.col("Sex").alias("sex")).agg(
-        F.count(F.lit(1)).alias("c"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"), F.min(x).alias("mn"), F.max(x).alias("mx"),
-    )
-    per = join_on(sums, fc, CELL).groupBy("filter_id", "lift", "metric", "sex").agg(
-        F.sum("c").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
-        F.sum("sxy").alias("sxy"), F.min("mn").alias("x_min"), F.max("mx").alias("x_max"),
+    per_cell = cells.where(F.col("Sex").isin("M", "F")).groupBy(*CELL, "lift", "metric", F.col("Sex").alias("sex")).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"), F.regr_sxx(y, x).alias("sxx"),
+            F.regr_sxy(y, x).alias("sxy"), F.min(x).alias("x_min"), F.max(x).alias("x_max"),
+        ).alias("of")
     )
-    n = F.col("n")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    slope = sxy_c / sxx_c
-    per = per.where((n >= preset.trend_min_rows) & (F.col("x_min") < F.col("x_max"))).select(
-        "filter_id", "lift", "metric", "sex", n.cast("bigint").alias("n"), slope.alias("slope"),
-        (F.col("sy") / n - slope * F.col("sx") / n).alias("intercept"), "x_min", "x_max",
+    per = join_on(per_cell, fc, CELL).groupBy("filter_id", "lift", "metric", "sex").agg(
+        F.sum("of.n").alias("n"), F.sum(F.col("of.n") * F.col("of.x")).alias("sx"), F.sum(F.col("of.n") * F.col("of.y")).alias("sy"),
+        F.min("of.x_min").alias("x_min"), F.max("of.x_max").alias("x_max"), F.collect_list("of").alias("cells"),
+    ).where((F.col("n") >= preset.trend_min_rows) & (F.col("x_min") < F.col("x_max")))
+    mean_x, mean_y = F.col("sx") / F.col("n"), F.col("sy") / F.col("n")
+    per = per.withColumns({"mean_x": mean_x, "mean_y": mean_y})
+    about = lambda c, own, other: own + c["n"] * (c["x"] - F.col("mean_x")) * other
+    sxx = F.aggregate("cells", F.lit(0.0), lambda total, c: total + about(c, c["sxx"], c["x"] - F.col("mean_x")))
+    sxy = F.aggregate("cells", F.lit(0.0), lambda total, c: total + about(c, c["sxy"], c["y"] - F.col("mean_y")))
+    fitted = per.withColumn("slope", sxy / sxx)
+    return fitted.select(
+        "filter_id", "lift", "metric", "sex", F.col("n").cast("bigint").alias("n"), "slope",
+        (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"), "x_min", "x_max",
     )
+
+
+def probe_trends(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
+    """The trend lines of each probe's cohort, fitted once per distinct filter."""
+    filters = probe_filters(clean_probes)
+    per = _filter_trends(*_filter_rows(bests, filters, need_bodyweight=True), preset)
     return filters.select("probe_id", "filter_id").join(per, "filter_id").select("probe_id", *TREND_COLUMNS)
 
 
+def probe_dashboard(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None, preset: Preset = POWERLIFTING) -> DataFrame:
+    """The whole answer to each form submission: eight rows, one per lift and metric.
+
+    ``text`` is the status line; ``value`` to ``peer_percentile`` are the comparison report's; ``histogram`` and
+    ``trends`` list the panels' rows, sex by sex.  A panel that the form does not show is null: trends without a
+    bodyweight, and both panels of scores without a bodyweight or for sex ``All``.  The cohort cells are
+    made once and serve all parts, and panels are made once for each distinct filter.
+    """
+    filters = probe_filters(clean_probes)
+    cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
+    cells = hold(cells)
+    panel = ["filter_id", "lift", "metric"]
+
+    def listed(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*panel).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))  # bounded by sexes and bins
+
+    histograms = listed(_filter_histograms(cells, fc, preset), HIST_COLUMNS[2:], "histogram")
+    trends = listed(_filter_trends(cells.where(F.col("bodyweight") > 0), fc, preset), TREND_COLUMNS[2:], "trends")
+    standing = comparison_report(bests, clean_probes, preset=preset, cells=cells)
+    about = filters.select("probe_id", "filter_id", "sex", "bodyweight").join(cohort_summary(bests, clean_probes, refreshed_at), "probe_id")
+    rows = standing.join(about, "probe_id").join(histograms, panel, "left").join(trends, panel, "left")
+    scored = (F.col("metric") == "raw") | (F.col("bodyweight").isNotNull() & ~F.col("sex").eqNullSafe("All"))
+    shown = lambda name, condition: F.when(condition, F.coalesce(F.col(name), F.array().cast(rows.schema[name].dataType))).alias(name)
+    return rows.select(
+        "probe_id", "lift", "metric", "text", "value", "n", "percentile", "peer_n", "peer_percentile",
+        shown("histogram", scored), shown("trends", scored & F.col("bodyweight").isNotNull()),
+    )
+
+
 def probe_trend_residual(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POWERLIFTING) -> DataFrame:
     """How far each probe's values lie from its cohort's trend at its own bodyweight."""
     trends = probe_trends(bests, clean_probes, preset)
