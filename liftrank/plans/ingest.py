@@ -41,3 +41,44 @@ def ingest_result_archives(spark: SparkSession, archives: DataFrame, root: str)
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
+
+
+HISTORY_SCHEMA = "archive_id bigint, run_year int, status string, lines bigint, content_key string, published_at timestamp"
+
+
+def _record_run(spark: SparkSession, archives: DataFrame, root: str, year: int) -> None:
+    """Ingest the archives published in ``year`` that have no history row yet, and add theirs."""
+    history = f"{root}/history"
+    new = archives.where(F.year("published_at") == year)
+    if (seen := _ids(spark, history)) is not None:
+        new = new.join(seen, "archive_id", "left_anti")
+    if new.isEmpty():
+        return
+    lines = ingest_result_archives(spark, new, root).groupBy("archive_id").agg(F.count("*").alias("lines"))
+    status = F.when(F.col("reason").isNull(), "ingested").when(F.col("reason") == "no_csv_member", "no_csv").otherwise("unreadable")
+    known = new.select("archive_id", "published_at", F.sha2("content", 256).alias("content_key"))
+    told = known.join(lines, "archive_id", "left").join(read_quarantine(spark, root).select("archive_id", "reason"), "archive_id", "left")
+    rows = told.select(
+        "archive_id", F.lit(year).cast("int").alias("run_year"), status.alias("status"), F.coalesce("lines", F.lit(0)).alias("lines"), "content_key", "published_at"
+    )
+    # The history is read while new rows are added to it, so those are complete before the first is written.
+    rows.persist(StorageLevel.MEMORY_AND_DISK).write.mode("append").parquet(history)
+    rows.unpersist()
+
+
+def ingest_by_year(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
+    """One ingest run per calendar year (UTC) of publication, oldest first, on one lasting store.
+
+    Returns what became of every archive: ``archive_id, run_year, status, lines, copy_of``.  ``status`` is
+    ``ingested``, ``no_csv`` or ``unreadable``, ``lines`` the rows it added, and ``copy_of`` the first published
+    archive with the same content.  Entries and history stay under ``root``: archives that have a
+    history row are not read again, and a run stopped before it wrote its history goes on where it was.
+    """
+    years = [r[0] for r in archives.select(F.year("published_at")).distinct().collect()]  # one row for each year
+    for year in sorted(years):
+        _record_run(spark, archives, root, year)
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history") if years else spark.createDataFrame([], HISTORY_SCHEMA)
+    first = history.groupBy("content_key").agg(F.min(F.struct("published_at", "archive_id"))["archive_id"].alias("first_id"), F.count("*").alias("copies"))
+    copies = history.join(first.where("copies > 1"), "content_key", "left")
+    copy_of = F.when(F.col("first_id") != F.col("archive_id"), F.col("first_id"))
+    return copies.select("archive_id", "run_year", "status", "lines", copy_of.alias("copy_of"))

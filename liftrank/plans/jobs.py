@@ -30,7 +30,7 @@ from liftrank.operators.standards import strength_standards
 from liftrank.operators.trend import trend_line_points
 from liftrank.plans import reports
 from liftrank.plans.bests_job import build_personal_bests, refresh_if_stale
-from liftrank.plans.ingest import ingest_result_archives
+from liftrank.plans.ingest import ingest_by_year, ingest_result_archives
 from liftrank.plans.fallback import load_bests
 from liftrank.plans.merge import merge_late_entries, withdraw_entries
 from liftrank.plans.versions import bests_changes, upkeep_runs, version_log
@@ -132,8 +132,13 @@ def sampled_distribution_report_job(spark: SparkSession, folder: str) -> DataFra
     return reports.sampled_distribution_report(bests_of(spark, folder))
 
 
-def relationship_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.relationship_report(bests_of(spark, folder))
+def relationship_report_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Trend lines of the cohort; the chart's sampled ``points`` and ``trend_lines`` are stored beside them in ``state``."""
+    bests, root = bests_of(spark, folder), state or run_dir(spark, "relationship")
+    fits = hold(reports.relationship_report(bests))
+    reports.relationship_sample(bests).write.parquet(f"{root}/points")
+    trend_line_points(fits).write.parquet(f"{root}/trend_lines")
+    return fits
 
 
 def trend_line_points_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,8 +189,12 @@ def intake_probes_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def comparison_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.comparison_report(bests_of(spark, folder), probes_of(spark, folder))
+def comparison_report_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every probe's standing; its ``status`` line, ``histograms`` and ``trends`` are stored beside it in ``state``."""
+    tables, root = reports.comparison_tables(bests_of(spark, folder), probes_of(spark, folder)), state or run_dir(spark, "comparison")
+    for name in ("status", "histograms", "trends"):
+        tables[name].write.parquet(f"{root}/{name}")
+    return tables["standing"]
 
 
 def probe_standing_in_own_class_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +239,10 @@ def ingest_result_archives_job(spark: SparkSession, folder: str, state: str | No
     return ingest_result_archives(spark, read_table(spark, folder, "result_archives"), state or run_dir(spark, "archives"))
 
 
+def archive_ingest_history_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return ingest_by_year(spark, read_table(spark, folder, "result_archives"), state or run_dir(spark, "archive-history"))
+
+
 def merge_late_entries_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return merge_late_entries(spark, entries_of(spark, folder), state or run_dir(spark, "merge"))
 

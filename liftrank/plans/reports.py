@@ -329,6 +329,26 @@ def probe_trends(bests: DataFrame, clean_probes: DataFrame, preset: Preset = POW
     return filters.select("probe_id", "filter_id").join(per, "filter_id").select("probe_id", *TREND_COLUMNS)
 
 
+def _cohort_panels(bests: DataFrame, filters: DataFrame, preset: Preset) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cells that the filters' cohorts are made of, and each filter's histograms and trend lines."""
+    cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
+    cells = hold(cells)
+    return cells, _filter_histograms(cells, fc, preset), _filter_trends(cells.where(F.col("bodyweight") > 0), fc, preset)
+
+
+def comparison_tables(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None, preset: Preset = POWERLIFTING) -> dict[str, DataFrame]:
+    """All that the comparison shows, one table each: ``standing``, ``status``, ``histograms`` and ``trends``."""
+    filters = probe_filters(clean_probes)
+    cells, histograms, trends = _cohort_panels(bests, filters, preset)
+    of_probe = lambda panels, columns: filters.select("probe_id", "filter_id").join(panels, "filter_id").select("probe_id", *columns)
+    return {
+        "standing": comparison_report(bests, clean_probes, preset=preset, cells=cells),
+        "status": cohort_summary(bests, clean_probes, refreshed_at),
+        "histograms": of_probe(histograms, HIST_COLUMNS),
+        "trends": of_probe(trends, TREND_COLUMNS),
+    }
+
+
 def probe_dashboard(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None, preset: Preset = POWERLIFTING) -> DataFrame:
     """The whole answer to each form submission: eight rows, one per lift and metric.
 
@@ -338,15 +358,14 @@ def probe_dashboard(bests: DataFrame, clean_probes: DataFrame, refreshed_at=None
     made once and serve all parts, and panels are made once for each distinct filter.
     """
     filters = probe_filters(clean_probes)
-    cells, fc = _filter_rows(bests, filters, need_bodyweight=False)
-    cells = hold(cells)
+    cells, histograms, trends = _cohort_panels(bests, filters, preset)
     panel = ["filter_id", "lift", "metric"]
 
     def listed(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
         return rows.groupBy(*panel).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))  # bounded by sexes and bins
 
-    histograms = listed(_filter_histograms(cells, fc, preset), HIST_COLUMNS[2:], "histogram")
-    trends = listed(_filter_trends(cells.where(F.col("bodyweight") > 0), fc, preset), TREND_COLUMNS[2:], "trends")
+    histograms = listed(histograms, HIST_COLUMNS[2:], "histogram")
+    trends = listed(trends, TREND_COLUMNS[2:], "trends")
     standing = comparison_report(bests, clean_probes, preset=preset, cells=cells)
     about = filters.select("probe_id", "filter_id", "sex", "bodyweight").join(cohort_summary(bests, clean_probes, refreshed_at), "probe_id")
     rows = standing.join(about, "probe_id").join(histograms, panel, "left").join(trends, panel, "left")

@@ -16,6 +16,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -45,41 +46,47 @@ UNREADABLE = (
 )
 
 
-def _decode_one(archive_id: int, content: bytes) -> list[dict]:
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        member = next((i for i in zf.infolist() if i.filename.endswith(".csv")), None)
-        if member is None:
-            return [{"archive_id": archive_id, "line": None, "reason": "no_csv_member"}]
-        text = zf.read(member).decode("utf-8-sig")
-    except UNREADABLE as exc:
-        return [{"archive_id": archive_id, "line": None, "reason": f"unreadable: {type(exc).__name__}"}]
-    try:
-        return _parse_csv(archive_id, text)
-    except csv.Error as exc:
-        return [{"archive_id": archive_id, "line": None, "reason": f"unreadable_csv: {exc}"}]
+#: Rows that leave the decoder at once; a large archive is never held as rows.
+BATCH_ROWS = 10_000
+
 
+def _records(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list[str]]:
+    """The member's CSV records, unpacked while they are read."""
+    csv.field_size_limit(max(csv.field_size_limit(), min(member.file_size, sys.maxsize)))  # a field may be as long as its file
+    with archive.open(member) as packed:
+        yield from csv.reader(io.TextIOWrapper(packed, encoding="utf-8-sig", newline=""))
 
-def _parse_csv(archive_id: int, text: str) -> list[dict]:
-    rows = []
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # a field may be as long as its file
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return rows
+
+def _entries(archive_id: int, records: Iterator[list[str]]) -> Iterator[dict]:
+    header = next(records, [])
     index = {name: i for i, name in reversed(list(enumerate(header)))}
-    line = 0
-    for rec in reader:
-        if not rec:
-            continue
-        line += 1
-        row = {"archive_id": archive_id, "line": line, "reason": None}
-        for f in ARCHIVE_FIELDS:
-            i = index.get(f)
-            v = rec[i] if i is not None and i < len(rec) else None
-            row[f] = v if v != "" else None
-        rows.append(row)
-    return rows
+    for line, record in enumerate(filter(None, records), 1):
+        cells = ((f, index.get(f)) for f in ARCHIVE_FIELDS)
+        yield {"archive_id": archive_id, "line": line, **{f: (record[i] or None) if i is not None and i < len(record) else None for f, i in cells}}
+
+
+def _decode_one(archive_id: int, content: bytes) -> Iterator[list[dict]]:
+    """One archive's rows in batches, or one row that says why it has none.
+
+    It is read twice: a fault anywhere in the file must show before any of its rows has left.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        member = next((i for i in archive.infolist() if i.filename.endswith(".csv")), None)
+        if member is None:
+            yield [{"archive_id": archive_id, "reason": "no_csv_member"}]
+            return
+        for _ in _records(archive, member):
+            pass
+    except csv.Error as exc:
+        yield [{"archive_id": archive_id, "reason": f"unreadable_csv: {exc}"}]
+        return
+    except UNREADABLE as exc:
+        yield [{"archive_id": archive_id, "reason": f"unreadable: {type(exc).__name__}"}]
+        return
+    rows = _entries(archive_id, _records(archive, member))
+    while batch := list(islice(rows, BATCH_ROWS)):
+        yield batch
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +95,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         + [(f, pa.string()) for f in ARCHIVE_FIELDS]
     )
     for batch in batches:
-        ids = batch.column("archive_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for aid, content in zip(ids, contents):
-            yield pa.RecordBatch.from_pylist(_decode_one(int(aid), bytes(content) if content is not None else b""), schema=schema)
+        for aid, content in zip(batch.column("archive_id"), batch.column("content"), strict=True):
+            for rows in _decode_one(aid.as_py(), content.as_py() or b""):
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def decode_archives(archives: DataFrame) -> DataFrame:

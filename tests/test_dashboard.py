@@ -40,3 +40,14 @@ def test_probes_without_any_lifter_keep_their_rows(spark, sf0001):
     board = reports.probe_dashboard(bests, probes)
     assert board.count() == 8 * probes.count() and board.where(F.size("histogram") > 0).count() == 0
     release_cached()
+
+
+def test_reports_store_their_other_tables(spark, sf0001, tmp_path):
+    jobs.comparison_report_job(spark, sf0001, f"{tmp_path}/c")
+    jobs.relationship_report_job(spark, sf0001, f"{tmp_path}/r")
+    rows = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("c/status", "c/histograms", "c/trends", "r/points", "r/trend_lines")}
+    assert rows["c/status"].count() == jobs.probes_of(spark, sf0001).count()
+    assert rows["c/histograms"].columns == ["probe_id", *reports.HIST_COLUMNS] and rows["c/trends"].columns == ["probe_id", *reports.TREND_COLUMNS]
+    assert rows["r/trend_lines"].count() % 100 == 0 < rows["r/trend_lines"].count()
+    assert {"series", "x", "y"} <= set(rows["r/points"].columns) and all(df.count() for df in rows.values())
+    release_cached()

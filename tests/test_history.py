@@ -85,3 +85,29 @@ def test_bests_from_archives_break_ties_by_archive_and_line(spark, tmp_path):
     assert found["Bob"].Sex is None and len(found) == 2
     quarantined = spark.read.parquet(f"{tmp_path}/state/ingest/quarantine").select("archive_id", F.left("reason", F.lit(10))).collect()
     assert [tuple(r) for r in quarantined] == [(4, "unreadable")]
+
+
+def test_archive_history(spark, sf001, tmp_path):
+    archives = spark.read.parquet(f"{sf001}/result_archives.parquet")
+    root = f"{tmp_path}/state"
+    found = {r.archive_id: r for r in jobs.archive_ingest_history_job(spark, sf001, root).collect()}
+    given = sorted(archives.collect(), key=lambda r: (r.published_at, r.archive_id))
+    assert set(found) == {r.archive_id for r in given}
+    first: dict[bytes, int] = {}
+    for r in given:
+        got = found[r.archive_id]
+        try:
+            names = zipfile.ZipFile(io.BytesIO(r.content)).namelist()
+            status = "ingested" if any(n.endswith(".csv") for n in names) else "no_csv"
+        except zipfile.BadZipFile:
+            status = "unreadable"
+        original = first.setdefault(bytes(r.content), r.archive_id)
+        assert (got.run_year, got.status, got.copy_of) == (r.published_at.year, status, None if original == r.archive_id else original)
+        assert got.lines > 0 if status == "ingested" else got.lines == 0
+    assert {r.copy_of for r in found.values()} != {None}
+    entries = spark.read.parquet(f"{root}/entries")
+    rows = entries.count()
+    assert sum(r.lines for r in found.values()) == rows == jobs.ingest_result_archives_job(spark, sf001).count()
+    # The same runs again add neither entries nor history.
+    assert len(jobs.archive_ingest_history_job(spark, sf001, root).collect()) == len(given)
+    assert spark.read.parquet(f"{root}/entries").count() == rows and spark.read.parquet(f"{root}/history").count() == len(given)
