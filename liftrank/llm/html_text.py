@@ -4,7 +4,8 @@ A page is read as blocks of text, each with the path of tags from the root to th
 holds it.  Blocks on one path are judged together: how much text and how much punctuation they
 hold on average.  These ratios are smoothed over paths that follow each other in the page, fused
 with the ratio of the container around the path, and paths above a share of the best are content.
-Where the page marks its article, all of that is content.
+Where the page marks articles, each is the container of all its paths and rated by its best one, so that
+its short list items and table cells stay, and text outside them has no container to speak for it.
 Elements whose tag never holds the article are left out beforehand.  A class, id or role that names
 such a part only counts where the element holds no more than half of the article's text, as the same
 words also name layouts around it.
@@ -15,7 +16,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 #: A path is content if its score is at least this share of the page's best.
 THRESHOLD = 0.15
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]{0,9999}"|'[^']{0,9999}'|["'])*+)>|<[!?][^<>]*>""", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)|<[!?][^<>]*>", re.S)
+#: What may end a tag, or start a value in which ">" does not.
+_IN_TAG = re.compile(r"""=\s*(["'])|[<>]""")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -50,12 +54,16 @@ _SCOPES = frozenset("ul ol dl table select".split())
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    #: The tag path's number; 0 is the page itself.
+    path: int
     text: str
+    #: The innermost marked article around the text; 0 for none.
+    article: int = 0
 
 
 class _Open(NamedTuple):
     name: str
+    path: int = 0
     apart: bool = False
     #: Numbers of the innermost article and the innermost labelled element around the text; 0 for none.
     article: int = 0
@@ -63,6 +71,53 @@ class _Open(NamedTuple):
     link: bool = False
 
 
+class _Stack:
+    """The open elements, with the places of each name, so that deep pages take no longer to search."""
+
+    def __init__(self) -> None:
+        self.elements: list[_Open] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+        self._scopes: list[int] = []
+
+    def push(self, element: _Open) -> None:
+        self._places[element.name].append(len(self.elements))
+        if element.name in _SCOPES:
+            self._scopes.append(len(self.elements))
+        self.elements.append(element)
+
+    def cut(self, depth: int) -> bool:
+        """Close all elements from ``depth`` on; whether one of them was a block."""
+        block = False
+        while len(self.elements) > depth:
+            name = self.elements.pop().name
+            self._places[name].pop()
+            if name in _SCOPES:
+                self._scopes.pop()
+            block |= name not in _INLINE
+        return block
+
+    def last(self, name: str) -> int | None:
+        return self._places[name][-1] if self._places[name] else None
+
+    def ended_by(self, name: str) -> int | None:
+        """The outermost element that an opening tag ends, up to the nearest list or table."""
+        scope = self._scopes[-1] + 1 if self._scopes else 0
+        after = ((places, bisect_left(places, scope)) for places in (self._places[n] for n in _ENDS.get(name, {"p"})))
+        return min((places[k] for places, k in after if k < len(places)), default=None)
+
+
+def _tag_end(page: str, at: int, last_quotes: dict[str, int]) -> int | None:
+    """Where a tag's attributes end, quoted values of any length included; None if it is no whole tag."""
+    while found := _IN_TAG.search(page, at):
+        quote = found[1]
+        if not quote:
+            return found.end() if found[0] == ">" else None
+        at = found.end()
+        if at <= last_quotes[quote]:
+            at = page.index(quote, at) + 1
+    return None
+
+
 class _Labelled(NamedTuple):
     """An element whose labels say that it may not belong to the article."""
 
@@ -93,79 +148,89 @@ def _kept(labelled: list[_Labelled], chars: Counter[tuple[int, int]], headlines:
     return kept
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The page's text outside elements set apart, block by block, with each block's tag path."""
-    found: list[tuple[tuple[str, ...], list[tuple[int, str]]]] = []
+def text_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """The page's text outside elements set apart, block by block, and the path around each tag path."""
+    found: list[tuple[int, int, list[tuple[int, str]]]] = []
     parts: list[tuple[int, str]] = []  # each with its labelled element
     page_itself = _Open("")
-    stack: list[_Open] = []
+    stack = _Stack()
+    paths: dict[tuple[int, str], int] = {}
+    around_path = [0]
     articles = 0
     labelled = [_Labelled(0, ("", frozenset()))]
     chars: Counter[tuple[int, int]] = Counter()
     headlines: set[int] = set()
+    innermost = lambda: stack.elements[-1] if stack.elements else page_itself
 
     def add(text: str) -> None:
-        around = stack[-1] if stack else page_itself
+        around = innermost()
         if text and not around.apart:
             parts.append((around.labelled, text))
             if not around.link:
                 chars[around.article, around.labelled] += len(text.strip())
 
-    def end_block() -> None:
+    def end_block(around: _Open) -> None:
         nonlocal parts
         if any(not text.isspace() for _, text in parts):
-            found.append((tuple(e.name for e in stack if e.name not in _INLINE), parts))
+            found.append((around.path, around.article, parts))
         parts = []
 
     def close(depth: int) -> None:
-        if any(e.name not in _INLINE for e in stack[depth:]):
-            end_block()
-        del stack[depth:]
+        around = innermost()
+        if stack.cut(depth):
+            end_block(around)
 
-    at = 0
+    at = start = 0  # text is added from start, tags are sought from at
+    last_quotes = {quote: page.rfind(quote) for quote in "\"'"}
     while tag := _TAG.search(page, at):
-        add(page[at : tag.start()])
-        at = tag.end()
+        end = _tag_end(page, tag.end(), last_quotes) if tag[2] else tag.end()
+        if end is None:
+            at = tag.end()
+            continue
+        add(page[start : tag.start()])
+        attributes = page[tag.end() : end - 1]
+        at = start = end
         if not tag[2]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), None)
-            if depth is not None:
+            if (depth := stack.last(name)) is not None:
                 close(depth)
             continue
+        closed = attributes.endswith("/")
         if name in _RAW:
-            if not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not closed:
+                raw_end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+                at = start = raw_end.end() if raw_end else len(page)
             continue
         if name not in _INLINE and name != "br":
-            scope = next((k + 1 for k in range(len(stack) - 1, -1, -1) if stack[k].name in _SCOPES), 0)
-            ended = _ENDS.get(name, ()) or {"p"}
-            depth = next((k for k in range(scope, len(stack)) if stack[k].name in ended), None)
-            if depth is not None:
+            if (depth := stack.ended_by(name)) is not None:
                 close(depth)
-            end_block()
+            end_block(innermost())
         elif name == "br":
             add(" ")
-        if name not in _VOID and not tag[3].endswith("/"):
-            around = stack[-1] if stack else page_itself
-            article, label = around.article, around.labelled
+        if name not in _VOID and not closed:
+            around = innermost()
+            article, label, path = around.article, around.labelled, around.path
             if name in _ARTICLE:
                 articles += 1
                 article = articles
             elif name == "h1":
                 headlines.add(label)
+            if name not in _INLINE:
+                path = paths.setdefault((around.path, name), len(around_path))
+                if path == len(around_path):
+                    around_path.append(around.path)
             apart = around.apart or (name in _APART and not (name == "header" and article))  # an article's own header holds its headline
-            if not apart and (words := _part_words(name, tag[3], article > 0)) is not None:
+            if not apart and (words := _part_words(name, attributes, article > 0)) is not None:
                 labelled.append(_Labelled(label, (name, words)))
                 label = len(labelled) - 1
-            stack.append(_Open(name, apart, article, label, around.link or name == "a"))
-    add(page[at:])
-    end_block()
+            stack.push(_Open(name, path, apart, article, label, around.link or name == "a"))
+    add(page[start:])
+    end_block(innermost())
     kept = _kept(labelled, chars, headlines)
-    texts = ((path, " ".join(html.unescape("".join(text for k, text in parts if kept[k])).split())) for path, parts in found)
-    return [Block(path, text) for path, text in texts if text]
+    texts = ((path, " ".join(html.unescape("".join(text for k, text in parts if kept[k])).split()), article) for path, article, parts in found)
+    return [Block(*block) for block in texts if block[1]], around_path
 
 
 def _part_words(name: str, attributes: str, in_article: bool) -> frozenset[str] | None:
@@ -177,34 +242,41 @@ def _part_words(name: str, attributes: str, in_article: bool) -> frozenset[str]
     return words if name == "form" or parts - ({"header"} if in_article else set()) else None
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """Score of each tag path, from its own ratios, its neighbours' and its container's."""
-    totals: dict[tuple[str, ...], list[int]] = {}
-    for path, text in blocks:
-        marks = len(_PUNCTUATION.findall(text))
-        for key in (path, (*path[:-1], "*")):  # the path, and all that its container holds
-            total = totals.setdefault(key, [0, 0, 0])
-            total[0] += 1
-            total[1] += len(text)
-            total[2] += marks
-    ratio = {key: math.log1p(chars / n) * (1 + math.log1p(marks / n)) for key, (n, chars, marks) in totals.items()}
-    paths = [p for p in totals if p[-1:] != ("*",)]
-    scores = {}
-    for k, path in enumerate(paths):
-        near = [ratio[p] for p in paths[max(0, k - 1) : k + 2] if p[:-1] == path[:-1]]
-        scores[path] = (sum(near) / len(near) + ratio[(*path[:-1], "*")]) / 2
+def _ratio(texts: list[str]) -> float:
+    """How much text and punctuation some blocks hold on average."""
+    marks = sum(len(_PUNCTUATION.findall(text)) for text in texts)
+    return math.log1p(sum(map(len, texts)) / len(texts)) * (1 + math.log1p(marks / len(texts)))
+
+
+def path_scores(blocks: list[Block], around_path: list[int]) -> dict[tuple[int, int], float]:
+    """Score of each path in each article, from its own ratio, its neighbours' and its container's."""
+    by_path: defaultdict[tuple[int, int], list[str]] = defaultdict(list)
+    by_container: defaultdict[tuple[int, int], list[str]] = defaultdict(list)
+    for path, text, article in blocks:
+        by_path[article, path].append(text)
+        by_container[article, around_path[path]].append(text)
+    ratio = {key: _ratio(texts) for key, texts in by_path.items()}
+    container = {key: _ratio(texts) for key, texts in by_container.items()}
+    best: defaultdict[int, float] = defaultdict(float)
+    for (article, _), value in ratio.items():
+        best[article] = max(best[article], value)
+    marked = any(best_of for article, best_of in best.items() if article)
+    paths, scores = list(ratio), {}
+    for k, (article, path) in enumerate(paths):
+        if marked and not article:
+            scores[article, path] = 0.0
+            continue
+        near = [ratio[a, p] for a, p in paths[max(0, k - 1) : k + 2] if a == article and around_path[p] == around_path[path]]
+        scores[article, path] = (sum(near) / len(near) + (best[article] if article else container[article, around_path[path]])) / 2
     return scores
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page in page order, joined by one space; empty for a null page."""
-    blocks = text_blocks(page or "")
-    # A marked article is the page's own word on where its text lies, short list items and table cells too.
-    if articles := [text for path, text in blocks if not _ARTICLE.isdisjoint(path)]:
-        return " ".join(articles)
-    scores = path_scores(blocks)
+    blocks, around_path = text_blocks(page or "")
+    scores = path_scores(blocks, around_path)
     least = THRESHOLD * max(scores.values(), default=0.0)
-    return " ".join(text for path, text in blocks if scores[path] >= least)
+    return " ".join(text for path, text, article in blocks if scores[article, path] and scores[article, path] >= least)
 
 
 def extract_main_text(page: Column) -> Column:

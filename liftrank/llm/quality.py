@@ -2,8 +2,8 @@
 
 One classifier sees the text's content: which characters it uses, how they follow each other, how
 often its words repeat.  The other sees what is known of the document around that: language,
-source, length and layout in lines.  Both start from the labelled documents.  In each round each
-one labels the unlabelled documents it is surest of, and those join what the other learns from.
+source, length and layout in lines.  Both start from the labelled documents.  In each round both score
+every document, and those that one is surest of join what the other learns from.
 Their scores are calibrated on labelled documents kept apart, and combined there.
 """
 
@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-#: At most so many labelled, and so many unlabelled, documents are learnt from.
+#: At most so many labelled documents are learnt from.
 SAMPLE = 6_000
-ROUNDS = 4
-#: Pseudo-labels that each view gives in a round, at most, and how sure it must be of them.
+ROUNDS = 3
+#: Documents that each view teaches the other in a round: the surest ones of all, and how sure it must be of them.
 SHARED_PER_ROUND = 500
 SURE = 0.95
 
@@ -93,33 +94,44 @@ class Model(NamedTuple):
     def score(self, content: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Probability of good quality from both views."""
         logits = np.c_[self.content.logit(content), self.around.logit(around)]
-        return 1 / (1 + np.exp(-self.combined.logit(logits).clip(-30, 30)))
+        return _chance(self.combined.logit(logits))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """Train on rows labelled 0 or 1 and on those labelled -1, which have no label yet.
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-logit.clip(-30, 30)))
 
-    Every fourth labelled row is kept apart to calibrate and combine the views.
+
+class CoTraining:
+    """Two classifiers that teach each other; starts from both views of documents labelled 0 or 1.
+
+    Every fourth of those is kept apart to calibrate and combine the views.
     """
-    known = np.flatnonzero(labels >= 0)
-    apart, learnt = known[::4], np.setdiff1d(known, known[::4])
-    if len(np.unique(labels[learnt])) < 2 or len(np.unique(labels[apart])) < 2:
-        apart = learnt = known  # too few labels to keep some apart
-    taught = [np.where(np.isin(np.arange(len(labels)), learnt), labels, -1) for _ in views]
-    fit = lambda k: fit_linear(views[k][taught[k] >= 0], taught[k][taught[k] >= 0])
-    models = [fit(0), fit(1)]
-    free = labels < 0
-    for _ in range(rounds):
-        for k, other in ((0, 1), (1, 0)):
-            # A view's own scores are made comparable first, on the rows kept apart.
-            scale = fit_linear(models[k].logit(views[k][apart])[:, None], labels[apart])
-            p = 1 / (1 + np.exp(-scale.logit(models[k].logit(views[k])[:, None]).clip(-30, 30)))
-            for label, sure in ((1, p), (0, 1 - p)):
-                fit_for = np.flatnonzero(free & (taught[other] < 0) & (sure >= SURE))
-                taught[other][fit_for[np.argsort(-sure[fit_for], kind="stable")][: SHARED_PER_ROUND // 2]] = label
-        models = [fit(0), fit(1)]
-    logits = np.c_[models[0].logit(views[0][apart]), models[1].logit(views[1][apart])]
-    return Model(models[0], models[1], fit_linear(logits, labels[apart]))
+
+    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> None:
+        apart, learnt = np.arange(len(labels)) % 4 == 0, np.arange(len(labels)) % 4 > 0
+        if len(np.unique(labels[learnt])) < 2 or len(np.unique(labels[apart])) < 2:
+            apart = learnt = np.ones(len(labels), bool)  # too few labels to keep some apart
+        self._apart = [v[apart] for v in views], labels[apart]
+        self._known = [(v[learnt], labels[learnt]) for v in views]
+        self._taught: list[dict[bytes, int]] = [{}, {}]
+        self._fit()
+
+    def _fit(self) -> None:
+        self.models = []
+        for (x, y), taught in zip(self._known, self._taught, strict=True):
+            more = np.frombuffer(b"".join(taught), np.float32).reshape(-1, x.shape[1])
+            self.models.append(fit_linear(np.concatenate([x, more]), np.append(y, list(taught.values()))))
+        views, labels = self._apart
+        logits = [m.logit(v) for m, v in zip(self.models, views, strict=True)]
+        # A view's own scores are made comparable before it is asked how sure it is.
+        self.scales = [fit_linear(z[:, None], labels) for z in logits]
+        self.model = Model(*self.models, fit_linear(np.c_[tuple(logits)], labels))
+
+    def learn(self, lessons: list[tuple[int, int, tuple[np.ndarray, np.ndarray]]]) -> None:
+        """Take in ``(view, label, views)`` of documents of whose label one view is sure, and fit again."""
+        for view, label, both in lessons:
+            self._taught[1 - view][both[1 - view].astype(np.float32).tobytes()] = label
+        self._fit()
 
 
 def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,29 +140,59 @@ def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndar
     return content, np.array([around_view(*row) for row in rows], np.float32).reshape(-1, AROUND)
 
 
+@F.arrow_udf(BinaryType())
+def _features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+    return pa.array([row.tobytes() for row in np.hstack(_views(texts, langs, sources))], pa.binary())
+
+
+def _split(features: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    x = np.frombuffer(b"".join(features), np.float32).reshape(len(features), CONTENT + AROUND)
+    return x[:, :CONTENT], x[:, CONTENT:]
+
+
+def _surest(docs: DataFrame, taught: CoTraining) -> list[tuple[int, int, tuple[np.ndarray, np.ndarray]]]:
+    """The documents that each view is surest to be good or poor, of all in ``docs``; at most ``SHARED_PER_ROUND`` a view."""
+    models, scales = taught.models, taught.scales
+
+    @F.arrow_udf("array<double>")
+    def chances(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+        views = _views(texts, langs, sources)
+        p = [_chance(s.logit(m.logit(v)[:, None])) for m, s, v in zip(models, scales, views, strict=True)]
+        return pa.array(np.stack(p, 1).tolist(), pa.list_(pa.float64()))
+
+    key = F.xxhash64("doc_id", "text").alias("key")
+    sure = lambda view, label: F.abs(F.col("p")[view] - (1 - label))
+    kinds = F.array(*[F.struct(F.lit(v).alias("view"), F.lit(y).alias("label"), sure(v, y).alias("sure")) for v in (0, 1) for y in (0, 1)])
+    judged = docs.select(key, chances("text", "lang", "source").alias("p")).select("key", F.explode(kinds).alias("of")).select("key", "of.*").where(F.col("sure") >= SURE)
+    rank = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.desc("sure"), "key"))
+    chosen = judged.withColumn("rank", rank).where(F.col("rank") <= SHARED_PER_ROUND // 2).select("key", "view", "label").collect()
+    wanted = docs.sparkSession.createDataFrame([(k,) for k in {r.key for r in chosen}], "wanted long")
+    rows = docs.select(key, "text", "lang", "source").join(F.broadcast(wanted), F.col("key") == F.col("wanted"))  # at most 2 * SHARED_PER_ROUND keys
+    x = {r.key: r.x for r in rows.dropDuplicates(["key"]).select("key", _features("text", "lang", "source").alias("x")).collect()}
+    return [(r.view, r.label, tuple(v[0] for v in _split([x[r.key]]))) for r in sorted(chosen)]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> Model | None:
-    """Learn from a bounded sample of labelled and of unlabelled documents.
+    """Learn from a bounded sample of the labelled documents, and from all documents through co-training.
 
     ``docs`` has ``doc_id, text, lang, source``; ``labels`` has ``doc_id`` and the label, where
-    values other than 0 and 1 count as none.  None if the labels are not of both kinds.
+    values other than 0 and 1, and ids with both, count as none.  None if the labels are not of both kinds.
+    ``docs`` is read twice in each round.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label")).dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
-    chosen = ids.where("label is not null").orderBy(order).limit(SAMPLE).union(ids.where("label is null").orderBy(order).limit(SAMPLE))
-
-    @F.arrow_udf("binary")
-    def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.hstack(_views(texts, langs, sources))], pa.binary())
-
-    picked = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")  # at most 2 * SAMPLE rows
-    rows = picked.select("doc_id", F.coalesce("label", F.lit(-1)).alias("label"), features("text", "lang", "source").alias("x")).collect()
-    rows.sort(key=lambda r: (r.doc_id, bytes(r.x)))
+    marked = labels.where(F.col(label_col).isin(0, 1)).groupBy("doc_id")
+    known = marked.agg(F.min(label_col).cast("int").alias("label"), F.max(label_col).alias("most")).where("label = most and doc_id is not null").drop("most")
+    ids = docs.select("doc_id").distinct().join(known, "doc_id")
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))  # at most SAMPLE rows
+    # Of texts that share an id, the first by hash stands for it.
+    picked = docs.select("doc_id", "text", "lang", "source").join(chosen, "doc_id").select("doc_id", "label", _features("text", "lang", "source").alias("x"))
+    rows = sorted(picked.groupBy("doc_id", "label").agg(F.min_by("x", F.xxhash64("x")).alias("x")).collect(), key=lambda r: r.doc_id)
     y = np.array([r.label for r in rows], int)
     if not {0, 1} <= set(y.tolist()):
         return None
-    x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(len(rows), -1)
-    return co_train((x[:, :CONTENT], x[:, CONTENT:]), y)
+    training = CoTraining(_split([r.x for r in rows]), y)
+    for _ in range(ROUNDS):
+        training.learn(_surest(docs, training))
+    return training.model
 
 
 def score_quality(text: Column, lang: Column, source: Column, model: Model | None) -> Column:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,16 @@ def test_hostile_markup_ends_quickly():
     assert main_text("<a" * 100_000) is not None
     assert main_text("<div>" * 3_000 + "deep") == "deep"
     assert main_text("<p x='" + "<b y=\"" * 5_000) is not None
+    began = time.process_time()
+    assert main_text("<div>" * 100_000 + "deep" + "<p>x</b></i>" * 50_000).startswith("deep")
+    assert main_text("<div>a" * 50_000).startswith("a a")
+    assert main_text("<ul><li><table><td>" * 20_000 + "cell") == "cell"
+    assert time.process_time() - began < 30
+
+
+def test_long_attributes_leave_no_trace():
+    assert main_text(f'<p title="{"x" * 200_000} > tail">hello world.</p>') == "hello world."
+    assert main_text("<p title=it's>one</p><p alt = 'a > b'>two</p>") == "one two"
 
 
 def test_column(spark):
