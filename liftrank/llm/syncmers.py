@@ -1,9 +1,10 @@
-"""Document fingerprints from closed syncmers over words.
+"""Document fingerprints from closed syncmers over words, and over characters too in short texts.
 
 A run of ``RUN`` words is an anchor when the smallest hash among the word pairs inside it
 belongs to its first or last pair.  Whether a run is chosen depends on its own words alone, so
 the same passage gives the same anchors wherever it stands, and about half of all runs are
-chosen.  A fingerprint keeps the ``SKETCH`` smallest anchor hashes of the whole text, whose
+chosen.  Texts of up to ``SHORT`` characters hold few runs of words, so runs of ``CHAR_RUN`` characters
+are chosen from them in the same way.  A fingerprint keeps the ``SKETCH`` smallest anchor hashes of the whole text, whose
 overlap estimates how much of their anchors two texts share.
 
 Everything is built-in expressions: no text leaves the JVM.
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = 5
+CHAR_RUN = 6
+SHORT = 500
 SKETCH = 128
 
 #: Scripts without spaces are read character by character.
@@ -28,28 +31,34 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def anchors(text: Column) -> Column:
-    """The chosen runs of a text as ``array<struct<position, hash>>``, positions counted in words.
-
-    A text in which no run is chosen, such as one of fewer than ``RUN`` words or a null one, has one
-    anchor for all of it.
-    """
-    text = F.coalesce(text, F.lit(""))
-    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))
+def _chosen(units: Column, run: int) -> Column:
+    """The closed syncmers of ``run`` units in an array of hashed units, as ``array<struct<position, hash>>``."""
 
-    def of_words(words: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(words[i], words[i + 1]))
+    def of_units(unit: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(0), F.size(unit) - 2), lambda i: F.xxhash64(unit[i], unit[i + 1]))
 
         def of_pairs(pair: Column) -> Column:
-            last = RUN - 2
+            last = run - 2
             edge = lambda i: F.least(pair[i], pair[i + last]) <= F.least(*(pair[i + k] for k in range(1, last)))
-            starts = F.filter(F.sequence(F.lit(0), F.size(words) - RUN), edge)
-            return F.transform(starts, lambda i: F.struct(i.alias("position"), F.xxhash64(*(words[i + k] for k in range(RUN))).alias("hash")))
+            starts = F.filter(F.sequence(F.lit(0), F.size(unit) - run), edge)
+            return F.transform(starts, lambda i: F.struct(i.alias("position"), F.xxhash64(*(unit[i + k] for k in range(run))).alias("hash")))
+
+        return F.when(F.size(unit) >= run, _with(pairs, of_pairs)).otherwise(F.array().cast("array<struct<position:int,hash:bigint>>"))
 
-        return F.when(F.size(words) >= RUN, _with(pairs, of_pairs))
+    return _with(units, of_units)
 
-    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(text).alias("hash")))
-    return _with(_with(hashes, of_words), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+
+def anchors(text: Column) -> Column:
+    """The chosen runs of a text as ``array<struct<position, hash>>``: those of words, then those of characters.
+
+    Positions count words and characters.  A text in which no run is chosen, such as a null one or one of a few
+    characters, has one anchor for all of it.
+    """
+    low = F.lower(F.coalesce(text, F.lit("")))
+    words = F.transform(F.regexp_extract_all(low, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    characters = F.when(F.length(low) <= SHORT, F.transform(F.split(low, ""), lambda c: F.xxhash64(F.lit("c"), c))).otherwise(F.array().cast("array<long>"))
+    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(low).alias("hash")))
+    return _with(F.concat(_chosen(words, RUN), _chosen(characters, CHAR_RUN)), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
 
 def fingerprint(text: Column) -> Column:

@@ -38,13 +38,13 @@ def test_edits_and_likeness(spark):
 
 
 def test_anchors_are_closed_and_free_of_context(spark):
-    shared = prose(3, 80)
+    shared = prose(3, 90)  # too long for runs of characters
     docs = spark.createDataFrame([(shared,), (f"{prose(4, 11)} {shared} {prose(5, 6)}",)], "text string")
     alone, inside = (r.a for r in docs.select(anchors(F.col("text")).alias("a")).collect())
-    assert 0.3 * 80 < len(alone) < 0.7 * 80
+    assert 0.3 * 90 < len(alone) < 0.7 * 90
     found = {(a.position, a.hash) for a in inside}
     assert all((a.position + 11, a.hash) in found for a in alone)
-    assert all(a.position + RUN <= 80 for a in alone)
+    assert all(a.position + RUN <= 90 for a in alone)
 
 
 def test_null_and_repeated_ids(spark):
@@ -59,3 +59,9 @@ def test_likeness_bounds_and_empty_table(spark):
     docs = spark.createDataFrame([(prose(1, 900), prose(1, 900)), (prose(1, 50), prose(2, 50)), ("", None)], "a string, b string")
     assert [r[0] for r in docs.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()] == [1.0, 0.0, 1.0]
     assert compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_texts_are_like_their_edited_copies(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    near = compare_with_edits(docs).where("n_chars >= 40").agg(F.min("near_edited"), F.count("*")).first()
+    assert near[0] > 0 and near[1] > 900
