@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ LASSO = 1e-4
 
 _SENTENCE = re.compile(r"[^.!?。！？\n]+")
 _WORD = re.compile(r"\w+")
+#: Counters of features while a model is learnt.
+_COUNTERS = 1 << 22
 #: Words whose scores a task remembers.
 _CACHED_WORDS = 300_000
 
@@ -61,24 +64,31 @@ class _Bag:
 
     def __init__(self, texts: Iterable[str]) -> None:
         known: dict[str, int] = {}
-        words, in_sentence, in_doc = [], [], []
+        words, in_sentence, in_doc = array("i"), array("i"), array("i")
         for doc, text in enumerate(texts):
             for sentence in _SENTENCE.findall(text.lower()):
                 if found := set(_WORD.findall(sentence)):
-                    words += [known.setdefault(w, len(known)) for w in sorted(found)]
-                    in_sentence += [len(in_doc)] * len(found)
+                    words.extend(known.setdefault(w, len(known)) for w in sorted(found))
+                    in_sentence.extend([len(in_doc)] * len(found))
                     in_doc.append(doc)
-        self.words, self.in_sentence, self.in_doc = (np.array(x, np.int64) for x in (words, in_sentence, in_doc))
+        self.words, self.in_sentence, self.in_doc = (np.array(x, np.int32) for x in (words, in_sentence, in_doc))
         self.n_words = len(known)
-        # A feature met in a few sentences tells more about those than about toxicity.
-        met, uses = Counter[str](), np.bincount(self.words, minlength=self.n_words).tolist()
-        for word, count in zip(known, uses, strict=True):
+        # A feature met in a few sentences tells more about those than about toxicity.  They are counted by hash,
+        # which saves the names of the many rare ones.
+        place = lambda feature: zlib.crc32(feature.encode()) % _COUNTERS
+        met, uses = array("i", bytes(4 * _COUNTERS)), np.bincount(self.words, minlength=self.n_words)
+        for word, count in zip(known, uses.tolist(), strict=True):
             for feature in word_features(word):
-                met[feature] += count
-        self.names = [f for f, count in met.items() if count >= LEAST_SENTENCES]
-        index = {f: k for k, f in enumerate(self.names)}
-        pairs = [(k, index[f]) for word, k in known.items() for f in word_features(word) if f in index]
-        self.in_word, self.features = np.array(pairs, np.int64).reshape(-1, 2).T
+                met[place(feature)] += count
+        index: dict[str, int] = {}
+        in_word, features = array("i"), array("i")
+        for k, word in enumerate(known):
+            for feature in word_features(word):
+                if met[place(feature)] >= LEAST_SENTENCES:
+                    in_word.append(k)
+                    features.append(index.setdefault(feature, len(index)))
+        self.names = list(index)
+        self.in_word, self.features = np.array(in_word, np.int32), np.array(features, np.int32)
 
 
 def train(texts: list[str], labels: np.ndarray, doc_weights: np.ndarray, steps: int = STEPS, lasso: float = LASSO) -> Model:
