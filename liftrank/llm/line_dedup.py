@@ -5,96 +5,127 @@ reaches the threshold must share a word among the first few of each (prefix filt
 words must be close (length filter), and where the shared word stands in each bounds how many they can
 share in all (positional filter).  Each line also carries 64 parities of its words' hashes, and no two
 lines differ in more of those than in words.  What passes is verified on the whole sets.  A line goes if
-an earlier line matches it, by document id and then by place.  Both joins only ask whether there is a
+an earlier line matches it, by document id and then by place.  All joins only ask whether there is a
 match, so they never make the pairs of a group.
 
 Equal lines are one before anything else, and only lines that have a candidate are read a second time.
-Everything is built-in expressions: no text leaves the JVM.
+Spark does all joining and grouping; numpy turns batches of lines into word sets inside the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
 #: Words are counted in so many hashed groups, which is all that the driver holds of them.
 COUNTERS = 1 << 16
-_HASH_BITS = 56
+#: Texts are split into words in parts of about so many bytes, which bounds a task's memory.
+_PART_BYTES = 1 << 22
 #: Lines with candidates are marked by hash in a fixed number of bits, in blocks of 4 KB: 8 MB in all.
 _MARK_BITS, _BLOCK_BITS = 26, 15
-
-
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), "[ \n]"), "")
+#: Columns with the parities of 256 groups of words, for lines that already have a candidate.
+_WIDE = ("wide0", "wide1", "wide2", "wide3")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, a key of the text, its place there, the line, and 128 bits that equal lines share."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.replace("line", F.lit(" ")) != "")
-    low = F.lower("line")
-    return lines.withColumn("node", F.struct(F.xxhash64(low).alias("a"), F.xxhash64(F.lit("b"), low).alias("b")))
-
-
-def _counter(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(COUNTERS - 1).cast("int")
-
-
-def rarity_classes(docs: DataFrame) -> Column:
-    """An array literal with a class for each counter: twice the logarithm of its count of words."""
-    counts = docs.select(F.explode(_words(F.col("text"))).alias("w")).groupBy(_counter(F.col("w")).alias("counter")).count()
-    classes = ["0"] * COUNTERS
-    for row in counts.selectExpr("counter", "int(2 * log2(count)) as class").collect():  # at most COUNTERS rows
-        classes[row["counter"]] = str(row["class"])
-    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
-
-
-def _rare_first(line: Column, classes: Column) -> Column:
-    """A line's distinct words as numbers that sort from rare to frequent."""
-
-    def number(word: Column) -> Column:
-        return F.shiftleft(classes[_counter(word)], _HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << _HASH_BITS) - 1))
-
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
-
-
-def _word_set(line: Column) -> Column:
-    """A line's distinct words as 32-bit hashes, of which two words of a pair of lines share one in a billion cases."""
-    return F.array_distinct(F.transform(_words(line), lambda word: F.shiftright(F.xxhash64(word), 32).cast("int")))
-
+    """Every line with a word, in lower case: ``doc_id``, a key of the text, its place there, and 128 bits that equal lines share."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line"))
+    return lines.where(F.ltrim("line") != "").withColumn("node", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit("b"), "line").alias("b")))
+
+
+def _hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For parts of ``texts``: how many texts, and for each word the number of its text in the part and a 64-bit hash."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _PART_BYTES
+    for start, stop in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(texts)]):
+        words = pc.split_pattern(texts.slice(start, stop - start), " ")
+        coded = words.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        real = codes != coded.dictionary.index("").as_py()
+        yield stop - start, pc.list_parent_indices(words).to_numpy()[real].astype(np.uint64), hashes[codes[real]]
+
+
+def rarity_classes(docs: DataFrame) -> np.ndarray:
+    """A class for each counter: twice the logarithm of its count of words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, hashes in _hashed_words(pc.replace_substring(batch.column(0), "\n", " ")):
+                counts += np.bincount((hashes % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    texts = docs.where(F.col("text").isNotNull()).select(F.lower("text").alias("text"))
+    classes = np.zeros(COUNTERS, np.uint64)
+    for row in texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():  # at most COUNTERS rows
+        classes[row["counter"]] = int(2 * np.log2(row["n"]))
+    return classes
+
+
+def _word_set(classes: np.ndarray) -> Callable[[Column], Column]:
+    """A function of lines that gives their distinct words as 32-bit hashes, from rare to frequent, and ``bits`` of the set.
+
+    ``bits`` tells for 64 groups of words whether the line has an odd number of them.  Sets of up to three words
+    match only equal ones, so there it is a hash of the whole set, which also makes up for the words' short hashes.
+    ``wide0`` to ``wide3`` tell the same for 256 groups.
+    """
 
-def _parities(words: Column) -> Column:
-    """64 bits: for each, whether an odd number of the words fall on it."""
-    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(word, 20).bitwiseAND(63).cast("int")))
-    return F.aggregate(words, F.lit(0).cast("long"), flip)
+    def convert(lines: pa.Array) -> pa.Array:
+        done = []
+        for n_lines, line, hashes in _hashed_words(lines):
+            key = (line << np.uint64(40)) | (classes[hashes % COUNTERS] << np.uint64(32)) | (hashes >> np.uint64(32))
+            order = np.argsort(key)
+            order = order[np.diff(key[order], prepend=~key[order[:1]]) != 0]
+            hashes, key = hashes[order], key[order]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(line[order].astype(np.int64), minlength=n_lines))])
+
+            def folded(values: np.ndarray) -> np.ndarray:
+                running = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(values)])
+                return running[ends[1:]] ^ running[ends[:-1]]
+
+            flips, quarter = np.uint64(1) << ((hashes >> np.uint64(16)) & np.uint64(63)), (hashes >> np.uint64(22)) & np.uint64(3)
+            wide = [folded(np.where(quarter == k, flips, np.uint64(0))) for k in range(4)]
+            few = np.diff(ends) <= 3
+            bits, wide[0] = np.where(few, folded(hashes), folded(flips)), np.where(few, folded(hashes), wide[0])
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key.astype(np.uint32).view(np.int32)))
+            done.append(pa.StructArray.from_arrays([words, *(pa.array(b.view(np.int64)) for b in (bits, *wide))], ["words", "bits", *_WIDE]))
+        return pa.concat_arrays(done) if done else pa.array([], pa.struct({"words": pa.list_(pa.int32())} | dict.fromkeys(["bits", *_WIDE], pa.int64())))
+
+    return F.arrow_udf(convert, f"struct<words: array<int>, bits: long, {', '.join(f'{name}: long' for name in _WIDE)}>")
+
+
+def _may_match(x: str, y: str, parities: tuple[str, ...] = ("bits",)) -> Column:
+    """Whether two sets' sizes ``n`` and ``parities`` let them reach the threshold."""
+    n_x, n_y, t = F.col(f"{x}.n"), F.col(f"{y}.n"), THRESHOLD
+    close = (n_x >= t * n_y - 1e-9) & (n_y >= t * n_x - 1e-9)
+    differ = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in parities), F.lit(0))
+    return close & (differ <= (1 - t) / (1 + t) * (n_x + n_y) + 1e-9)
 
 
-def _candidates(lines: DataFrame, classes: Column) -> DataFrame:
+def _candidates(lines: DataFrame, word_set: Callable[[Column], Column]) -> DataFrame:
     """``(word, a)`` for the words by which distinct lines meet a line that may match; ``a`` is half of the line's ``node``."""
-
-    def about(words: Column) -> Column:
-        first = F.slice(words, 1, F.floor((1 - THRESHOLD) * F.size(words) + 1e-9).cast("int") + 1)
-        return F.struct(first.alias("first"), F.size(words).alias("n"), _parities(words).alias("bits"))
-
+    sets = lines.select("node", word_set(F.col("line")).alias("set"))
+    n = F.size("set.words")
+    first = F.slice("set.words", 1, F.floor((1 - THRESHOLD) * n + 1e-9).cast("int") + 1)
     # Equal lines are one before their words are spread.
-    distinct = lines.select("node", _with(_rare_first(F.col("line"), classes), about).alias("of")).groupBy("node").agg(F.first("of").alias("of"))
+    distinct = sets.select("node", F.struct(n.alias("n"), "set.bits", first.alias("first")).alias("of")).groupBy("node").agg(F.first("of").alias("of"))
     spread = distinct.select(F.col("node.a").alias("a"), "of.n", "of.bits", F.posexplode("of.first").alias("before", "word"))
-    x, y, t = spread.alias("x"), spread.alias("y"), THRESHOLD
-    n_x, n_y = F.col("x.n"), F.col("y.n")
-    close = (n_x >= t * n_y - 1e-9) & (n_y >= t * n_x - 1e-9)
-    enough = F.least(n_x - F.col("x.before"), n_y - F.col("y.before")) >= t / (1 + t) * (n_x + n_y) - 1e-9
-    alike = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= (1 - t) / (1 + t) * (n_x + n_y) + 1e-9
-    met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.a") != F.col("y.a")) & close & enough & alike, "left_semi").select("word", "a").checkpoint()
-    # Words that the same lines share lead to the same pairs; the rarest of them is the first in common.
+    x, y, n_x, n_y = spread.alias("x"), spread.alias("y"), F.col("x.n"), F.col("y.n")
+    enough = F.least(n_x - F.col("x.before"), n_y - F.col("y.before")) >= THRESHOLD / (1 + THRESHOLD) * (n_x + n_y) - 1e-9
+    met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.a") != F.col("y.a")) & enough & _may_match("x", "y"), "left_semi")
+    met = met.select("word", "a").checkpoint()
+    # Words that the same lines share lead to the same pairs, so one of them will do.
     groups = met.groupBy("word").agg(F.count("*").alias("size"), F.bit_xor("a").alias("p"), F.bit_xor(F.xxhash64("a")).alias("q"))
-    return met.join(groups.groupBy("size", "p", "q").agg(F.min("word").alias("word")).select("word"), "word", "left_semi")
+    return met.join(groups.groupBy("size", "p", "q").agg(F.min("word").alias("word")).select("word"), "word", "left_semi").select("word", "a").checkpoint()
 
 
 def _marked(lines: DataFrame, met: DataFrame) -> DataFrame:
@@ -108,20 +139,33 @@ def _marked(lines: DataFrame, met: DataFrame) -> DataFrame:
     return placed.where(F.call_function("shiftright", byte, at.bitwiseAND(7)).bitwiseAND(1) == 1).select("a", *lines.columns)
 
 
-def _matched(lines: DataFrame, classes: Column) -> DataFrame:
-    """The first occurrence of every distinct line that a different, earlier line matches."""
-    met = _candidates(lines, classes).checkpoint()
-    whole = (
-        _marked(lines, met).groupBy("a", "node").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.first("line").alias("line"))
-        .select("a", "first", _word_set(F.col("line")).alias("words"))
-    )
-    side = met.join(whole, "a").select("word", "first", "words")
-    later, earlier, t = side.alias("l"), side.alias("e"), THRESHOLD
-    n_l, n_e = F.size("l.words"), F.size("e.words")
-    close = (n_l >= t * n_e - 1e-9) & (n_e >= t * n_l - 1e-9)
-    shared = F.size(F.array_intersect("l.words", "e.words"))
-    alike = (F.col("l.word") == F.col("e.word")) & (F.col("e.first") < F.col("l.first")) & close & (shared >= t / (1 + t) * (n_l + n_e) - 1e-9)
-    return later.join(earlier, alike, "left_semi").select("first").distinct()
+def _matched(lines: DataFrame, word_set: Callable[[Column], Column]) -> DataFrame:
+    """``node`` of every distinct line that a different, earlier line matches."""
+    met = _candidates(lines, word_set)
+
+    def occurrences(of: DataFrame) -> DataFrame:
+        found = _marked(lines, of).select("a", "node", F.struct("doc_id", "text_key", "place").alias("first"), word_set(F.col("line")).alias("set"))
+        return found.select("a", "node", "first", "set.*", F.size("set.words").alias("n"))
+
+    # Who has an earlier candidate, and who is one, shows without the sets, from more parities than before.
+    known = occurrences(met).groupBy("a", "node").agg(F.min("first").alias("first"), *(F.first(c).alias(c) for c in ("n", *_WIDE)))
+    keys = met.join(known.drop("node"), "a").checkpoint()
+    l, e = keys.alias("l"), keys.alias("e")
+    earlier = (F.col("l.word") == F.col("e.word")) & (F.col("l.a") != F.col("e.a")) & (F.col("e.first") < F.col("l.first"))
+    later = l.join(e, earlier & _may_match("l", "e", _WIDE), "left_semi").checkpoint()
+    roles = later.union(e.join(later.alias("l"), earlier & _may_match("l", "e", _WIDE), "left_semi")).select("word", "a").distinct().checkpoint()
+    sets = occurrences(roles).groupBy("a", "node").agg(F.min("first").alias("first"), *(F.first(c).alias(c) for c in ("n", "wide0", "words"))).checkpoint()
+
+    # Nearly all of them match under any one of their words; only the others send their sets under all words.
+    shared = F.size(F.array_intersect("l.words", "e.words")) >= THRESHOLD / (1 + THRESHOLD) * (F.col("l.n") + F.col("e.n")) - 1e-9
+    earlier = earlier & (F.col("l.node") != F.col("e.node")) & _may_match("l", "e", ("wide0",)) & shared
+    found = None
+    for asked in (later.groupBy("a").agg(F.min("word").alias("word")), later):
+        words = (asked if found is None else asked.join(found, "a", "left_anti")).select("word").distinct()
+        side = sets.join(roles.join(words, "word", "left_semi"), "a")
+        matches = side.alias("l").join(side.alias("e"), earlier, "left_semi").select("a", "node").distinct().checkpoint()
+        found = matches if found is None else found.union(matches)
+    return found.select("node")
 
 
 def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -129,9 +173,9 @@ def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
     occurrence = F.struct("doc_id", "text_key", "place")
-    matched = _matched(lines, rarity_classes(texts)).withColumn("matched", F.lit(True))
+    matched = _matched(lines, _word_set(rarity_classes(texts))).withColumn("matched", F.lit(True))
     nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies"))
-    judged = nodes.join(matched, nodes["first"].eqNullSafe(matched["first"]), "left").select("node", nodes["first"], "copies", "matched").where("copies > 1 or matched")
+    judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
     gone = lines.select("doc_id", "text_key", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
     return gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
