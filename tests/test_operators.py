@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from liftrank.operators.histogram import histogram
+from liftrank.functions.rank_counts import band_counts
 from liftrank.operators.ranking import band_count_at_or_below, count_at_or_below
 from liftrank.operators.sampling import sample_exact, sample_stratified
 from liftrank.operators.trend import trend_fit, trend_line_points
@@ -110,3 +112,22 @@ def test_samples_are_exact_distinct_and_partition_independent(spark):
     c = sample_exact(df, ["Name", "Sex"], 1234, seed=10)
     assert c.exceptAll(a).count() > 0
     assert sample_exact(df, ["Name", "Sex"], 10_000).count() == 8000
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_band_counts_by_cell_match_brute_force(seed):
+    rnd = random.Random(seed)
+    # made-up points and questions: some share several cells, some none; ties and missing values occur
+    def rows(n):
+        return [
+            {"at": i, "cells": sorted(rnd.sample(range(5), rnd.randint(0, 3))), "x": float(rnd.randint(60, 75)), "kg": rnd.choice([None, *map(float, range(9))])}
+            for i in range(n)
+        ]
+
+    schema = pa.schema([("at", pa.int64()), ("cells", pa.list_(pa.int32())), ("x", pa.float64()), ("kg", pa.float64())])
+    points, questions = rows(300), rows(80)
+    found = band_counts(*(pa.Table.from_pylist(r, schema=schema) for r in (points, questions)), ["kg"], ["at"], 5.0).to_pylist()
+    for q, got in zip(questions, found, strict=True):
+        peers = [p["kg"] for p in points for c in p["cells"] if c in q["cells"] and abs(p["x"] - q["x"]) <= 5]
+        at_most = 0 if q["kg"] is None else sum(v is not None and v <= q["kg"] for v in peers)
+        assert got == {"at": q["at"], "band_n": len(peers), "kg_le": at_most}
