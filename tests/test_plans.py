@@ -62,3 +62,8 @@ def test_positive_measure_filter_reaches_the_scan(spark, sf0001):
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
     assert "Or(" in pushed and "GreaterThan(Best3SquatKg,0.0)" in pushed
+
+
+def test_trend_residuals_join_lines_by_filter_not_by_probe(spark, sf0001):
+    plan = _plan(reports.probe_trend_residual(jobs.bests_of(spark, sf0001), jobs.probes_of(spark, sf0001)))
+    assert "Join [filter_id" in plan and "Join [probe_id" not in plan
