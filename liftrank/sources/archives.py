@@ -125,8 +125,8 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def with_entry_order(rows: DataFrame) -> DataFrame:
-    """Archive rows with a ``row_id`` that orders them by archive, then line: 2^31 lines for each of 2^32 archives.
+    """Archive rows with a ``row_id`` that grows with the archive, then the line, whatever numbers archives have.
 
-    Ids beyond that fail the job with an overflow, as Spark's ANSI arithmetic does.
+    It orders these rows among themselves only: with more archives, the same row may get another one.
     """
-    return rows.withColumn("row_id", F.col("archive_id") * F.lit(1 << 31) + F.col("line"))
+    return rows.sort("archive_id", "line").withColumn("row_id", F.monotonically_increasing_id())

@@ -15,6 +15,7 @@ from liftrank.operators.standards import order_statistics
 from liftrank.plans import jobs
 from liftrank.plans.versions import bests_changes, upkeep_runs
 from liftrank.preset import LIFTS, MEASURE
+from liftrank.sources.archives import with_entry_order
 
 
 def _same(a, b):
@@ -87,6 +88,12 @@ def test_bests_from_archives_break_ties_by_archive_and_line(spark, tmp_path):
     assert [tuple(r) for r in quarantined] == [(4, "unreadable")]
 
 
+def test_entry_order_holds_for_any_archive_number(spark):
+    places = [(-5, 2), (7, 1), (7, 2), (1 << 40, 1), ((1 << 63) - 1, 3)]
+    rows = spark.createDataFrame(places[::-1], "archive_id long, line long").repartition(3)
+    assert [(r.archive_id, r.line) for r in sorted(with_entry_order(rows).collect(), key=lambda r: r.row_id)] == places
+
+
 def test_archive_history(spark, sf001, tmp_path):
     archives = spark.read.parquet(f"{sf001}/result_archives.parquet")
     root = f"{tmp_path}/state"
