@@ -13,14 +13,18 @@ from liftrank.preset import ENTRY_NUMBER_COLUMNS, ENTRY_TEXT_COLUMNS
 ENTRY_CSV_COLUMNS = ("row_id", *ENTRY_TEXT_COLUMNS, *ENTRY_NUMBER_COLUMNS)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path`` by their first line."""
+def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files under ``path`` by their first line and whether a quoted field goes over a line's end.
+
+    Where one does, the line that it begins in has an odd number of quotes.
+    """
     start = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), start.alias("start"), "value")
-    files: dict[str, list[str]] = {}
-    for r in lines.groupBy("file").agg(F.min_by("value", "start").alias("header")).collect():  # one row for each file
-        files.setdefault(r["header"], []).append(unquote(r["file"]))
-    return {header: sorted(files[header]) for header in sorted(files)}
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    files: dict[tuple[str, bool], list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "start").alias("header"), F.max(odd).alias("broken")).collect():  # one row for each file
+        files.setdefault((r["header"], r["broken"]), []).append(unquote(r["file"]))
+    return {layout: sorted(files[layout]) for layout in sorted(files)}
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -28,19 +32,19 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Files may differ in the order and choice of their columns; what a file lacks is null.  Spark
     binds the columns of one read by position, so files are read together only where their headers
-    are equal.  RFC 4180 quoting (doubled quotes), UTF-8, spaces kept, an empty field null.  Quoted
-    line breaks keep a file from being split: one task reads it whole.
+    are equal.  RFC 4180 quoting (doubled quotes), UTF-8, spaces kept, an empty field null.  Large
+    files are split among tasks, but for those with quoted line breaks: one task reads such a file whole.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )
-    tables = [reader.csv(files) for files in _files_by_header(spark, path).values()] or [reader.csv(path)]
+    layouts = _files_by_layout(spark, path).items()
+    tables = [reader.option("multiLine", broken).csv(files) for (_, broken), files in layouts] or [reader.csv(path)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 

@@ -181,3 +181,20 @@ def test_archive_with_a_very_long_field_is_ingested(spark, tmp_path):
     archives = spark.createDataFrame([(1, bytearray(content.getvalue()))], "archive_id long, content binary")
     assert [r.TotalKg for r in ingest_result_archives(spark, archives, str(tmp_path / "in")).orderBy("line").collect()] == [500.0, 400.0]
     assert ingest_result_archives(spark, archives, str(tmp_path / "in")).count() == 2
+
+
+def test_large_csv_is_split_unless_a_field_has_line_breaks(spark, tmp_path):
+    names = [f'N "{i}", Jr' for i in range(2000)]  # made-up lifters
+    line = lambda name: '"' + name.replace('"', '""') + '",100'
+    for folder, rows in (("plain", names), ("broken", [*names, "Two\nlines"])):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "r.csv").write_text("\n".join(["Name,TotalKg", *map(line, rows)]) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "8192")
+    try:
+        plain, broken = (scan_csv_typed(spark, str(tmp_path / folder)) for folder in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 1 and broken.rdd.getNumPartitions() == 1
+        assert sorted(r.Name for r in plain.collect()) == sorted(names)
+        assert sorted(r.Name for r in broken.collect()) == sorted([*names, "Two\nlines"])
+    finally:
+        spark.conf.unset(size)
