@@ -2,7 +2,11 @@
 
 from liftrank.operators.bests import personal_bests, typed_entries
 from liftrank.operators.cohort import filter_cohort
+from liftrank.operators import ranking
+from liftrank.operators.probes import probe_filters
+from liftrank.operators.ranking import release_cached
 from liftrank.plans import jobs, reports
+from liftrank.preset import POWERLIFTING
 from liftrank.sources.archives import decode_archives
 from liftrank.sources.snapshot import write_bucketed
 
@@ -67,3 +71,11 @@ def test_positive_measure_filter_reaches_the_scan(spark, sf0001):
 def test_trend_residuals_join_lines_by_filter_not_by_probe(spark, sf0001):
     plan = _plan(reports.probe_trend_residual(jobs.bests_of(spark, sf0001), jobs.probes_of(spark, sf0001)))
     assert "Join [filter_id" in plan and "Join [probe_id" not in plan
+
+
+def test_cohort_rows_are_not_kept(spark, sf0001):
+    bests, filters = jobs.bests_of(spark, sf0001), probe_filters(jobs.probes_of(spark, sf0001))
+    release_cached()
+    reports._cohort_panels(bests, filters, POWERLIFTING)
+    assert all("value" not in df.columns for df in ranking._HELD)
+    release_cached()
