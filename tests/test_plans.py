@@ -73,6 +73,17 @@ def test_trend_residuals_join_lines_by_filter_not_by_probe(spark, sf0001):
     assert "Join [filter_id" in plan and "Join [probe_id" not in plan
 
 
+def test_copies_of_values_for_each_filter_are_not_shuffled(spark, sf0001):
+    bests, filters = jobs.bests_of(spark, sf0001), probe_filters(jobs.probes_of(spark, sf0001))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = _plan(reports._cohort_panels(bests, filters, POWERLIFTING)[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_cohort_rows_are_not_kept(spark, sf0001):
     bests, filters = jobs.bests_of(spark, sf0001), probe_filters(jobs.probes_of(spark, sf0001))
     release_cached()
