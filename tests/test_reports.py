@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftrank.operators.probes import intake_probes
 from liftrank.operators.ranking import release_cached
+from liftrank.operators.sampling import sample_stratified, sample_unions
 from liftrank.plans import jobs, reports
 from liftrank.preset import Preset
 
@@ -86,3 +87,16 @@ def test_relationship_sample_cap_and_labels(spark, sf001):
         assert n <= 300 + sexes and n <= full[k]
     labels = {r.series for r in pts.select("series").distinct().collect()}
     assert labels <= {"Male Lifters", "Female Lifters", "Mx Lifters", None}
+
+
+def test_slices_that_share_rows_are_sampled_like_separate_ones(spark):
+    rows = spark.range(3000).selectExpr(
+        "concat('n', id) as Name", "if(id % 3 = 0, 'F', if(id % 50 = 1, null, 'M')) as Sex", "id % 4 as cell", "cast(id % 700 as double) as value"
+    )
+    members = spark.createDataFrame([("a", 0), ("a", 1), ("b", 1), ("c", 0), ("c", 1), ("c", 2), ("c", 3), ("d", 9)], "u string, cell bigint")
+    sample, slices = sample_unions(rows, members, "u", ["cell"], ["Name", "Sex"], 800, seed=5)
+    got = sample.join(slices, "slice").select("u", "value")
+    want = sample_stratified(rows.join(members, "cell"), ["Name", "Sex"], 800, seed=5, slices=["u"]).select("u", "value")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {(r.u, r.n) for r in slices.collect()} == {(r.u, r["count"]) for r in want.groupBy("u").count().collect()}
+    release_cached()
