@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,7 +10,7 @@ from liftrank.operators.probes import intake_probes
 from liftrank.operators.ranking import release_cached
 from liftrank.plans.ingest import ingest_result_archives
 from liftrank.plans.merge import merge_entries
-from liftrank.plans.reports import comparison_report
+from liftrank.plans.reports import comparison_report, ranked_lifters
 from liftrank.preset import BESTS_COLUMNS, POWERLIFTING, Preset
 from liftrank.sources.snapshot import SnapshotStore
 
@@ -74,7 +75,7 @@ def stream_probe_standing(
     files_per_batch: int = 1,
     preset: Preset = POWERLIFTING,
 ) -> DataFrame:
-    """Rank arriving form submissions against a fixed bests snapshot.
+    """Rank arriving form submissions against a fixed bests snapshot, which is prepared once for all batches.
 
     Each batch's standing rows go to ``<results>/epoch=<n>``, overwritten if the
     batch is replayed, so every probe is answered exactly once.
@@ -84,9 +85,18 @@ def stream_probe_standing(
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        out = comparison_report(bests, intake_probes(batch), preset=preset)
+        out = comparison_report(lifters, intake_probes(batch), preset=preset)
         out.write.mode("overwrite").parquet(f"{results}/epoch={epoch}")
         release_cached()
 
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    lifters = ranked_lifters(bests, keep)
     _run(stream, handle, checkpoint)
+    for df in kept:
+        df.unpersist()
     return spark.read.parquet(results).drop("epoch")

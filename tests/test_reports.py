@@ -100,3 +100,12 @@ def test_slices_that_share_rows_are_sampled_like_separate_ones(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert {(r.u, r.n) for r in slices.collect()} == {(r.u, r["count"]) for r in want.groupBy("u").count().collect()}
     release_cached()
+
+
+def test_lifters_prepared_once_serve_several_reports(spark, sf0001):
+    bests, probes = jobs.bests_of(spark, sf0001), jobs.probes_of(spark, sf0001)
+    whole, lifters = reports.comparison_report(bests, probes), reports.ranked_lifters(bests)
+    parts = [reports.comparison_report(lifters, probes.where(F.col("probe_id") % 2 == k)) for k in (0, 1)]
+    both = parts[0].unionByName(parts[1])
+    assert both.count() == whole.count() and both.exceptAll(whole).count() == 0
+    release_cached()
