@@ -1,3 +1,4 @@
+import math
 import random
 
 import pyarrow as pa
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftrank.operators.histogram import histogram
-from liftrank.functions.rank_counts import band_counts
+from liftrank.functions.rank_counts import band_counts, band_histograms
 from liftrank.operators.ranking import band_count_at_or_below, count_at_or_below
 from liftrank.operators.sampling import sample_exact, sample_stratified
 from liftrank.operators.trend import trend_fit, trend_line_points
@@ -131,3 +132,28 @@ def test_band_counts_by_cell_match_brute_force(seed):
         peers = [p["kg"] for p in points for c in p["cells"] if c in q["cells"] and abs(p["x"] - q["x"]) <= 5]
         at_most = 0 if q["kg"] is None else sum(v is not None and v <= q["kg"] for v in peers)
         assert got == {"at": q["at"], "band_n": len(peers), "kg_le": at_most}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_band_histograms_match_brute_force(seed):
+    rng = random.Random(seed)
+    cells = lambda: sorted(rng.sample(range(6), rng.randint(0, 4)))  # three groups of two cells
+    # made-up points and questions, some without a cell or a value
+    points = [{"cells": cells(), "x": rng.randint(100, 140) / 2, "value": rng.choice([None, -40.0, *range(100, 140)])} for _ in range(400)]
+    questions = [{"cells": cells(), "x": rng.randint(100, 140) / 2, "at": i} for i in range(60)]
+    schema = {"cells": pa.list_(pa.int32()), "x": pa.float64()}
+    tables = [pa.Table.from_pylist(r, schema=pa.schema(schema | more)) for r, more in ((points, {"value": pa.float64()}), (questions, {"at": pa.int64()}))]
+    found = {(r["at"], r["group"]): r for r in band_histograms(*tables, ["at"], 5.0, 10, 2).to_pylist()}
+    expected = {}
+    for q in questions:
+        near = [(c // 2, p["value"]) for p in points for c in p["cells"] if c in q["cells"] and abs(p["x"] - q["x"]) <= 5.0 and p["value"] is not None]
+        if near:
+            least, most = min(v for _, v in near), max(v for _, v in near)
+            pad = max(most - least, 1.0) / 10
+            lo = max(0.0, least - pad)
+            width = (most + pad - lo) / 10
+            for group, v in near:
+                counts = expected.setdefault((q["at"], group), [0] * 10)
+                if v >= lo:
+                    counts[min(math.floor((v - lo) / width), 9)] += 1
+    assert {k: r["counts"] for k, r in found.items()} == expected
