@@ -83,10 +83,13 @@ def lifter_bucket(buckets: int = MIN_BUCKETS):
 
 
 def write_bucketed(df: DataFrame, path: str, buckets: int = MIN_BUCKETS, level: int = 9) -> None:
-    """Write bests to a new folder as zstd Parquet, partitioned by lifter bucket."""
+    """Write bests to a new folder as zstd Parquet, partitioned by lifter bucket.
+
+    Tasks get even shares: small buckets are written together, and a large one by several tasks.
+    """
     (
         df.withColumn("bucket", lifter_bucket(buckets))
-        .repartition(buckets, "bucket")
+        .hint("rebalance", "bucket")
         .write.option("compression", "zstd")
         .option("parquet.compression.codec.zstd.level", str(level))
         .partitionBy("bucket")

@@ -67,3 +67,17 @@ def test_runs_without_new_entries_store_a_version(spark, sf0001, tmp_store):
     none = _entries(spark, sf0001).limit(0)
     log = version_log(upkeep_runs(spark, none, tmp_store, RUN_TIMES[:2])).collect()
     assert sorted((r.version, r.kind, r.lifters) for r in log) == [(1, "refresh", 0), (2, "merge", 0)]
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("concat('Lifter ', id) AS Name", "'F' AS Sex", "id AS SquatRowId")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        write_bucketed(rows, str(tmp_path / "bests"), buckets=1)
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "bests" / "bucket=0").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "bests")).drop("bucket").exceptAll(rows).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "bests")).count() == 20_000
