@@ -9,26 +9,18 @@ an earlier line matches it, by document id and then by place.  All joins only as
 match, so they never make the pairs of a group.
 
 Equal lines are one before anything else, and only lines that have a candidate are read a second time.
-Spark does all joining and grouping; numpy turns batches of lines into word sets inside the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
 #: Words are counted in so many hashed groups, which is all that the driver holds of them.
 COUNTERS = 1 << 16
-#: Texts are split into words in parts of about so many bytes, which bounds a task's memory.
-_PART_BYTES = 1 << 22
 #: Lines with candidates are marked by hash in a fixed number of bits, in blocks of 4 KB: 8 MB in all.
 _MARK_BITS, _BLOCK_BITS = 26, 15
 #: Columns with the parities of 256 groups of words, for lines that already have a candidate.
@@ -41,66 +33,47 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("line") != "").withColumn("node", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit("b"), "line").alias("b")))
 
 
-def _hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For parts of ``texts``: how many texts, and for each word the number of its text in the part and a 64-bit hash."""
-    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _PART_BYTES
-    for start, stop in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(texts)]):
-        words = pc.split_pattern(texts.slice(start, stop - start), " ")
-        coded = words.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-        real = codes != coded.dictionary.index("").as_py()
-        yield stop - start, pc.list_parent_indices(words).to_numpy()[real].astype(np.uint64), hashes[codes[real]]
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def rarity_classes(docs: DataFrame) -> np.ndarray:
-    """A class for each counter: twice the logarithm of its count of words."""
+def _counter(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 16)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, hashes in _hashed_words(pc.replace_substring(batch.column(0), "\n", " ")):
-                counts += np.bincount((hashes % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
-    texts = docs.where(F.col("text").isNotNull()).select(F.lower("text").alias("text"))
-    classes = np.zeros(COUNTERS, np.uint64)
-    for row in texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():  # at most COUNTERS rows
-        classes[row["counter"]] = int(2 * np.log2(row["n"]))
-    return classes
+def rarity_classes(lines: DataFrame) -> Column:
+    """An array literal with a class for each counter: twice the logarithm of its count of words."""
+    counts = lines.select(F.explode(F.split("line", " ")).alias("word")).groupBy(_counter(F.hash("word")).alias("counter")).count()
+    classes = ["0"] * COUNTERS
+    for row in counts.selectExpr("counter", "int(2 * log2(count)) AS class").collect():  # at most COUNTERS rows
+        classes[row["counter"]] = str(row["class"])
+    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
-def _word_set(classes: np.ndarray) -> Callable[[Column], Column]:
-    """A function of lines that gives their distinct words as 32-bit hashes, from rare to frequent, and ``bits`` of the set.
+def _hashes(line: Column) -> Column:
+    """A line's distinct words as 32-bit hashes."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(line, " "), lambda word: F.hash(word))), F.hash(F.lit("")))
 
-    ``bits`` tells for 64 groups of words whether the line has an odd number of them.  Sets of up to three words
-    match only equal ones, so there it is a hash of the whole set, which also makes up for the words' short hashes.
-    ``wide0`` to ``wide3`` tell the same for 256 groups.
-    """
 
-    def convert(lines: pa.Array) -> pa.Array:
-        done = []
-        for n_lines, line, hashes in _hashed_words(lines):
-            key = (line << np.uint64(40)) | (classes[hashes % COUNTERS] << np.uint64(32)) | (hashes >> np.uint64(32))
-            order = np.argsort(key)
-            order = order[np.diff(key[order], prepend=~key[order[:1]]) != 0]
-            hashes, key = hashes[order], key[order]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(line[order].astype(np.int64), minlength=n_lines))])
+def _rare_first(hashes: Column, classes: Column) -> Column:
+    """The hashes from rare to frequent words, each in the lower half of a number that has the word's class above."""
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(classes[_counter(h)], 32) + h))
+
 
-            def folded(values: np.ndarray) -> np.ndarray:
-                running = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(values)])
-                return running[ends[1:]] ^ running[ends[:-1]]
+def _parities(hashes: Column) -> Column:
+    """64 bits: for each, whether an odd number of the words fall on it."""
+    flip = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flip(h)))
 
-            flips, quarter = np.uint64(1) << ((hashes >> np.uint64(16)) & np.uint64(63)), (hashes >> np.uint64(22)) & np.uint64(3)
-            wide = [folded(np.where(quarter == k, flips, np.uint64(0))) for k in range(4)]
-            few = np.diff(ends) <= 3
-            bits, wide[0] = np.where(few, folded(hashes), folded(flips)), np.where(few, folded(hashes), wide[0])
-            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key.astype(np.uint32).view(np.int32)))
-            done.append(pa.StructArray.from_arrays([words, *(pa.array(b.view(np.int64)) for b in (bits, *wide))], ["words", "bits", *_WIDE]))
-        return pa.concat_arrays(done) if done else pa.array([], pa.struct({"words": pa.list_(pa.int32())} | dict.fromkeys(["bits", *_WIDE], pa.int64())))
 
-    return F.arrow_udf(convert, f"struct<words: array<int>, bits: long, {', '.join(f'{name}: long' for name in _WIDE)}>")
+def _bits(line: Column, hashes: Column, parities: Column) -> Column:
+    """``parities``, but for up to three words a hash of the whole set.
+
+    Such sets match only equal ones, and the hash makes up for the words' short hashes.
+    """
+    words = F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word)))
+    return F.when(F.size(hashes) <= 3, F.aggregate(words, F.lit(0).cast("long"), lambda all, h: all.bitwiseXOR(h))).otherwise(parities)
 
 
 def _may_match(x: str, y: str, parities: tuple[str, ...] = ("bits",)) -> Column:
@@ -111,14 +84,23 @@ def _may_match(x: str, y: str, parities: tuple[str, ...] = ("bits",)) -> Column:
     return close & (differ <= (1 - t) / (1 + t) * (n_x + n_y) + 1e-9)
 
 
-def _candidates(lines: DataFrame, word_set: Callable[[Column], Column]) -> DataFrame:
+def _distinct_lines(lines: DataFrame, classes: Column) -> DataFrame:
+    """Every different line once: its ``first`` occurrence, how many ``copies`` there are, and its ``n`` words' ``bits`` and rarest ones."""
+
+    def about(keys: Column) -> Column:
+        rarest = F.slice(keys, 1, F.floor((1 - THRESHOLD) * F.size(keys) + 1e-9).cast("int") + 1)
+        words = F.transform(rarest, lambda key: F.shiftright(F.shiftleft(key, 32), 32).cast("int"))
+        return F.struct(F.size(keys).alias("n"), _bits(F.col("line"), keys, _parities(keys)).alias("bits"), words.alias("rarest"))
+
+    of = _with(_rare_first(_hashes(F.col("line")), classes), about)
+    sets = lines.select("node", F.struct("doc_id", "text_key", "place").alias("first"), of.alias("of"))
+    one = sets.groupBy("node").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("of").alias("of"))
+    return one.select("node", "first", "copies", "of.*").checkpoint()
+
+
+def _candidates(distinct: DataFrame) -> DataFrame:
     """``(word, a)`` for the words by which distinct lines meet a line that may match; ``a`` is half of the line's ``node``."""
-    sets = lines.select("node", word_set(F.col("line")).alias("set"))
-    n = F.size("set.words")
-    first = F.slice("set.words", 1, F.floor((1 - THRESHOLD) * n + 1e-9).cast("int") + 1)
-    # Equal lines are one before their words are spread.
-    distinct = sets.select("node", F.struct(n.alias("n"), "set.bits", first.alias("first")).alias("of")).groupBy("node").agg(F.first("of").alias("of"))
-    spread = distinct.select(F.col("node.a").alias("a"), "of.n", "of.bits", F.posexplode("of.first").alias("before", "word"))
+    spread = distinct.select(F.col("node.a").alias("a"), "n", "bits", F.posexplode("rarest").alias("before", "word"))
     x, y, n_x, n_y = spread.alias("x"), spread.alias("y"), F.col("x.n"), F.col("y.n")
     enough = F.least(n_x - F.col("x.before"), n_y - F.col("y.before")) >= THRESHOLD / (1 + THRESHOLD) * (n_x + n_y) - 1e-9
     met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.a") != F.col("y.a")) & enough & _may_match("x", "y"), "left_semi")
@@ -139,22 +121,24 @@ def _marked(lines: DataFrame, met: DataFrame) -> DataFrame:
     return placed.where(F.call_function("shiftright", byte, at.bitwiseAND(7)).bitwiseAND(1) == 1).select("a", *lines.columns)
 
 
-def _matched(lines: DataFrame, word_set: Callable[[Column], Column]) -> DataFrame:
+def _matched(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``node`` of every distinct line that a different, earlier line matches."""
-    met = _candidates(lines, word_set)
 
-    def occurrences(of: DataFrame) -> DataFrame:
-        found = _marked(lines, of).select("a", "node", F.struct("doc_id", "text_key", "place").alias("first"), word_set(F.col("line")).alias("set"))
-        return found.select("a", "node", "first", "set.*", F.size("set.words").alias("n"))
+    def whole(words: Column) -> Column:
+        wide = [_parities(F.filter(words, lambda h: F.shiftright(h, 6).bitwiseAND(3) == k)) for k in range(4)]
+        wide[0] = _bits(F.col("line"), words, wide[0])
+        return F.struct(F.size(words).alias("n"), words.alias("words"), *(bits.alias(name) for name, bits in zip(_WIDE, wide, strict=True)))
+
+    met = _candidates(distinct)
+    texts = _marked(lines, met).groupBy("a", "node").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.first("line").alias("line"))
+    sets = texts.select("a", "node", "first", _with(_hashes(F.col("line")), whole).alias("of")).select("a", "node", "first", "of.*").checkpoint()
 
     # Who has an earlier candidate, and who is one, shows without the sets, from more parities than before.
-    known = occurrences(met).groupBy("a", "node").agg(F.min("first").alias("first"), *(F.first(c).alias(c) for c in ("n", *_WIDE)))
-    keys = met.join(known.drop("node"), "a").checkpoint()
+    keys = met.join(sets.drop("node", "words"), "a").checkpoint()
     l, e = keys.alias("l"), keys.alias("e")
     earlier = (F.col("l.word") == F.col("e.word")) & (F.col("l.a") != F.col("e.a")) & (F.col("e.first") < F.col("l.first"))
     later = l.join(e, earlier & _may_match("l", "e", _WIDE), "left_semi").checkpoint()
     roles = later.union(e.join(later.alias("l"), earlier & _may_match("l", "e", _WIDE), "left_semi")).select("word", "a").distinct().checkpoint()
-    sets = occurrences(roles).groupBy("a", "node").agg(F.min("first").alias("first"), *(F.first(c).alias(c) for c in ("n", "wide0", "words"))).checkpoint()
 
     # Nearly all of them match under any one of their words; only the others send their sets under all words.
     shared = F.size(F.array_intersect("l.words", "e.words")) >= THRESHOLD / (1 + THRESHOLD) * (F.col("l.n") + F.col("e.n")) - 1e-9
@@ -173,10 +157,11 @@ def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
     occurrence = F.struct("doc_id", "text_key", "place")
-    matched = _matched(lines, _word_set(rarity_classes(texts))).withColumn("matched", F.lit(True))
-    nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies"))
-    judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
-    gone = lines.select("doc_id", "text_key", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
+    distinct = _distinct_lines(lines, rarity_classes(lines))
+    matched = _matched(lines, distinct).withColumn("matched", F.lit(True))
+    judged = distinct.select("node", "first", "copies").join(matched, "node", "left").where("copies > 1 or matched").checkpoint()
+    some = _marked(lines, judged.select("node.a")).select("doc_id", "text_key", "place", "node")
+    gone = some.join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
     return gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 

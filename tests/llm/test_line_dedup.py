@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from liftrank.llm.line_dedup import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, node int, place string, first string"
@@ -66,3 +68,14 @@ def test_a_changed_word_inside_a_line_hides_nothing(spark):
         changed = [*words[: n // 2], "other", *words[n // 2 + 1 :]]
         got = run(spark, [(1, " ".join(words)), (2, " ".join(changed) + "\nkept"), (3, " ".join(reversed(words[: n // 2])))])
         assert [r.text for r in got[1:]] == ["kept", " ".join(reversed(words[: n // 2]))]
+
+
+def test_needs_no_python_on_executors(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("lines are compared by DataFrame operations alone")
+
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(spark.range(0)), name, refuse)
+    for name in ("udf", "pandas_udf", "arrow_udf"):
+        monkeypatch.setattr(F, name, refuse)
+    assert [r.text for r in run(spark, [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i other\nkept")])] == ["a b c d e f g h i j", "kept"]
