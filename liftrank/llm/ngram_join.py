@@ -109,11 +109,15 @@ def linked_pairs(band: int, sides: np.ndarray, keys: np.ndarray, values: np.ndar
     sizes = np.array([len(s) for s in sets])
     fits = np.minimum(sizes[a], sizes[b]) >= THRESHOLD * np.maximum(sizes[a], sizes[b])
     a, b = a[fits], b[fits]
-    first = ~(keys[a, :band] == keys[b, :band]).any(1)
+    # Column by column, so that no copy holds more than one value of each pair.
+    first = np.ones(len(a), bool)
+    for column in keys.T[:band]:
+        first &= column[a] != column[b]
     a, b = a[first], b[first]
     matches, start = np.zeros(len(a), int), 0
     for n, least in least_matches().items():
-        matches += (values[a, start:n] == values[b, start:n]).sum(1)
+        for column in values.T[start:n]:
+            matches += column[a] == column[b]
         likely = matches >= least
         a, b, matches, start = a[likely], b[likely], matches[likely], n
     linked = np.zeros(len(a), bool)
