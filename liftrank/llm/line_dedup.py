@@ -84,8 +84,8 @@ def _may_match(x: str, y: str, parities: tuple[str, ...] = ("bits",)) -> Column:
     return close & (differ <= (1 - t) / (1 + t) * (n_x + n_y) + 1e-9)
 
 
-def _distinct_lines(lines: DataFrame, classes: Column) -> DataFrame:
-    """Every different line once: its ``first`` occurrence, how many ``copies`` there are, and its ``n`` words' ``bits`` and rarest ones."""
+def _candidates(lines: DataFrame, classes: Column) -> DataFrame:
+    """``(word, a)`` for the words by which distinct lines meet a line that may match; ``a`` is half of the line's ``node``."""
 
     def about(keys: Column) -> Column:
         rarest = F.slice(keys, 1, F.floor((1 - THRESHOLD) * F.size(keys) + 1e-9).cast("int") + 1)
@@ -93,14 +93,9 @@ def _distinct_lines(lines: DataFrame, classes: Column) -> DataFrame:
         return F.struct(F.size(keys).alias("n"), _bits(F.col("line"), keys, _parities(keys)).alias("bits"), words.alias("rarest"))
 
     of = _with(_rare_first(_hashes(F.col("line")), classes), about)
-    sets = lines.select("node", F.struct("doc_id", "text_key", "place").alias("first"), of.alias("of"))
-    one = sets.groupBy("node").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("of").alias("of"))
-    return one.select("node", "first", "copies", "of.*").checkpoint()
-
-
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """``(word, a)`` for the words by which distinct lines meet a line that may match; ``a`` is half of the line's ``node``."""
-    spread = distinct.select(F.col("node.a").alias("a"), "n", "bits", F.posexplode("rarest").alias("before", "word"))
+    # Equal lines are one before their words are spread.
+    distinct = lines.select("node", of.alias("of")).groupBy("node").agg(F.first("of").alias("of"))
+    spread = distinct.select(F.col("node.a").alias("a"), "of.n", "of.bits", F.posexplode("of.rarest").alias("before", "word"))
     x, y, n_x, n_y = spread.alias("x"), spread.alias("y"), F.col("x.n"), F.col("y.n")
     enough = F.least(n_x - F.col("x.before"), n_y - F.col("y.before")) >= THRESHOLD / (1 + THRESHOLD) * (n_x + n_y) - 1e-9
     met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.a") != F.col("y.a")) & enough & _may_match("x", "y"), "left_semi")
@@ -121,7 +116,7 @@ def _marked(lines: DataFrame, met: DataFrame) -> DataFrame:
     return placed.where(F.call_function("shiftright", byte, at.bitwiseAND(7)).bitwiseAND(1) == 1).select("a", *lines.columns)
 
 
-def _matched(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _matched(lines: DataFrame, classes: Column) -> DataFrame:
     """``node`` of every distinct line that a different, earlier line matches."""
 
     def whole(words: Column) -> Column:
@@ -129,7 +124,7 @@ def _matched(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         wide[0] = _bits(F.col("line"), words, wide[0])
         return F.struct(F.size(words).alias("n"), words.alias("words"), *(bits.alias(name) for name, bits in zip(_WIDE, wide, strict=True)))
 
-    met = _candidates(distinct)
+    met = _candidates(lines, classes)
     texts = _marked(lines, met).groupBy("a", "node").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.first("line").alias("line"))
     sets = texts.select("a", "node", "first", _with(_hashes(F.col("line")), whole).alias("of")).select("a", "node", "first", "of.*").checkpoint()
 
@@ -157,11 +152,10 @@ def _repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
     occurrence = F.struct("doc_id", "text_key", "place")
-    distinct = _distinct_lines(lines, rarity_classes(lines))
-    matched = _matched(lines, distinct).withColumn("matched", F.lit(True))
-    judged = distinct.select("node", "first", "copies").join(matched, "node", "left").where("copies > 1 or matched").checkpoint()
-    some = _marked(lines, judged.select("node.a")).select("doc_id", "text_key", "place", "node")
-    gone = some.join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
+    matched = _matched(lines, rarity_classes(lines)).withColumn("matched", F.lit(True))
+    nodes = lines.groupBy("node").agg(F.min(occurrence).alias("first"), F.count("*").alias("copies"))
+    judged = nodes.join(matched, "node", "left").where("copies > 1 or matched")
+    gone = lines.select("doc_id", "text_key", "place", "node").join(judged, "node").where(F.col("matched").isNotNull() | ~occurrence.eqNullSafe(F.col("first")))
     return gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
